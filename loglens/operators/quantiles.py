@@ -1,0 +1,24 @@
+"""Exact order statistics per group without gathering a group into one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loglens.operators.ordering import with_position
+
+
+def exact_lower_quantile(df: DataFrame, group: str, value: str, q: float, name: str) -> DataFrame:
+    """Per ``group``, the ceil(q * n)-th smallest ``value`` (n = the group's rows).
+
+    The rows are range-sorted by (group, value) and numbered globally, so a
+    group with a large share of the rows is spread over adjacent tasks. A
+    row's rank in its group is its position minus the group's first position;
+    only the per-group summary (first position, size) is joined back.
+    """
+    numbered = with_position(df.select(group, value), [F.col(group).asc(), F.col(value).asc()], "_pos")
+    bounds = numbered.groupBy(group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    target = F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1))
+    return (numbered.join(bounds, group)
+            .where(F.col("_pos") - F.col("_first") + 1 == target)
+            .select(group, F.col(value).alias(name)))
