@@ -11,7 +11,7 @@ from loglens.operators import lookup as lookup_ops
 from loglens.operators.records import message_line_rejects as _message_line_rejects
 from loglens.operators.records import message_records as _message_records
 from loglens.operators.text import tokenize as _tokenize
-from loglens.plans import reports, stages, traffic
+from loglens.plans import lookups, reports, stages, traffic, users as user_plans, visits, words
 from loglens.sources import tables as t
 
 
@@ -245,3 +245,101 @@ def ingest_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
 def request_spike_hosts(spark: SparkSession, folder: str) -> DataFrame:
     """Hours in which a host's requests far exceed its usual hourly level."""
     return traffic.request_spike_hosts(t.access_log(spark, folder))
+
+
+# Lookup quality.
+
+def lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts whose lookup entries disagree, with all labels and the chosen one."""
+    return lookups.lookup_conflicts(t.host_country(spark, folder))
+
+
+def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of requests the lookup can place, per log file and overall."""
+    return lookups.lookup_coverage(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def unmatched_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Requesting hosts without a usable label."""
+    return lookups.unmatched_hosts(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def idle_lookup_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup hosts that made no request."""
+    return lookups.idle_lookup_hosts(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+# Users and messages.
+
+def orphan_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages whose id has no user record."""
+    return user_plans.orphan_messages(t.users(spark, folder), t.message_lines(spark, folder))
+
+
+def users_without_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """User ids that sent no valid message."""
+    return user_plans.users_without_messages(t.users(spark, folder), t.message_lines(spark, folder))
+
+
+def duplicate_user_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids with several user records."""
+    return user_plans.duplicate_user_ids(t.users(spark, folder))
+
+
+def messages_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid messages per user id, with the user's name."""
+    return user_plans.messages_per_user(t.users(spark, folder), t.message_lines(spark, folder))
+
+
+def duplicate_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages a user sent more than once."""
+    return user_plans.duplicate_messages(t.message_lines(spark, folder))
+
+
+def message_word_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Word occurrences per user in the valid messages."""
+    return user_plans.message_word_count(t.message_lines(spark, folder))
+
+
+# Free text.
+
+def words_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Word occurrences per document."""
+    return words.words_per_source(t.text_lines(spark, folder))
+
+
+def bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjacent word pairs within lines."""
+    return words.bigram_counts(t.text_lines(spark, folder))
+
+
+def word_document_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, lines and occurrences per word."""
+    return words.word_document_frequency(t.text_lines(spark, folder))
+
+
+def tfidf_top_words_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest tf-idf words of each document."""
+    return words.tfidf_top_words_per_source(t.text_lines(spark, folder), 10)
+
+
+# Visits and arrival order.
+
+def sessionize_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host visits split at more than 30 minutes of inactivity."""
+    return visits.sessionize_hosts(t.access_log(spark, folder))
+
+
+def session_stats_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits, mean requests and mean length per country label."""
+    return visits.session_stats_per_country(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of consecutive URL pairs within visits."""
+    return visits.url_transitions(t.access_log(spark, folder))
+
+
+def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that arrived more than an hour behind newer lines."""
+    return visits.late_log_lines(t.access_log(spark, folder))

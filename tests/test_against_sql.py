@@ -3,7 +3,7 @@
 import pytest
 
 from loglens import jobs
-from loglens.plans import stages, traffic
+from loglens.plans import lookups, stages, traffic, users, visits, words
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -44,6 +44,25 @@ CASES = [
     (jobs.host_kind_requests, traffic.HOST_KIND_REQUESTS_SQL),
     (jobs.ingest_lag_stats, traffic.INGEST_LAG_STATS_SQL),
     (jobs.request_spike_hosts, traffic.REQUEST_SPIKE_HOSTS_SQL),
+    (jobs.lookup_conflicts, lookups.LOOKUP_CONFLICTS_SQL),
+    (jobs.lookup_coverage, lookups.LOOKUP_COVERAGE_SQL),
+    (jobs.unmatched_hosts, lookups.UNMATCHED_HOSTS_SQL),
+    (jobs.idle_lookup_hosts, lookups.IDLE_LOOKUP_HOSTS_SQL),
+    (jobs.orphan_messages, users.ORPHAN_MESSAGES_SQL),
+    (jobs.users_without_messages, users.USERS_WITHOUT_MESSAGES_SQL),
+    (jobs.duplicate_user_ids, users.DUPLICATE_USER_IDS_SQL),
+    (jobs.messages_per_user, users.MESSAGES_PER_USER_SQL),
+    (jobs.duplicate_messages, users.DUPLICATE_MESSAGES_SQL),
+    (jobs.message_word_count, users.MESSAGE_WORD_COUNT_SQL),
+    (jobs.message_line_rejects, users.MESSAGE_LINE_REJECTS_SQL),
+    (jobs.words_per_source, words.WORDS_PER_SOURCE_SQL),
+    (jobs.bigram_counts, words.BIGRAM_COUNTS_SQL),
+    (jobs.word_document_frequency, words.WORD_DOCUMENT_FREQUENCY_SQL),
+    (jobs.tfidf_top_words_per_source, words.TFIDF_TOP_WORDS_PER_SOURCE_SQL),
+    (jobs.sessionize_hosts, visits.SESSIONIZE_HOSTS_SQL),
+    (jobs.session_stats_per_country, visits.SESSION_STATS_PER_COUNTRY_SQL),
+    (jobs.url_transitions, visits.URL_TRANSITIONS_SQL),
+    (jobs.late_log_lines, visits.LATE_LOG_LINES_SQL),
 ]
 
 
