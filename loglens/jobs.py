@@ -11,7 +11,8 @@ from loglens.operators import lookup as lookup_ops
 from loglens.operators.records import message_line_rejects as _message_line_rejects
 from loglens.operators.records import message_records as _message_records
 from loglens.operators.text import tokenize as _tokenize
-from loglens.plans import lookups, reports, stages, traffic, users as user_plans, visits, words
+from loglens.plans import exports, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
+from loglens.session import scratch_folder
 from loglens.sources import tables as t
 
 
@@ -343,3 +344,46 @@ def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that arrived more than an hour behind newer lines."""
     return visits.late_log_lines(t.access_log(spark, folder))
+
+
+# Exports, written to a new folder below the shared checkpoint folder and read back.
+
+def write_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup exported as tab-separated lines, read back as lines."""
+    target = scratch_folder(spark, "write-report")
+    exports.export_lookup(t.host_country(spark, folder), target)
+    return exports.read_report_lines(spark, target)
+
+
+def export_urls_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL-per-country report written as one folder per label, read back."""
+    target = scratch_folder(spark, "urls-by-country")
+    exports.export_urls_by_country(t.access_log(spark, folder), t.host_country(spark, folder), target)
+    return exports.read_urls_by_country(spark, target)
+
+
+# Stored tables updated batch by batch.
+
+def host_lookup_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The host dimension after merging the lookup in four batches."""
+    return incremental.merge_lookup_batches(t.host_country(spark, folder),
+                                            scratch_folder(spark, "host-dimension"), 4)
+
+
+def incremental_host_counts_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-host totals after merging each arrival day."""
+    return incremental.merge_daily_host_counts(t.access_log(spark, folder),
+                                               scratch_folder(spark, "host-totals"))
+
+
+def word_count_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Running word totals after merging the text in line ranges."""
+    return incremental.merge_word_batches(t.text_lines(spark, folder),
+                                          scratch_folder(spark, "word-totals"), 100)
+
+
+def daily_country_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-country daily report after refreshing every day present."""
+    target = scratch_folder(spark, "country-days")
+    incremental.refresh_country_days(t.access_log(spark, folder), t.host_country(spark, folder), target)
+    return incremental.read_country_days(spark, target)

@@ -93,6 +93,13 @@ def _with_parse(log: DataFrame) -> DataFrame:
     )
 
 
+def parse_log_rows(log: DataFrame) -> DataFrame:
+    """Typed request records of every delivered row of a strictly formed line
+    (repeated deliveries stay repeated); row-wise, so usable on streams."""
+    parsed = _with_parse(log).where(F.col("_ok") & F.col("event_time").isNotNull())
+    return parsed.select(*PARSED_LOG_COLUMNS)
+
+
 def parse_access_log(log: DataFrame) -> DataFrame:
     """Typed request records, one per distinct line_id of a strictly formed line.
 
@@ -102,8 +109,7 @@ def parse_access_log(log: DataFrame) -> DataFrame:
     columns shuffle only those: unused fields are pruned before the
     deduplicating exchange.
     """
-    parsed = _with_parse(log).where(F.col("_ok") & F.col("event_time").isNotNull())
-    return parsed.select(*PARSED_LOG_COLUMNS).dropDuplicates(["line_id"])
+    return parse_log_rows(log).dropDuplicates(["line_id"])
 
 
 def malformed_log_lines(log: DataFrame) -> DataFrame:

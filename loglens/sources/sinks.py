@@ -27,3 +27,42 @@ def write_report(df: DataFrame, path: str, columns: list[str] | None = None,
     if single_file:
         out = out.coalesce(1)
     out.write.mode("errorifexists").text(path)
+
+
+GROUP_FOLDER_COLUMN = "label"
+
+
+def group_folder_name(group: Column) -> Column:
+    """Folder value for a group label: 'x' plus the hex of its UTF-8 bytes
+    ('n' for NULL). Any label, including '' and labels with commas, slashes or
+    non-ASCII letters, maps to a distinct folder and back."""
+    return F.coalesce(F.concat(F.lit("x"), F.hex(F.encode(group, "UTF-8"))), F.lit("n"))
+
+
+def group_label_of(folder: Column) -> Column:
+    """Inverse of ``group_folder_name``."""
+    return F.when(folder != "n", F.decode(F.unhex(folder.substr(F.lit(2), F.length(folder))), "UTF-8"))
+
+
+def write_grouped_report(df: DataFrame, group: str, columns: list[str], order: list[Column],
+                         path: str) -> None:
+    """Write ``columns`` as tab-separated lines, one folder per value of
+    ``group`` (``label=<encoded>``), rows in ``order`` inside each folder.
+
+    The rows are range-sorted by (folder, order), so a large group is written
+    by several consecutive tasks, each file in order; fails if ``path`` exists.
+    """
+    folder = group_folder_name(F.col(group))
+    out = df.select(folder.alias(GROUP_FOLDER_COLUMN), tab_joined(df, columns).alias("value"), *order)
+    (out.orderBy(F.col(GROUP_FOLDER_COLUMN), *order)
+     .select(GROUP_FOLDER_COLUMN, "value")
+     .write.mode("errorifexists").partitionBy(GROUP_FOLDER_COLUMN).text(path))
+
+
+def read_grouped_report(spark, path: str, group: str) -> DataFrame:
+    """Lines of a grouped report with the group label restored: (group, line)."""
+    lines = (spark.read.option("basePath", path).text(path)
+             .select(F.regexp_extract(F.col("_metadata.file_path"),
+                                      rf"/{GROUP_FOLDER_COLUMN}=([^/]+)/", 1).alias("_folder"),
+                     F.col("value").alias("line")))
+    return lines.select(group_label_of(F.col("_folder")).alias(group), "line")
