@@ -11,7 +11,7 @@ from loglens.operators import lookup as lookup_ops
 from loglens.operators.records import message_line_rejects as _message_line_rejects
 from loglens.operators.records import message_records as _message_records
 from loglens.operators.text import tokenize as _tokenize
-from loglens.plans import exports, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
+from loglens.plans import approx, exports, graph, models, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
 from loglens.session import scratch_folder
 from loglens.sources import tables as t
 
@@ -387,3 +387,40 @@ def daily_country_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     target = scratch_folder(spark, "country-days")
     incremental.refresh_country_days(t.access_log(spark, folder), t.host_country(spark, folder), target)
     return incremental.read_country_days(spark, target)
+
+
+# Sketches, graph and models.
+
+def approx_distinct_hosts_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct requesting hosts per country label."""
+    return approx.approx_distinct_hosts_per_country(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def approx_bytes_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of bytes per country label."""
+    return approx.approx_bytes_quantiles(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def heavy_hitter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs with at least one percent of all requests."""
+    return approx.heavy_hitter_urls(t.access_log(spark, folder))
+
+
+def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most frequent words."""
+    return approx.approx_top_words(t.text_lines(spark, folder), 100)
+
+
+def url_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of the URL transition graph of visits."""
+    return graph.pagerank(visits.url_transitions(t.access_log(spark, folder)))
+
+
+def host_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts grouped into four behaviour clusters."""
+    return models.host_behavior_clusters(t.access_log(spark, folder))
+
+
+def robot_host_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Robot score and decision for every requesting host."""
+    return models.robot_host_classifier(t.access_log(spark, folder), t.host_country(spark, folder))
