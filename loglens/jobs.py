@@ -11,7 +11,7 @@ from loglens.operators import lookup as lookup_ops
 from loglens.operators.records import message_line_rejects as _message_line_rejects
 from loglens.operators.records import message_records as _message_records
 from loglens.operators.text import tokenize as _tokenize
-from loglens.plans import approx, exports, graph, models, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
+from loglens.plans import approx, exports, graph, models, rankings, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
 from loglens.session import scratch_folder
 from loglens.sources import tables as t
 
@@ -424,3 +424,35 @@ def host_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def robot_host_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Robot score and decision for every requesting host."""
     return models.robot_host_classifier(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+# Rankings, shares and rollups.
+
+def top_urls_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest URLs of each country label."""
+    return rankings.top_urls_per_country(t.access_log(spark, folder), t.host_country(spark, folder), 10)
+
+
+def top_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred busiest hosts with their labels."""
+    return rankings.top_hosts(t.access_log(spark, folder), t.host_country(spark, folder), 100)
+
+
+def url_rank_within_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense rank of each URL within its country label."""
+    return rankings.url_rank_within_country(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def country_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country label's share of matched requests."""
+    return rankings.country_share(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def country_url_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """URL counts per country with subtotals and a grand total."""
+    return rankings.country_url_rollup(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def distinct_hosts_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requesting hosts per country label."""
+    return rankings.distinct_hosts_per_country(t.access_log(spark, folder), t.host_country(spark, folder))

@@ -46,13 +46,12 @@ def heavy_hitter_urls(log: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Data
     """URLs with at least ``share`` of all requests, with their counts.
 
     Counts are exact: a partial count per task and URL, then one row per URL.
-    The per-URL counts are checkpointed so the total and the filter read them
-    once.
+    The total is a scalar subquery over the same counts, which reuses their
+    shuffle.
     """
-    counts = (parse_access_log(log).groupBy("url").agg(F.count(F.lit(1)).alias("requests_estimate"))
-              .checkpoint(eager=True))
-    total = counts.agg(F.sum("requests_estimate")).first()[0] or 0
-    return counts.where(F.col("requests_estimate") >= F.lit(share * total))
+    counts = parse_access_log(log).groupBy("url").agg(F.count(F.lit(1)).alias("requests_estimate"))
+    total = counts.agg(F.sum("requests_estimate")).scalar()
+    return counts.where(F.col("requests_estimate") >= F.lit(share) * total)
 
 
 def approx_top_words(text: DataFrame, k: int = 100) -> DataFrame:

@@ -86,11 +86,10 @@ def tfidf_top_words_per_source(text: DataFrame, k: int = 10) -> DataFrame:
               .groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")))
     per_source = counts.groupBy("source").agg(F.sum("n").alias("total"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    sources = per_source.count()
+    sources = per_source.agg(F.count(F.lit(1)).cast("double")).scalar()
     scored = (counts.join(per_source, "source").join(doc_freq, "word")
               .select("source", "word",
-                      ((F.col("n") / F.col("total")) * F.log(F.lit(float(sources)) / F.col("df")))
-                      .alias("score")))
+                      ((F.col("n") / F.col("total")) * F.log(sources / F.col("df"))).alias("score")))
     ranking = Window.partitionBy("source").orderBy(F.col("score").desc(), F.col("word").asc())
     return (scored.withColumn("rank", F.row_number().over(ranking))
             .where(F.col("rank") <= k)

@@ -3,7 +3,7 @@
 import pytest
 
 from loglens import jobs
-from loglens.plans import lookups, stages, traffic, users, visits, words
+from loglens.plans import lookups, rankings, stages, traffic, users, visits, words
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -63,6 +63,12 @@ CASES = [
     (jobs.session_stats_per_country, visits.SESSION_STATS_PER_COUNTRY_SQL),
     (jobs.url_transitions, visits.URL_TRANSITIONS_SQL),
     (jobs.late_log_lines, visits.LATE_LOG_LINES_SQL),
+    (jobs.top_urls_per_country, rankings.TOP_URLS_PER_COUNTRY_SQL),
+    (jobs.top_hosts, rankings.TOP_HOSTS_SQL),
+    (jobs.url_rank_within_country, rankings.URL_RANK_WITHIN_COUNTRY_SQL),
+    (jobs.country_share, rankings.COUNTRY_SHARE_SQL),
+    (jobs.country_url_rollup, rankings.COUNTRY_URL_ROLLUP_SQL),
+    (jobs.distinct_hosts_per_country, rankings.DISTINCT_HOSTS_PER_COUNTRY_SQL),
 ]
 
 
