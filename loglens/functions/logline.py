@@ -20,18 +20,17 @@ from pyspark.sql import functions as F
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# Strict pattern of a complete log line. Groups: 1 host, 2 ident, 3 user,
-# 4 timestamp, 5 method, 6 url, 7 protocol, 8 status, 9 bytes, 10 referrer,
-# 11 user agent. None of the groups can contain a double quote, which makes
-# the double quote a safe field separator for the rewritten line below.
+# Strict pattern of a complete log line: host, ident, user, bracketed time,
+# quoted "method url protocol", status, bytes, and optionally a quoted
+# referrer and user agent. No field may contain a double quote, and the
+# first six none of a space either.
 LOG_RECORD_PATTERN = (
-    r'^([^ "]+) ([^ "]+) ([^ "]+) '
-    r"\[([0-9]{2}/(?:" + "|".join(MONTH_ABBREVIATIONS) + r")/[0-9]{4}"
-    r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "
-    r'"([^ "]+) ([^ "]+) ([^ "]+)" ([0-9]{3}) ([0-9]+|-)'
-    r'(?: "([^"]*)" "([^"]*)")?\z'
+    r'^[^ "]+ [^ "]+ [^ "]+ '
+    r"\[[0-9]{2}/(?:" + "|".join(MONTH_ABBREVIATIONS) + r")/[0-9]{4}"
+    r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\] "
+    r'"[^ "]+ [^ "]+ [^ "]+" [0-9]{3} (?:[0-9]+|-)'
+    r'(?: "[^"]*" "[^"]*")?\z'
 )
-_REWRITE = '"'.join(f"${i}" for i in range(1, 12))
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
@@ -58,27 +57,35 @@ def is_well_formed_record(line: Column) -> Column:
 
 
 def parsed_fields(line: Column) -> dict[str, Column]:
-    """Typed fields of a strictly formed line, in one regex pass.
+    """Typed fields of a strictly formed line.
 
-    The line is rewritten into its fields separated by double quotes, then
-    split. Only meaningful where ``is_well_formed_record`` holds; ``event_time``
-    is NULL for an impossible calendar date.
+    Only meaningful where ``is_well_formed_record`` holds: the pattern fixes
+    where every field sits, so the fields are cut out with plain string
+    functions rather than further regular expressions. ``event_time`` is NULL
+    for an impossible calendar date.
     """
-    parts = F.split(F.regexp_replace(line, LOG_RECORD_PATTERN, _REWRITE), '"')
-    has_suffix = line.endswith('"')
-    bytes_text = F.get(parts, 8)
+    head = F.split(line, " ", 4)                       # host, ident, user, rest
+    rest = F.get(head, 3)                              # [timestamp] "request" status bytes ...
+    stamp = F.substring(rest, 2, 26)                   # dd/Mon/yyyy:HH:MM:SS +hhmm
+    after = rest.substr(F.lit(31), F.length(rest))     # text after the request's opening quote
+    request = F.substring_index(after, '"', 1)
+    pieces = F.split(request, " ", 3)                  # method, url, protocol
+    tail = after.substr(F.length(request) + 3, F.length(after))
+    tail_pieces = F.split(tail, " ", 3)                # status, bytes, optional suffix
+    suffix = F.split(F.get(tail_pieces, 2), '"', 5)    # '', referrer, ' ', user agent, ''
+    bytes_text = F.get(tail_pieces, 1)
     return {
-        "host": F.get(parts, 0),
-        "ident": F.get(parts, 1),
-        "auth_user": F.get(parts, 2),
-        "event_time": F.try_to_timestamp(F.get(parts, 3), F.lit(TIMESTAMP_FORMAT)),
-        "method": F.get(parts, 4),
-        "url": F.get(parts, 5),
-        "protocol": F.get(parts, 6),
-        "status": F.get(parts, 7).cast("int"),
-        "bytes": F.when(bytes_text != "-", bytes_text.cast("bigint")),
-        "referrer": F.when(has_suffix, F.get(parts, 9)),
-        "user_agent": F.when(has_suffix, F.get(parts, 10)),
+        "host": F.get(head, 0),
+        "ident": F.get(head, 1),
+        "auth_user": F.get(head, 2),
+        "event_time": F.try_to_timestamp(stamp, F.lit(TIMESTAMP_FORMAT)),
+        "method": F.get(pieces, 0),
+        "url": F.get(pieces, 1),
+        "protocol": F.get(pieces, 2),
+        "status": F.get(tail_pieces, 0).try_cast("int"),
+        "bytes": F.when(bytes_text != "-", bytes_text.try_cast("bigint")),
+        "referrer": F.get(suffix, 1),
+        "user_agent": F.get(suffix, 3),
     }
 
 

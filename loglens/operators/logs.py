@@ -1,9 +1,11 @@
 """Operators over raw access-log rows (line_id, log_file, ingested_at, line).
 
-A line_id identifies one delivered line; a repeated delivery is an identical
-row with the same line_id. Deduplication is a shuffle on line_id, which is
-nearly unique and so spreads evenly; it runs after projecting to the few
-columns a job needs, and its partial aggregation collapses copies map-side.
+A line_id identifies one delivered line, and a repeated delivery is an
+identical copy of its row. So every job deduplicates with ``distinct()`` over
+line_id and just the columns it needs: rows derived from copies are equal,
+the shuffle carries only those columns, the aggregation is hash-based, and
+its map-side partial step collapses copies before they cross the network,
+however many copies one line has.
 """
 
 from __future__ import annotations
@@ -26,9 +28,12 @@ PARSED_LOG_COLUMNS = [
 ]
 
 
+LOG_COLUMNS = ["line_id", "log_file", "ingested_at", "line"]
+
+
 def dedupe_access_log(log: DataFrame) -> DataFrame:
     """One row per distinct line_id (copies are identical, so any copy will do)."""
-    return log.dropDuplicates(["line_id"])
+    return log.select(*LOG_COLUMNS).distinct()
 
 
 def _fail_on(condition, message: str):
@@ -53,7 +58,7 @@ def log_hosts(log: DataFrame, on_malformed: str = "skip") -> DataFrame:
 
 def request_hosts(log: DataFrame) -> DataFrame:
     """Hosts of distinct requests: one (line_id, host) per line_id with a host."""
-    return log_hosts(log.select("line_id", "line")).dropDuplicates(["line_id"])
+    return log_hosts(log.select("line_id", "line")).distinct()
 
 
 def log_requests(log: DataFrame, on_malformed: str = "skip") -> DataFrame:
@@ -81,7 +86,7 @@ def request_rejects(log: DataFrame) -> DataFrame:
 
 def distinct_requests(log: DataFrame) -> DataFrame:
     """``log_requests`` with each line_id once."""
-    return log_requests(log.select("line_id", "line")).dropDuplicates(["line_id"])
+    return log_requests(log.select("line_id", "line")).distinct()
 
 
 def _with_parse(log: DataFrame) -> DataFrame:
@@ -100,16 +105,17 @@ def parse_log_rows(log: DataFrame) -> DataFrame:
     return parsed.select(*PARSED_LOG_COLUMNS)
 
 
-def parse_access_log(log: DataFrame) -> DataFrame:
+def parse_access_log(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed request records, one per distinct line_id of a strictly formed line.
 
     event_time is the bracketed local time minus its offset (a UTC instant);
     bytes '-' is NULL; referrer and user_agent are NULL when absent. Lines
-    that do not fit go to ``malformed_log_lines``. Jobs that use only a few
-    columns shuffle only those: unused fields are pruned before the
-    deduplicating exchange.
+    that do not fit go to ``malformed_log_lines``. ``columns`` limits the
+    record to line_id and those fields, which is all the deduplicating
+    shuffle then carries.
     """
-    return parse_log_rows(log).dropDuplicates(["line_id"])
+    wanted = ["line_id"] + [c for c in (columns or PARSED_LOG_COLUMNS) if c != "line_id"]
+    return parse_log_rows(log).select(*wanted).distinct()
 
 
 def malformed_log_lines(log: DataFrame) -> DataFrame:
@@ -118,4 +124,4 @@ def malformed_log_lines(log: DataFrame) -> DataFrame:
     reason = malformed_reason(F.col("line"), F.col("event_time"))
     return (parsed.select("line_id", "log_file", "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(["line_id"]))
+            .distinct())

@@ -34,7 +34,7 @@ def approx_distinct_hosts_per_country(log: DataFrame, lookup: DataFrame,
 def approx_bytes_quantiles(log: DataFrame, lookup: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of response bytes per
     country label; each is a bytes value of that label, within 1/accuracy in rank."""
-    rows = parse_access_log(log).where(F.col("bytes").isNotNull()).select("host", "bytes")
+    rows = parse_access_log(log, ["host", "bytes"]).where(F.col("bytes").isNotNull()).select("host", "bytes")
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
     return (rows.join(unique_lookup(lookup), "host")
             .groupBy("country").agg(q.alias("_q"))
@@ -49,7 +49,7 @@ def heavy_hitter_urls(log: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Data
     The total is a scalar subquery over the same counts, which reuses their
     shuffle.
     """
-    counts = parse_access_log(log).groupBy("url").agg(F.count(F.lit(1)).alias("requests_estimate"))
+    counts = parse_access_log(log, ["url"]).groupBy("url").agg(F.count(F.lit(1)).alias("requests_estimate"))
     total = counts.agg(F.sum("requests_estimate")).scalar()
     return counts.where(F.col("requests_estimate") >= F.lit(share) * total)
 

@@ -16,7 +16,7 @@ def lookup_conflicts(lookup: DataFrame) -> DataFrame:
     """Hosts with two or more distinct non-NULL labels: the sorted labels and
     the one ``unique_lookup`` keeps. Exact repeats collapse before grouping, so
     a host's list is bounded by its distinct labels."""
-    pairs = lookup.where(F.col("country").isNotNull()).select("host", "country").dropDuplicates()
+    pairs = lookup.where(F.col("country").isNotNull()).select("host", "country").distinct()
     grouped = pairs.groupBy("host").agg(F.count(F.lit(1)).alias("_n"),
                                         F.collect_list("country").alias("_labels"))
     return (grouped.where(F.col("_n") >= 2)
@@ -37,7 +37,7 @@ def lookup_coverage(log: DataFrame, lookup: DataFrame) -> DataFrame:
     line = F.col("line")
     requests = (log.where(has_host(line))
                 .select("line_id", "log_file", host_of(line).alias("host"))
-                .dropDuplicates(["line_id"]))
+                .distinct())
     per_file_host = requests.groupBy("log_file", "host").agg(F.count(F.lit(1)).alias("n"))
     labelled = unique_lookup(lookup).select("host", F.lit(True).alias("matched"))
     joined = per_file_host.join(labelled, "host", "left")

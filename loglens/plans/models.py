@@ -38,7 +38,8 @@ FEATURES = [
 def host_features(log: DataFrame) -> DataFrame:
     """One row per host of the request counts (as ``requests_per_host``) with
     behaviour features; hosts without well-formed records get zeros."""
-    rows = parse_access_log(log).select(
+    rows = parse_access_log(log, ["host", "url", "status", "bytes", "method", "referrer",
+                                     "user_agent", "event_time"]).select(
         "host", "url", "status", "bytes", "method", "referrer", "user_agent", "event_time",
         utc_hour_of_day(F.col("event_time")).alias("hour"))
     per_host = rows.groupBy("host").agg(

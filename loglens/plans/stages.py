@@ -102,7 +102,7 @@ SELECT user_id AS key, 'B' AS tag, message AS payload FROM message_records
 
 def lines_per_log_file(log: DataFrame) -> DataFrame:
     """Distinct delivered line_ids per log file (malformed lines included)."""
-    return count_by(log.select("line_id", "log_file").dropDuplicates(["line_id"]), "log_file", "lines")
+    return count_by(log.select("line_id", "log_file").distinct(), "log_file", "lines")
 
 
 COUNT_BY_SQL = """
@@ -186,7 +186,7 @@ def host_lookup_and_requests(log: DataFrame, lookup: DataFrame) -> DataFrame:
     line = F.col("line")
     requests = (log.where(has_host(line))
                 .select("line_id", host_of(line).alias("host"), "line")
-                .dropDuplicates(["line_id"]))
+                .distinct())
     return tagged_union([(lookup, "host", "country", "country"), (requests, "host", "request", "line")])
 
 

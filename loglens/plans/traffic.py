@@ -58,7 +58,8 @@ WHERE line_id NOT IN (SELECT line_id FROM parsed_log)
 
 def hourly_requests(log: DataFrame) -> DataFrame:
     """Requests and distinct hosts per UTC hour of request time."""
-    rows = parse_access_log(log).select(utc_hour_start(F.col("event_time")).alias("hour_start"), "host")
+    rows = parse_access_log(log, ["event_time", "host"]).select(
+        utc_hour_start(F.col("event_time")).alias("hour_start"), "host")
     return rows.groupBy("hour_start").agg(F.count(F.lit(1)).alias("requests"),
                                           F.countDistinct("host").alias("hosts"))
 
@@ -73,7 +74,7 @@ FROM parsed_log GROUP BY 1
 
 def status_counts(log: DataFrame) -> DataFrame:
     """Requests per HTTP status code."""
-    return parse_access_log(log).groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
+    return parse_access_log(log, ["status"]).groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
 
 
 STATUS_COUNTS_SQL = f"""
@@ -84,7 +85,7 @@ SELECT status, count(*)::BIGINT AS requests FROM parsed_log GROUP BY status
 
 def method_counts(log: DataFrame) -> DataFrame:
     """Requests per HTTP method, case-sensitive."""
-    return parse_access_log(log).groupBy("method").agg(F.count(F.lit(1)).alias("requests"))
+    return parse_access_log(log, ["method"]).groupBy("method").agg(F.count(F.lit(1)).alias("requests"))
 
 
 METHOD_COUNTS_SQL = f"""
@@ -95,7 +96,7 @@ SELECT method, count(*)::BIGINT AS requests FROM parsed_log GROUP BY method
 
 def error_rate_per_url(log: DataFrame) -> DataFrame:
     """Per URL: requests, requests with status >= 400, and their share."""
-    per_url = (parse_access_log(log).groupBy("url")
+    per_url = (parse_access_log(log, ["url", "status"]).groupBy("url")
                .agg(F.count(F.lit(1)).alias("requests"),
                     F.count_if(F.col("status") >= 400).alias("errors")))
     return per_url.withColumn("error_rate", F.col("errors") / F.col("requests"))
@@ -111,7 +112,7 @@ FROM parsed_log GROUP BY url
 
 def path_requests(log: DataFrame) -> DataFrame:
     """Requests per URL path (query string removed) and the distinct URLs behind it."""
-    rows = parse_access_log(log).select(F.substring_index("url", "?", 1).alias("path"), "url")
+    rows = parse_access_log(log, ["url"]).select(F.substring_index("url", "?", 1).alias("path"), "url")
     return rows.groupBy("path").agg(F.count(F.lit(1)).alias("requests"),
                                     F.countDistinct("url").alias("variants"))
 
@@ -126,7 +127,7 @@ FROM parsed_log GROUP BY 1
 
 def bytes_per_country(log: DataFrame, lookup: DataFrame) -> DataFrame:
     """Requests and response bytes per country label (labelled hosts only)."""
-    per_host = (parse_access_log(log).groupBy("host")
+    per_host = (parse_access_log(log, ["host", "bytes"]).groupBy("host")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("b")))
     return (per_host.join(unique_lookup(lookup), "host")
             .groupBy("country")
@@ -143,7 +144,7 @@ FROM parsed_log p JOIN unique_lookup u USING (host) GROUP BY u.country
 
 def requests_per_country_day(log: DataFrame, lookup: DataFrame) -> DataFrame:
     """Requests per (country label, UTC day of the request's own time)."""
-    per_host_day = (parse_access_log(log)
+    per_host_day = (parse_access_log(log, ["host", "event_time"])
                     .select("host", utc_date(F.col("event_time")).alias("day"))
                     .groupBy("host", "day").agg(F.count(F.lit(1)).alias("n")))
     return (per_host_day.join(unique_lookup(lookup), "host")
@@ -159,7 +160,7 @@ FROM parsed_log p JOIN unique_lookup u USING (host) GROUP BY 1, 2
 
 def robot_traffic_share_daily(log: DataFrame, lookup: DataFrame, label: str = ROBOT_LABEL) -> DataFrame:
     """Per UTC day: all requests, those by hosts labelled ``label``, and the share."""
-    per_host_day = (parse_access_log(log)
+    per_host_day = (parse_access_log(log, ["host", "event_time"])
                     .select("host", utc_date(F.col("event_time")).alias("day"))
                     .groupBy("host", "day").agg(F.count(F.lit(1)).alias("n")))
     robots = unique_lookup(lookup).where(F.col("country") == label).select("host", F.lit(True).alias("robot"))
@@ -203,7 +204,7 @@ GROUP BY a.country, a.day, a.requests
 
 def peak_hour_per_country(log: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per country label, the UTC hour of day with the most requests (smallest on ties)."""
-    per_host_hour = (parse_access_log(log)
+    per_host_hour = (parse_access_log(log, ["host", "event_time"])
                      .select("host", utc_hour_of_day(F.col("event_time")).alias("hour"))
                      .groupBy("host", "hour").agg(F.count(F.lit(1)).alias("n")))
     per_country_hour = (per_host_hour.join(unique_lookup(lookup), "host")
@@ -228,7 +229,7 @@ SELECT country, hour::INTEGER AS peak_hour, requests FROM (
 
 def host_activity_span(log: DataFrame) -> DataFrame:
     """Per host: first and last request time, requests, distinct active UTC days."""
-    rows = parse_access_log(log).select("host", "event_time")
+    rows = parse_access_log(log, ["host", "event_time"]).select("host", "event_time")
     return rows.groupBy("host").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("requests"),
@@ -245,7 +246,7 @@ FROM parsed_log GROUP BY host
 
 def url_first_last_seen(log: DataFrame) -> DataFrame:
     """Per URL: first and last request time, requests and distinct hosts."""
-    rows = parse_access_log(log).select("url", "event_time", "host")
+    rows = parse_access_log(log, ["url", "event_time", "host"]).select("url", "event_time", "host")
     return rows.groupBy("url").agg(
         F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"),
         F.count(F.lit(1)).alias("requests"), F.countDistinct("host").alias("hosts"))
@@ -261,9 +262,9 @@ FROM parsed_log GROUP BY url
 
 def daily_new_hosts(log: DataFrame) -> DataFrame:
     """Per UTC day: distinct active hosts and hosts seen for the first time."""
-    host_days = (parse_access_log(log)
+    host_days = (parse_access_log(log, ["host", "event_time"])
                  .select("host", utc_date(F.col("event_time")).alias("day"))
-                 .dropDuplicates(["host", "day"]))
+                 .distinct())
     active = host_days.groupBy("day").agg(F.count(F.lit(1)).alias("hosts"))
     first = (host_days.groupBy("host").agg(F.min("day").alias("day"))
              .groupBy("day").agg(F.count(F.lit(1)).alias("new_hosts")))
@@ -286,7 +287,7 @@ def referrer_host_counts(log: DataFrame) -> DataFrame:
     referrer = F.col("referrer")
     site = F.when(referrer.contains("://"),
                   F.lower(F.regexp_extract(referrer, r"^.*?://([^/?]*)", 1))).otherwise(F.lit(""))
-    rows = (parse_access_log(log).where(referrer.isNotNull() & (referrer != "-"))
+    rows = (parse_access_log(log, ["referrer", "url"]).where(referrer.isNotNull() & (referrer != "-"))
             .select(site.alias("referrer_host"), "url"))
     return rows.groupBy("referrer_host").agg(F.count(F.lit(1)).alias("requests"),
                                              F.countDistinct("url").alias("urls"))
@@ -303,7 +304,8 @@ FROM parsed_log WHERE referrer IS NOT NULL AND referrer <> '-' GROUP BY 1
 
 def user_agent_counts(log: DataFrame) -> DataFrame:
     """Requests and distinct hosts per user-agent string."""
-    rows = parse_access_log(log).where(F.col("user_agent").isNotNull()).select("user_agent", "host")
+    rows = (parse_access_log(log, ["user_agent", "host"]).where(F.col("user_agent").isNotNull())
+            .select("user_agent", "host"))
     return rows.groupBy("user_agent").agg(F.count(F.lit(1)).alias("requests"),
                                           F.countDistinct("host").alias("hosts"))
 
@@ -343,7 +345,7 @@ FROM per_host GROUP BY 1
 def ingest_lag_stats(log: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: lines, lower-median and largest lag from request
     to collector (seconds), and lines more than an hour late."""
-    rows = parse_access_log(log).select(
+    rows = parse_access_log(log, ["ingested_at", "event_time"]).select(
         utc_hour_start(F.col("ingested_at")).alias("arrival_hour"),
         seconds_between(F.col("ingested_at"), F.col("event_time")).alias("lag"))
     stats = rows.groupBy("arrival_hour").agg(
@@ -371,7 +373,7 @@ def request_spike_hosts(log: DataFrame, min_hours: int = 24, sigmas: float = 3.0
     """(host, hour) cells whose request count exceeds the host's mean hourly
     count plus ``sigmas`` population standard deviations, for hosts active in
     at least ``min_hours`` hours."""
-    hourly = (parse_access_log(log)
+    hourly = (parse_access_log(log, ["host", "event_time"])
               .select("host", utc_hour_start(F.col("event_time")).alias("hour_start"))
               .groupBy("host", "hour_start").agg(F.count(F.lit(1)).alias("requests")))
     stats = (hourly.groupBy("host")

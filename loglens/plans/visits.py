@@ -17,7 +17,7 @@ LATE_SECONDS = 3600
 
 
 def _visit_rows(log: DataFrame) -> DataFrame:
-    return parse_access_log(log).select("host", "event_time", "line_id", "url")
+    return parse_access_log(log, ["host", "event_time", "url"])
 
 
 def sessionize_hosts(log: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ FROM session_rows WHERE is_new = 0 GROUP BY 1, 2
 def late_log_lines(log: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
     """Lines whose request time is more than ``late_seconds`` behind the newest
     request time already seen in arrival (line_id) order."""
-    rows = parse_access_log(log).select("line_id", "event_time", "ingested_at")
+    rows = parse_access_log(log, ["event_time", "ingested_at"])
     seen = max_before(rows, "event_time", "max_seen")
     lag = seconds_between(F.col("max_seen"), F.col("event_time"))
     return (seen.withColumn("lag_seconds", lag)
