@@ -73,15 +73,22 @@ def merge_word_batches(text: DataFrame, store_path: str, batch_lines: int = 100)
 
 def refresh_country_days(log: DataFrame, lookup: DataFrame, report_path: str,
                          days: list | None = None) -> None:
-    """Recompute the per-country daily report for ``days`` (all days present
-    when None) and replace exactly those day partitions of the report stored
-    at ``report_path``; other days are untouched."""
-    daily = requests_per_country_day(log, lookup)
-    if days is not None:
-        daily = daily.where(F.col("day").isin(list(days)))
-    (daily.select("country", "requests", "day")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(report_path))
+    """Recompute the per-country daily report and replace day partitions of
+    the report stored at ``report_path``; other days are untouched.
+
+    With ``days`` None, every day present in the input is replaced in one
+    job (dynamic partition overwrite). With a list, each listed day's folder
+    is rewritten on its own, so a day that has no requests any more ends up
+    empty instead of keeping stale rows.
+    """
+    daily = requests_per_country_day(log, lookup).select("country", "requests", "day")
+    if days is None:
+        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(report_path))
+        return
+    for day in days:
+        (daily.where(F.col("day") == F.lit(day)).drop("day")
+         .write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/day={day}"))
 
 
 def read_country_days(spark, report_path: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Each job against its DuckDB statement, at sf0.01, as multisets of rows."""
 
+import os
+
 import pytest
 
 from loglens import jobs
 from loglens.plans import lookups, rankings, stages, traffic, users, visits, words
+from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -75,3 +78,19 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck.sql(sql).fetchall())
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return duck_for(odd_dir)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
+    """The same comparisons on a copy of the tables with NULLs, repeated rows and repeated keys."""
+    assert_same_rows(job(spark, odd_dir), odd_duck.sql(sql).fetchall())
