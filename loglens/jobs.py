@@ -140,6 +140,11 @@ def read_sources(spark: SparkSession, folder: str) -> DataFrame:
     return stages.host_lookup_and_requests(t.access_log(spark, folder), t.host_country(spark, folder))
 
 
+def url_report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines the URL report cannot read, with their line_id."""
+    return stages.url_report_quarantine(t.access_log(spark, folder))
+
+
 def dedupe_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """The raw log with one row per line_id."""
     return log_ops.dedupe_access_log(t.access_log(spark, folder))

@@ -10,6 +10,11 @@ from loglens.sources.files import read_lines
 from loglens.sources.sinks import read_grouped_report, write_grouped_report, write_report
 
 
+WRITE_REPORT_SQL = """
+SELECT host || chr(9) || coalesce(country, '') AS line FROM host_country
+"""
+
+
 def export_lookup(lookup: DataFrame, path: str) -> None:
     """Write the lookup as ``host TAB country`` lines to a new folder."""
     write_report(lookup.select("host", "country"), path)

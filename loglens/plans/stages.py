@@ -14,6 +14,7 @@ from loglens.operators.logs import (
     log_hosts,
     log_requests,
     request_hosts,
+    request_rejects,
 )
 from loglens.operators.lookup import attach_country, drop_unknown, host_counts_with_country, unique_lookup
 from loglens.operators.ordering import (
@@ -197,6 +198,17 @@ SELECT DISTINCT ON (line_id) split_part(line, ' ', 1) AS key, 'request' AS tag,
 FROM access_log WHERE line IS NOT NULL AND NOT regexp_full_match(line, ' +')
 """
 
+def url_report_quarantine(log: DataFrame) -> DataFrame:
+    """Distinct log lines the URL report cannot read (NULL, no quoted request,
+    or a one-piece request), with their line_id and log file."""
+    return request_rejects(log).distinct()
+
+
+URL_REPORT_QUARANTINE_SQL = """
+SELECT DISTINCT line_id, log_file, line FROM access_log
+WHERE line IS NULL OR string_split(rtrim(split_part(line, '"', 2), ' '), ' ')[2] IS NULL
+"""
+
 DEDUPE_ACCESS_LOG_SQL = """
 SELECT DISTINCT line_id, log_file, ingested_at, line FROM access_log
 """

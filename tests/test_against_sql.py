@@ -5,7 +5,7 @@ import os
 import pytest
 
 from loglens import jobs
-from loglens.plans import lookups, rankings, stages, traffic, users, visits, words
+from loglens.plans import exports, lookups, rankings, stages, traffic, users, visits, words
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -28,6 +28,8 @@ CASES = [
     (jobs.sort_within_group, stages.SORT_WITHIN_GROUP_SQL),
     (jobs.read_sources, stages.READ_SOURCES_SQL),
     (jobs.dedupe_access_log, stages.DEDUPE_ACCESS_LOG_SQL),
+    (jobs.url_report_quarantine, stages.URL_REPORT_QUARANTINE_SQL),
+    (jobs.write_report, exports.WRITE_REPORT_SQL),
     (jobs.parse_access_log, traffic.PARSE_ACCESS_LOG_SQL),
     (jobs.hourly_requests, traffic.HOURLY_REQUESTS_SQL),
     (jobs.status_counts, traffic.STATUS_COUNTS_SQL),
