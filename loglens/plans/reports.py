@@ -19,7 +19,7 @@ from loglens.operators.records import message_records
 from loglens.operators.sets import tagged_union
 from loglens.operators.text import tokenize
 
-# DuckDB building blocks shared by the reference queries of this package.
+# DuckDB building blocks shared by the SQL statements of this package.
 REQUEST_HOSTS_SQL = """
 request_hosts AS (
   SELECT DISTINCT line_id, split_part(line, ' ', 1) AS host

@@ -62,7 +62,7 @@ def test_malformed_lines_complement_parsed(mixed_log):
 
 
 def brute_sessions(rows, gap):
-    """Reference sessionizer over (host, t, line_id, url) tuples."""
+    """Brute-force sessionizer over (host, t, line_id, url) tuples."""
     out, last = {}, {}
     for host, t, line_id, url in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
         prev = last.get(host)
