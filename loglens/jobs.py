@@ -131,8 +131,9 @@ def sort_within_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_by_group(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-country URL counts laid out as 8 files, each country in one."""
-    return stages.country_urls_clustered(t.access_log(spark, folder), t.host_country(spark, folder), 8)
+    """Per-country URL counts written as 8 files, each country in one, read back."""
+    return stages.country_urls_clustered(t.access_log(spark, folder), t.host_country(spark, folder),
+                                         scratch_folder(spark, "clustered"), 8)
 
 
 def read_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,10 +22,11 @@ def approx_distinct_hosts_per_country(log: DataFrame, lookup: DataFrame,
                                       relative_sd: float = 0.01) -> DataFrame:
     """Estimated distinct requesting hosts per country label.
 
-    Repeated deliveries cannot change a distinct count, so rows go straight
-    from the log to the lookup join without deduplication.
+    Repeated deliveries cannot change a distinct count, so no line_id
+    deduplication is needed; hosts are reduced to distinct values map-side
+    first, so the lookup join sees one row per host however busy it is.
     """
-    hosts = log_hosts(log.select("line_id", "line")).select("host")
+    hosts = log_hosts(log.select("line_id", "line")).select("host").distinct()
     return (hosts.join(unique_lookup(lookup), "host")
             .groupBy("country")
             .agg(F.approx_count_distinct("host", relative_sd).cast("bigint").alias("hosts_estimate")))

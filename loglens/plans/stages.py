@@ -7,22 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.logline import has_host, host_of
-from loglens.operators.aggregates import count_by, count_by_pair, sum_by
-from loglens.operators.logs import (
-    dedupe_access_log,
-    distinct_requests,
-    log_hosts,
-    log_requests,
-    request_hosts,
-    request_rejects,
-)
-from loglens.operators.lookup import attach_country, drop_unknown, host_counts_with_country, unique_lookup
-from loglens.operators.ordering import (
-    cluster_by_group,
-    sort_by_count,
-    with_position,
-    within_group_order,
-)
+from loglens.operators.aggregates import count_by, sum_by
+from loglens.operators.logs import distinct_requests, request_hosts, request_rejects
+from loglens.operators.lookup import attach_country, host_counts_with_country
+from loglens.operators.ordering import with_position, within_group_order
 from loglens.operators.records import message_records
 from loglens.operators.sets import cogroup_rows, tagged_union
 from loglens.plans.reports import (
@@ -34,6 +22,7 @@ from loglens.plans.reports import (
     country_url_counts,
     requests_per_host,
 )
+from loglens.sources.sinks import read_clustered_report, write_clustered_report
 
 
 def attached_requests(log: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -175,10 +164,11 @@ FROM pairs
 """
 
 
-def country_urls_clustered(log: DataFrame, lookup: DataFrame, n: int = 8) -> DataFrame:
-    """Per-country URL counts laid out as ``n`` files, each country in one."""
-    laid_out = cluster_by_group(country_url_pairs(log, lookup), "country", "url", "requests", n)
-    return laid_out.select(F.col("file").cast("int"), "country", "url", "requests")
+def country_urls_clustered(log: DataFrame, lookup: DataFrame, path: str, n: int = 8) -> DataFrame:
+    """Per-country URL counts written as ``n`` files at ``path``, each country
+    in one file, and read back with the number of the file holding each row."""
+    write_clustered_report(country_url_pairs(log, lookup), "country", "url", "requests", n, path)
+    return read_clustered_report(log.sparkSession, path, "country", "url", "requests")
 
 
 def host_lookup_and_requests(log: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -212,11 +202,3 @@ WHERE line IS NULL OR string_split(rtrim(split_part(line, '"', 2), ' '), ' ')[2]
 DEDUPE_ACCESS_LOG_SQL = """
 SELECT DISTINCT line_id, log_file, ingested_at, line FROM access_log
 """
-
-__all__ = [
-    "attached_requests", "host_counts", "cogrouped_users", "tagged_users", "lines_per_log_file",
-    "country_totals", "country_url_pairs", "users_by_id", "hosts_by_requests",
-    "country_urls_in_order", "country_urls_clustered", "host_lookup_and_requests",
-    "dedupe_access_log", "log_requests", "log_hosts", "drop_unknown", "unique_lookup",
-    "sort_by_count", "count_by_pair",
-]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.operators.sets import tagged_union
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of the file(s) or folder(s): column ``line``.
@@ -35,3 +37,17 @@ def read_key_value(spark: SparkSession, path: str | list[str], sep: str = ",") -
     """Headerless key/value text files: one row per line, columns key and value."""
     return split_key_value(read_lines(spark, path), "line", sep)
 
+
+
+def read_sources(spark: SparkSession, sources: dict) -> DataFrame:
+    """Load several inputs, each with its own reader, into one keyed table.
+
+    ``sources`` maps a tag to ``(path, reader, key_column, payload_column)``,
+    where ``reader(spark, path)`` returns a DataFrame. The result has columns
+    key, tag and payload, with every row of every input; see
+    ``loglens.operators.sets.tagged_union``.
+    """
+    parts = []
+    for tag, (path, reader, key, payload) in sources.items():
+        parts.append((reader(spark, path), key, tag, payload))
+    return tagged_union(parts)

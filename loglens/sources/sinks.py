@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.operators.ordering import cluster_by_group
+
 
 def tab_joined(df: DataFrame, columns: list[str] | None = None) -> Column:
     """One text value per row: the columns cast to text, NULL as '', joined by tabs."""
@@ -66,3 +68,24 @@ def read_grouped_report(spark, path: str, group: str) -> DataFrame:
                                       rf"/{GROUP_FOLDER_COLUMN}=([^/]+)/", 1).alias("_folder"),
                      F.col("value").alias("line")))
     return lines.select(group_label_of(F.col("_folder")).alias(group), "line")
+
+
+def write_clustered_report(df: DataFrame, group: str, item: str, count: str, n: int, path: str) -> None:
+    """Write ``group TAB item TAB count`` lines as ``n`` files (part numbers
+    0..n-1), each group wholly in one file, each file in group-then-count
+    order. A whole group is written by one task, by design of the layout."""
+    laid_out = cluster_by_group(df.select(group, item, count), group, item, count, n)
+    laid_out.select(tab_joined(laid_out, [group, item, count]).alias("value")).write.mode(
+        "errorifexists").text(path)
+
+
+def read_clustered_report(spark, path: str, group: str, item: str, count: str) -> DataFrame:
+    """Rows of a clustered report with the number of the file holding each.
+    The item is everything between the first and the last tab."""
+    lines = spark.read.text(path).select(
+        F.regexp_extract(F.col("_metadata.file_name"), r"^part-0*([0-9]+)", 1).cast("int").alias("file"),
+        F.col("value").alias("line"))
+    first = F.substring_index(F.col("line"), "\t", 1)
+    last = F.substring_index(F.col("line"), "\t", -1)
+    middle = F.col("line").substr(F.length(first) + 2, F.length("line") - F.length(first) - F.length(last) - 2)
+    return lines.select("file", first.alias(group), middle.alias(item), last.cast("bigint").alias(count))

@@ -5,7 +5,6 @@ import datetime
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglens.operators.logs import malformed_log_lines, parse_access_log
 from loglens.operators.sequence import max_before

@@ -149,3 +149,41 @@ def test_streaming_counts_and_windows(spark, scratch):
     hours = spark.read.parquet(os.path.join(scratch, "hours"))
     want = traffic.hourly_requests(log).select("hour_start", "requests")
     assert sorted(map(tuple, hours.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_clustered_report_keeps_each_group_in_one_file(spark, scratch, small_dir):
+    from loglens.plans import stages
+    from loglens.sources import tables
+    log, lookup = tables.access_log(spark, small_dir), tables.host_country(spark, small_dir)
+    target = os.path.join(scratch, "clustered")
+    back = stages.country_urls_clustered(log, lookup, target, 4).collect()
+    want = stages.country_url_pairs(log, lookup).collect()
+    assert sorted((r.country, r.url, r.requests) for r in back) == sorted(map(tuple, want))
+    files_per_country = {}
+    for r in back:
+        files_per_country.setdefault(r.country, set()).add(r.file)
+    assert all(len(f) == 1 for f in files_per_country.values())
+    assert {r.file for r in back} <= {0, 1, 2, 3}
+    for name in sorted(os.listdir(target)):
+        if name.startswith("part-"):
+            lines = open(os.path.join(target, name), encoding="utf-8").read().splitlines()
+            keys = [(x.split("\t", 1)[0].encode(), -int(x.rsplit("\t", 1)[1])) for x in lines]
+            assert keys == sorted(keys)
+
+
+def test_read_sources_tags_every_row(spark, scratch):
+    from loglens.sources.files import read_key_value, read_lines, read_sources
+    lookup_path, log_path = os.path.join(scratch, "lookup.csv"), os.path.join(scratch, "log.txt")
+    with open(lookup_path, "w") as f:
+        f.write("a.example,X\nb.example,Y\n")
+    with open(log_path, "w") as f:
+        f.write('a.example - - [01/Jan/2024:00:00:00 +0000] "GET / HTTP/1.1" 200 1\n')
+
+    def hosts(spark, path):
+        return read_lines(spark, path).select(F.substring_index("line", " ", 1).alias("host"), "line")
+    table = read_sources(spark, {"country": (lookup_path, read_key_value, "key", "value"),
+                                 "request": (log_path, hosts, "host", "line")})
+    got = sorted(map(tuple, table.collect()))
+    assert got == sorted([("a.example", "country", "X"), ("b.example", "country", "Y"),
+                          ("a.example", "request",
+                           'a.example - - [01/Jan/2024:00:00:00 +0000] "GET / HTTP/1.1" 200 1')])
