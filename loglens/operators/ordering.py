@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.session import checkpoint_root
+from loglens.session import checkpoint_root, materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
@@ -49,21 +49,21 @@ def cluster_by_group(df: DataFrame, group: str, item: str, count: str, n: int,
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Rows of ``df`` sorted by ``order`` with their 1-based position.
-
-    The sorted rows are checkpointed to the shared checkpoint folder, so the
-    order cannot change between counting and numbering and a lost executor
-    does not force a re-sort. Rows per partition (one small row per
-    partition) give each partition's starting offset, and each row adds its
-    index within the partition.
+    """Rows of ``df`` with their 1-based position in the order ``order``.
+
+    The rows are range-sorted and each gets an id encoding its partition and
+    its index within the partition; the sorted rows are written once to the
+    shared checkpoint folder, so numbering reads a fixed order and a lost
+    executor does not force a re-sort. Rows per partition (one small row per
+    partition, collected like ``zipWithIndex`` does) give each partition's
+    starting offset. The result is not stored in order; sort by ``name`` to
+    read it in order.
     """
     checkpoint_root(df.sparkSession)
-    ordered = (df.orderBy(*order)
-               .withColumn("_row_id", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    ordered = materialize(df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()),
+                          "positions")
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
-    sizes = (ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
-             .collect())
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).collect()
     offsets, running = [], 0
     for row in sorted(sizes, key=lambda r: r["_part"]):
         offsets.append((row["_part"], running))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loglens.functions.timecols import seconds_between, utc_hour_of_day
 from loglens.operators.logs import parse_access_log, request_hosts
 from loglens.operators.lookup import UNKNOWN_LOCATION, unique_lookup
+from loglens.session import materialize
 
 ROBOT_LABEL = "Robot"
 # Hosts whose SHA-256 digest starts with a byte below this value are held
@@ -79,7 +80,7 @@ def _assembled() -> list:
 def host_behavior_clusters(log: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Each requesting host's k-means cluster (0..k-1) over standardized
     behaviour features, with the features that describe it."""
-    feats = host_features(log)
+    feats = materialize(host_features(log), "host-features")
     model = Pipeline(stages=_assembled() + [KMeans(k=k, seed=seed, featuresCol="features",
                                                     predictionCol="cluster")]).fit(feats)
     return model.transform(feats).select(
@@ -102,7 +103,7 @@ def labelled_hosts(features: DataFrame, lookup: DataFrame) -> DataFrame:
 def robot_host_classifier(log: DataFrame, lookup: DataFrame, seed: int = 11) -> DataFrame:
     """Robot score in [0, 1] and decision for every requesting host, from a
     gradient-boosted tree model trained on labelled hosts outside the hold-out."""
-    feats = host_features(log).checkpoint(eager=True)
+    feats = materialize(host_features(log), "host-features")
     train = labelled_hosts(feats, lookup).where(~holdout(F.col("host")))
     model = Pipeline(stages=_assembled() + [GBTClassifier(labelCol="label", featuresCol="features",
                                                           maxIter=40, maxDepth=4, seed=seed)]).fit(train)

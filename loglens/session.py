@@ -55,3 +55,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/loglens-{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet to a new folder below the shared checkpoint
+    folder and return the table read back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan once
+    (a reliable checkpoint of an unpersisted plan computes it twice) and
+    survives the loss of any executor. Row order across partitions is not
+    kept; callers carry any order they need in a column.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
