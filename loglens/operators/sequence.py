@@ -4,7 +4,9 @@ A running maximum over all earlier line_ids is a window over the whole table
 in one order, which Spark would run in one task. Here line_ids are cut into
 blocks of ``block_size`` consecutive ids: each block computes its own running
 maximum with a window partitioned by block, and the maximum of all earlier
-blocks comes from the block summary (one row per block).
+blocks comes from the block summary (one row per block). The windowed rows are
+written once to the shared checkpoint folder (an eager job), since both the
+summary and the final join read them.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 DEFAULT_BLOCK_SIZE = 100_000
 
 
@@ -19,11 +23,11 @@ def max_before(df: DataFrame, value: str, name: str, block_size: int = DEFAULT_B
     """Adds ``name``: the greatest ``value`` among rows with a smaller line_id
     (NULL for the first). line_id must be unique in ``df``."""
     blocked = df.withColumn("_block", F.floor(F.col("line_id") / F.lit(block_size)))
-    block_max = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    in_block = Window.partitionBy("_block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = materialize(blocked.withColumn("_local", F.max(value).over(in_block)), "block-maxima")
+    block_max = local.groupBy("_block").agg(F.max(value).alias("_block_max"))
     earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("_block", F.max("_block_max").over(earlier_blocks).alias("_prefix"))
-    in_block = Window.partitionBy("_block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    local = blocked.withColumn("_local", F.max(value).over(in_block))
     return (local.join(prefix, "_block")
             .withColumn(name, F.greatest("_local", "_prefix"))
             .drop("_block", "_local", "_prefix"))

@@ -9,7 +9,9 @@ cut into (host, time bucket) cells: sessions are found inside each cell with a
 window, and cells are stitched together through a per-cell summary (first and
 last time, local sessions), which has at most one row per host and bucket. A
 session crossing bucket boundaries, even a days-long crawl, gets the start of
-the cell where it began.
+the cell where it began. The per-request cell rows are written once to the
+shared checkpoint folder (an eager job), since both the summary and the final
+join read them.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 DEFAULT_GAP_SECONDS = 30 * 60
 DEFAULT_BUCKET_SECONDS = 15 * 60
 
@@ -41,6 +45,9 @@ def session_rows(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
              .withColumn("_new", F.col("_prev_t").isNull() | (F.col("_t") - F.col("_prev_t") > gap)))
     running = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = cells.withColumn("_local_start", F.max(F.when(F.col("_new"), F.col("_t"))).over(running))
+    # Both the cell summary and the final join read these rows: write them
+    # once instead of parsing, deduplicating and sorting the log twice.
+    cells = materialize(cells, "session-cells")
 
     summary = cells.groupBy("host", "_b").agg(
         F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"),

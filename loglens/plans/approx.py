@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loglens.operators.logs import log_hosts, parse_access_log
 from loglens.operators.lookup import unique_lookup
 from loglens.operators.text import tokenize
+from loglens.session import materialize
 
 HEAVY_HITTER_SHARE = 0.01
 
@@ -47,10 +48,11 @@ def heavy_hitter_urls(log: DataFrame, share: float = HEAVY_HITTER_SHARE) -> Data
     """URLs with at least ``share`` of all requests, with their counts.
 
     Counts are exact: a partial count per task and URL, then one row per URL.
-    The total is a scalar subquery over the same counts, which reuses their
-    shuffle.
+    The counts are written once to the shared checkpoint folder (an eager
+    job); the total is a scalar subquery over them.
     """
-    counts = parse_access_log(log, ["url"]).groupBy("url").agg(F.count(F.lit(1)).alias("requests_estimate"))
+    counts = materialize(parse_access_log(log, ["url"]).groupBy("url")
+                         .agg(F.count(F.lit(1)).alias("requests_estimate")), "url-counts")
     total = counts.agg(F.sum("requests_estimate")).scalar()
     return counts.where(F.col("requests_estimate") >= F.lit(share) * total)
 

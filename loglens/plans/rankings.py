@@ -2,8 +2,9 @@
 
 Per-group top-k lists use a rank filter, which Spark evaluates as a
 per-partition group limit before the final window, so a large group is cut to
-k rows early. Grand totals come from a scalar subquery, which reuses the
-report's own shuffle instead of joining every row with a one-row table.
+k rows early. Grand totals come from a scalar subquery instead of joining
+every row with a one-row table; a result read twice is first written once to
+the shared checkpoint folder (an eager job).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from loglens.plans.reports import (
     country_url_counts,
     requests_per_country,
 )
+from loglens.session import materialize
 
 URLS_PER_COUNTRY_ROWS_SQL = f"""
 WITH {LOG_REQUESTS_SQL}, {UNIQUE_LOOKUP_SQL},
@@ -75,7 +77,7 @@ def url_rank_within_country(log: DataFrame, lookup: DataFrame) -> DataFrame:
     country) are ranked and joined back, instead of ordering all of a
     country's URLs in one task.
     """
-    counts = country_url_counts(log, lookup, keep_unknown=False)
+    counts = materialize(country_url_counts(log, lookup, keep_unknown=False), "country-url-counts")
     levels = counts.select("country", "requests").distinct()
     ranked = levels.withColumn(
         "rank", F.row_number().over(Window.partitionBy("country").orderBy(F.col("requests").desc())))
@@ -93,7 +95,7 @@ FROM counts
 
 def country_share(log: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each country label's requests and share of all matched requests."""
-    per_country = requests_per_country(log, lookup)
+    per_country = materialize(requests_per_country(log, lookup), "country-counts")
     total = per_country.agg(F.sum("requests")).scalar()
     return per_country.select("country", "requests", (F.col("requests") / total).alias("share"))
 

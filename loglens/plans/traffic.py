@@ -265,11 +265,12 @@ def daily_new_hosts(log: DataFrame) -> DataFrame:
     host_days = (parse_access_log(log, ["host", "event_time"])
                  .select("host", utc_date(F.col("event_time")).alias("day"))
                  .distinct())
-    active = host_days.groupBy("day").agg(F.count(F.lit(1)).alias("hosts"))
-    first = (host_days.groupBy("host").agg(F.min("day").alias("day"))
-             .groupBy("day").agg(F.count(F.lit(1)).alias("new_hosts")))
-    return (active.join(first, "day", "left")
-            .select("day", "hosts", F.coalesce("new_hosts", F.lit(0)).cast("bigint").alias("new_hosts")))
+    # A host's first day comes from a window over its own active days (at most
+    # one row per day), so the distinct host-days are computed only once.
+    first_day = F.min("day").over(Window.partitionBy("host"))
+    return (host_days.withColumn("_first", first_day)
+            .groupBy("day").agg(F.count(F.lit(1)).alias("hosts"),
+                                F.count_if(F.col("day") == F.col("_first")).alias("new_hosts")))
 
 
 DAILY_NEW_HOSTS_SQL = f"""
@@ -376,12 +377,15 @@ def request_spike_hosts(log: DataFrame, min_hours: int = 24, sigmas: float = 3.0
     hourly = (parse_access_log(log, ["host", "event_time"])
               .select("host", utc_hour_start(F.col("event_time")).alias("hour_start"))
               .groupBy("host", "hour_start").agg(F.count(F.lit(1)).alias("requests")))
-    stats = (hourly.groupBy("host")
-             .agg(F.count(F.lit(1)).alias("_hours"), F.avg("requests").alias("mean_requests"),
-                  F.stddev_pop("requests").alias("stddev_requests"))
-             .where(F.col("_hours") >= min_hours))
-    return (hourly.join(stats, "host")
-            .where(F.col("requests") > F.col("mean_requests") + sigmas * F.col("stddev_requests"))
+    # Per-host statistics as windows over the host's active hours (at most one
+    # row per hour), so the hourly counts are computed only once.
+    per_host = Window.partitionBy("host")
+    stats = hourly.select("host", "hour_start", "requests",
+                          F.count(F.lit(1)).over(per_host).alias("_hours"),
+                          F.avg("requests").over(per_host).alias("mean_requests"),
+                          F.stddev_pop("requests").over(per_host).alias("stddev_requests"))
+    return (stats.where((F.col("_hours") >= min_hours)
+                        & (F.col("requests") > F.col("mean_requests") + sigmas * F.col("stddev_requests")))
             .select("host", "hour_start", "requests", "mean_requests", "stddev_requests"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.text import nonempty_word_array
 from loglens.operators.text import tokenize
+from loglens.session import materialize
 from loglens.plans.reports import WORDS_SQL
 
 
@@ -80,10 +81,11 @@ def tfidf_top_words_per_source(text: DataFrame, k: int = 10) -> DataFrame:
     ln(S / df) with S the number of sources having a non-'' word and df the
     number of sources containing the word. Ranked by score descending, then
     word; the rank filter lets Spark cut each source to ``k`` rows before the
-    final window.
+    final window. The per-(source, word) counts feed three branches, so they
+    are written once to the shared checkpoint folder (an eager job).
     """
-    counts = (tokenize(text, "text", ["source"]).where(F.col("word") != "")
-              .groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")))
+    counts = materialize(tokenize(text, "text", ["source"]).where(F.col("word") != "")
+                         .groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")), "source-word-counts")
     per_source = counts.groupBy("source").agg(F.sum("n").alias("total"))
     doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     sources = per_source.agg(F.count(F.lit(1)).cast("double")).scalar()
