@@ -91,12 +91,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--text", help="free text file(s)")
     parser.add_argument("--quarantine", help="where the URL report writes malformed log lines")
     parser.add_argument("--master", help="Spark master, e.g. local[*]")
+    parser.add_argument("--cluster", action="store_true",
+                        help="use the large-cluster sizing of loglens.session.CLUSTER_CONF")
     args = parser.parse_args(argv)
 
     name = job_names().get(normalize(args.report))
     if name is None:
         parser.error(f"unknown report {args.report!r}")
-    spark = build_session(args.master)
+    spark = build_session(args.master, cluster=args.cluster)
     if args.tables:
         result = getattr(jobs, name)(spark, args.tables)
     else:

@@ -19,13 +19,34 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster reading on the order of 100 TB of logs. Scan
+# splits of 512 MB keep the task count near 200,000; shuffles start from
+# many partitions and adaptive execution coalesces them towards 256 MB, so
+# every partition fits an executor's memory whatever the stage's volume.
+# Lookup-sized tables (host labels, per-host totals) are broadcast up to
+# 64 MB, measured at runtime; larger ones are sort-merge joined, and a
+# partition over 5x the median and 1 GB is split.
+CLUSTER_CONF = {
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "loglens",
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings in ``RECOMMENDED_CONF``."""
+                  extra_conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the settings in ``RECOMMENDED_CONF``,
+    plus ``CLUSTER_CONF`` when ``cluster`` is true."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
+    conf = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {}), **(extra_conf or {})}
+    for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
