@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import logs as log_ops
 from loglens.operators import lookup as lookup_ops
-from loglens.operators.records import message_line_rejects as _message_line_rejects
 from loglens.operators.records import message_records as _message_records
 from loglens.operators.text import tokenize as _tokenize
-from loglens.plans import approx, exports, graph, models, rankings, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
+from loglens.plans import approx, exports, graph, models, rankings, stores, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
 from loglens.session import scratch_folder
 from loglens.sources import tables as t
 
@@ -24,8 +23,11 @@ def requests_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def urls_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests per (country, url) without 'Unknown Location', by country then busiest URL."""
-    return reports.urls_per_country(t.access_log(spark, folder), t.host_country(spark, folder))
+    """Requests per (country, url) without 'Unknown Location', by country then
+    busiest URL; unreadable log lines are stored in a quarantine table first."""
+    log = t.access_log(spark, folder)
+    stores.quarantine_request_rejects(log, scratch_folder(spark, "url-report-quarantine"))
+    return reports.urls_per_country(log, t.host_country(spark, folder))
 
 
 def user_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,8 +48,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 # Table operators as standalone jobs.
 
 def log_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """(line_id, host, url) for every delivered line with a well-formed request."""
-    return log_ops.log_requests(t.access_log(spark, folder))
+    """(line_id, host, url) for every delivered line with a well-formed request;
+    the other lines are stored in a quarantine table with their line_id."""
+    log = t.access_log(spark, folder)
+    stores.quarantine_request_rejects(log, scratch_folder(spark, "request-quarantine"))
+    return log_ops.log_requests(log)
 
 
 def log_hosts(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +66,10 @@ def message_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Message lines the parser drops, with their field counts."""
-    return _message_line_rejects(t.message_lines(spark, folder))
+    """Message lines the parser drops, with their field counts, as stored in
+    a quarantine table."""
+    return stores.quarantine_message_rejects(t.message_lines(spark, folder),
+                                             scratch_folder(spark, "message-quarantine"))
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,13 +159,18 @@ def dedupe_access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed request records, one per line_id of a well-formed line."""
-    return log_ops.parse_access_log(t.access_log(spark, folder))
+    """Typed request records, one per line_id of a well-formed line, stored
+    partitioned by UTC event date (other lines go to a quarantine table) and
+    read back."""
+    table = scratch_folder(spark, "typed-log")
+    stores.store_parsed_log(t.access_log(spark, folder), table, scratch_folder(spark, "log-quarantine"))
+    return stores.read_parsed_log(spark, table)
 
 
 def malformed_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered lines that are not log records, with the first problem."""
-    return log_ops.malformed_log_lines(t.access_log(spark, folder))
+    """Delivered lines that are not log records, with the first problem, as
+    stored in a quarantine table."""
+    return stores.quarantine_malformed_lines(t.access_log(spark, folder), scratch_folder(spark, "log-quarantine"))
 
 
 # Analyses of the typed records.

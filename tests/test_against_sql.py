@@ -96,3 +96,19 @@ def odd_duck(odd_dir):
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, odd_duck, job, sql):
     """The same comparisons on a copy of the tables with NULLs, repeated rows and repeated keys."""
     assert_same_rows(job(spark, odd_dir), odd_duck.sql(sql).fetchall())
+
+
+def test_malformed_lines_match_sql(spark, sf_dir, duck):
+    got = jobs.malformed_log_lines(spark, sf_dir).select("line_id", "log_file", "line")
+    assert_same_rows(got, duck.sql(traffic.MALFORMED_LINE_IDS_SQL).fetchall())
+
+
+def test_typed_log_is_stored_by_event_date(spark, sf_dir, scratch):
+    from loglens.plans import stores
+    from loglens.sources import tables
+    table = os.path.join(scratch, "typed")
+    stores.store_parsed_log(tables.access_log(spark, sf_dir), table, os.path.join(scratch, "bad"))
+    days = sorted(d for d in os.listdir(table) if d.startswith("event_date="))
+    assert days and days[0].startswith("event_date=2024-")
+    stored = spark.read.parquet(table)
+    assert stored.count() == stored.select("line_id").distinct().count()
