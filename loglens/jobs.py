@@ -359,6 +359,11 @@ def url_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return visits.url_transitions(t.access_log(spark, folder))
 
 
+def entry_exit_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits starting and ending on each URL."""
+    return visits.entry_exit_urls(t.access_log(spark, folder))
+
+
 def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that arrived more than an hour behind newer lines."""
     return visits.late_log_lines(t.access_log(spark, folder))

@@ -9,7 +9,7 @@ from loglens.functions.timecols import seconds_between
 from loglens.operators.logs import parse_access_log
 from loglens.operators.lookup import unique_lookup
 from loglens.operators.sequence import max_before
-from loglens.operators.sessions import sessions, transitions
+from loglens.operators.sessions import session_rows, sessions, transitions
 from loglens.plans.reports import UNIQUE_LOOKUP_SQL
 from loglens.plans.traffic import PARSED_LOG_SQL
 
@@ -111,3 +111,33 @@ SELECT line_id, event_time, ingested_at, max_seen,
        (epoch_us(max_seen) - epoch_us(event_time)) / 1e6 AS lag_seconds
 FROM seen WHERE (epoch_us(max_seen) - epoch_us(event_time)) / 1e6 > 3600
 """
+
+
+def entry_exit_urls(log: DataFrame) -> DataFrame:
+    """Per URL: visits that start on it (entries) and visits that end on it
+    (exits). A visit's last URL is that of its latest request (ties by
+    line_id); both counts are aggregated per visit first, so no visit is
+    gathered whole."""
+    rows = session_rows(_visit_rows(log))
+    entries = (rows.where(F.col("prev_url").isNull())
+               .groupBy("url").agg(F.count(F.lit(1)).alias("entries")))
+    exits = (rows.groupBy("host", "session_start")
+             .agg(F.max_by("url", F.struct("event_time", "line_id")).alias("url"))
+             .groupBy("url").agg(F.count(F.lit(1)).alias("exits")))
+    return (entries.join(exits, "url", "full")
+            .select("url", F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
+                    F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits")))
+
+
+ENTRY_EXIT_URLS_SQL = f"""
+WITH {SESSION_ROWS_SQL},
+ends AS (
+  SELECT url, row_number() OVER (PARTITION BY host, session_no ORDER BY event_time DESC, line_id DESC) AS back
+  FROM session_rows
+),
+entries AS (SELECT url, count(*) AS entries FROM session_rows WHERE is_new = 1 GROUP BY url),
+exits AS (SELECT url, count(*) AS exits FROM ends WHERE back = 1 GROUP BY url)
+SELECT coalesce(e.url, x.url) AS url, coalesce(e.entries, 0)::BIGINT AS entries,
+       coalesce(x.exits, 0)::BIGINT AS exits
+FROM entries e FULL JOIN exits x ON e.url = x.url
+"""

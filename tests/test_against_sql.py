@@ -68,6 +68,7 @@ CASES = [
     (jobs.session_stats_per_country, visits.SESSION_STATS_PER_COUNTRY_SQL),
     (jobs.url_transitions, visits.URL_TRANSITIONS_SQL),
     (jobs.late_log_lines, visits.LATE_LOG_LINES_SQL),
+    (jobs.entry_exit_urls, visits.ENTRY_EXIT_URLS_SQL),
     (jobs.top_urls_per_country, rankings.TOP_URLS_PER_COUNTRY_SQL),
     (jobs.top_hosts, rankings.TOP_HOSTS_SQL),
     (jobs.url_rank_within_country, rankings.URL_RANK_WITHIN_COUNTRY_SQL),
