@@ -113,8 +113,15 @@ def parse_access_log(log: DataFrame, columns: list[str] | None = None) -> DataFr
     that do not fit go to ``malformed_log_lines``. ``columns`` limits the
     record to line_id and those fields, which is all the deduplicating
     shuffle then carries.
+
+    ``log`` may also be a stored table of typed records (it has an
+    event_time column, like the table ``loglens.plans.stores`` writes): its
+    rows are already parsed and unique per line_id and are used as they are,
+    so analyses of a stored log neither re-parse nor re-deduplicate it.
     """
     wanted = ["line_id"] + [c for c in (columns or PARSED_LOG_COLUMNS) if c != "line_id"]
+    if "event_time" in log.columns:
+        return log.select(*wanted)
     return parse_log_rows(log).select(*wanted).distinct()
 
 

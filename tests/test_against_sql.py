@@ -113,3 +113,15 @@ def test_typed_log_is_stored_by_event_date(spark, sf_dir, scratch):
     assert days and days[0].startswith("event_date=2024-")
     stored = spark.read.parquet(table)
     assert stored.count() == stored.select("line_id").distinct().count()
+
+
+def test_analyses_run_on_the_stored_typed_log(spark, sf_dir, scratch):
+    from loglens.plans import stores, traffic, visits
+    from loglens.sources import tables
+    log = tables.access_log(spark, sf_dir)
+    table = os.path.join(scratch, "typed")
+    stores.store_parsed_log(log, table, os.path.join(scratch, "bad"))
+    typed = stores.read_parsed_log(spark, table)
+    for analysis in (traffic.hourly_requests, traffic.status_counts, traffic.error_rate_per_url,
+                     visits.sessionize_hosts, visits.late_log_lines):
+        assert sorted(map(tuple, analysis(typed).collect())) == sorted(map(tuple, analysis(log).collect()))
