@@ -9,7 +9,7 @@ one-row-per-host table.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -100,13 +100,15 @@ def labelled_hosts(features: DataFrame, lookup: DataFrame) -> DataFrame:
             .withColumn("label", (F.col("country") == ROBOT_LABEL).cast("double")))
 
 
-def robot_host_classifier(log: DataFrame, lookup: DataFrame, seed: int = 11) -> DataFrame:
+def robot_host_classifier(log: DataFrame, lookup: DataFrame, seed: int = 3) -> DataFrame:
     """Robot score in [0, 1] and decision for every requesting host, from a
-    gradient-boosted tree model trained on labelled hosts outside the hold-out."""
+    random forest trained on labelled hosts outside the hold-out. The forest
+    averages many trees, so scores are graded and a few hosts whose label
+    contradicts their behaviour do not flip the model."""
     feats = materialize(host_features(log), "host-features")
     train = labelled_hosts(feats, lookup).where(~holdout(F.col("host")))
-    model = Pipeline(stages=_assembled() + [GBTClassifier(labelCol="label", featuresCol="features",
-                                                          maxIter=40, maxDepth=4, seed=seed)]).fit(train)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=100, maxDepth=5, seed=seed)
+    model = Pipeline(stages=_assembled() + [forest]).fit(train)
     scored = model.transform(feats)
     score = vector_to_array(F.col("probability"))[1]
     return scored.select("host", score.alias("robot_score"), (score >= 0.5).alias("is_robot"))

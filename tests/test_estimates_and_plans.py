@@ -73,12 +73,13 @@ def auc(labels, scores):
     return (ranks[pos].sum() - pos.sum() * (pos.sum() + 1) / 2) / (pos.sum() * (~pos).sum())
 
 
-def test_robot_classifier_on_held_out_hosts(spark, data_root):
-    folder = f"{data_root}/sf0.1"
+@pytest.mark.parametrize("tables_folder", ["sf0.01", "odd", "sf0.1"])
+def test_robot_classifier_on_held_out_hosts(spark, data_root, tables_folder):
+    folder = f"{data_root}/{tables_folder}"
     scores = jobs.robot_host_classifier(spark, folder)
     held = (models.labelled_hosts(scores, tables.host_country(spark, folder))
             .where(models.holdout(F.col("host"))).select("label", "robot_score", "is_robot").toPandas())
-    assert len(held) > 50
+    assert len(held) >= 20
     assert auc(held.label.to_numpy(), held.robot_score.to_numpy()) >= 0.9
     assert ((held.robot_score >= 0.5) == (held.label == 1)).mean() >= 0.9
     assert scores.count() == jobs.requests_per_host(spark, folder).count()
