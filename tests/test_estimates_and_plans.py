@@ -85,10 +85,12 @@ def test_robot_classifier_on_held_out_hosts(spark, data_root, tables_folder):
     assert scores.count() == jobs.requests_per_host(spark, folder).count()
 
 
-def test_clusters_cover_every_host(spark, small_dir):
+def test_clusters_cover_every_host_and_repeat(spark, small_dir):
     clusters = jobs.host_behavior_clusters(spark, small_dir)
     assert clusters.count() == jobs.requests_per_host(spark, small_dir).count()
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+    again = jobs.host_behavior_clusters(spark, small_dir)
+    assert sorted(map(tuple, clusters.collect())) == sorted(map(tuple, again.collect()))
 
 
 PLAN_JOBS = [jobs.requests_per_country, jobs.urls_per_country, jobs.user_messages, jobs.requests_per_host,
