@@ -364,6 +364,16 @@ def entry_exit_urls(spark: SparkSession, folder: str) -> DataFrame:
     return visits.entry_exit_urls(t.access_log(spark, folder))
 
 
+def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per country label and length bucket."""
+    return visits.session_length_histogram(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def referrer_to_landing_url(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits per referring site and landing URL."""
+    return visits.referrer_to_landing_url(t.access_log(spark, folder))
+
+
 def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that arrived more than an hour behind newer lines."""
     return visits.late_log_lines(t.access_log(spark, folder))

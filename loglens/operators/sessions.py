@@ -26,16 +26,17 @@ DEFAULT_BUCKET_SECONDS = 15 * 60
 
 
 def session_rows(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each request with its session's start and the previous URL of its session.
 
-    ``rows`` has host, event_time, line_id and url. Adds session_start (the
-    event_time of the session's first request) and prev_url (NULL for the
-    first request of a session).
+    ``rows`` has host, event_time, line_id and url, plus the ``carry``
+    columns, which are passed through. Adds session_start (the event_time of
+    the session's first request) and prev_url (NULL for the first request of
+    a session).
     """
     gap = gap_seconds * 1_000_000
     t = F.unix_micros("event_time")
-    cells = rows.select("host", "event_time", "line_id", "url", t.alias("_t"),
+    cells = rows.select("host", "event_time", "line_id", "url", *carry, t.alias("_t"),
                         F.floor(t / F.lit(bucket_seconds * 1_000_000)).alias("_b"))
 
     in_cell = Window.partitionBy("host", "_b").orderBy("_t", "line_id")
@@ -70,7 +71,7 @@ def session_rows(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
     start = F.when(carried, F.col("_incoming_start")).otherwise(F.col("_local_start"))
     prev_url = (F.when(F.col("_prev_t").isNotNull() & ~F.col("_new"), F.col("_prev_url"))
                 .when(F.col("_prev_t").isNull() & F.col("_continues"), F.col("_carried_url")))
-    return joined.select("host", "event_time", "line_id", "url",
+    return joined.select("host", "event_time", "line_id", "url", *carry,
                          F.timestamp_micros(start).alias("session_start"), prev_url.alias("prev_url"))
 
 

@@ -141,3 +141,63 @@ SELECT coalesce(e.url, x.url) AS url, coalesce(e.entries, 0)::BIGINT AS entries,
        coalesce(x.exits, 0)::BIGINT AS exits
 FROM entries e FULL JOIN exits x ON e.url = x.url
 """
+
+
+def session_length_histogram(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Visits of labelled hosts per country label and length bucket.
+
+    A visit of s seconds falls in bucket b = floor(log2(s + 1)), so bucket 0
+    holds one-request and sub-second visits and bucket b starts at
+    min_seconds = 2^b - 1. Per (country, bucket): visits and their mean
+    requests.
+    """
+    seconds = seconds_between(F.col("session_end"), F.col("session_start"))
+    bucket = F.floor(F.log2(seconds + F.lit(1.0))).cast("int")
+    visits = sessionize_hosts(log).join(unique_lookup(lookup), "host")
+    return (visits.groupBy("country", bucket.alias("length_bucket"))
+            .agg(F.count(F.lit(1)).alias("visits"), F.avg("requests").alias("avg_requests"))
+            .select("country", "length_bucket",
+                    (F.pow(F.lit(2.0), F.col("length_bucket")) - 1).alias("min_seconds"),
+                    "visits", "avg_requests"))
+
+
+SESSION_LENGTH_HISTOGRAM_SQL = f"""
+WITH {SESSION_ROWS_SQL}, {UNIQUE_LOOKUP_SQL},
+visits AS (
+  SELECT host, count(*) AS requests,
+         (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS seconds
+  FROM session_rows GROUP BY host, session_no
+)
+SELECT u.country, floor(log2(v.seconds + 1))::INTEGER AS length_bucket,
+       pow(2, floor(log2(v.seconds + 1))) - 1 AS min_seconds,
+       count(*)::BIGINT AS visits, avg(v.requests) AS avg_requests
+FROM visits v JOIN unique_lookup u USING (host) GROUP BY 1, 2, 3
+"""
+
+
+def referrer_to_landing_url(log: DataFrame) -> DataFrame:
+    """Visits per (referring site, first URL of the visit). The site is the
+    lower-cased host part of the first request's referrer ('' when the
+    referrer has no '://'); visits whose first request has no referrer, or
+    '-', count under NULL."""
+    rows = parse_access_log(log, ["host", "event_time", "url", "referrer"])
+    entries = session_rows(rows, carry=("referrer",)).where(F.col("prev_url").isNull())
+    referrer = F.col("referrer")
+    site = (F.when(referrer.isNull() | (referrer == "-"), F.lit(None).cast("string"))
+            .when(referrer.contains("://"), F.lower(F.regexp_extract(referrer, r"^.*?://([^/?]*)", 1)))
+            .otherwise(F.lit("")))
+    return (entries.groupBy(site.alias("referrer_host"), F.col("url").alias("landing_url"))
+            .agg(F.count(F.lit(1)).alias("visits")))
+
+
+REFERRER_TO_LANDING_URL_SQL = f"""
+WITH {SESSION_ROWS_SQL},
+referrers AS (SELECT line_id, referrer FROM parsed_log)
+SELECT CASE WHEN r.referrer IS NULL OR r.referrer = '-' THEN NULL
+            WHEN position('://' IN r.referrer) > 0 THEN lower(regexp_extract(r.referrer, '^.*?://([^/?]*)', 1))
+            ELSE '' END AS referrer_host,
+       s.url AS landing_url, count(*)::BIGINT AS visits
+FROM session_rows s JOIN referrers r USING (line_id)
+WHERE s.is_new = 1
+GROUP BY 1, 2
+"""

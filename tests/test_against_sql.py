@@ -69,6 +69,8 @@ CASES = [
     (jobs.url_transitions, visits.URL_TRANSITIONS_SQL),
     (jobs.late_log_lines, visits.LATE_LOG_LINES_SQL),
     (jobs.entry_exit_urls, visits.ENTRY_EXIT_URLS_SQL),
+    (jobs.session_length_histogram, visits.SESSION_LENGTH_HISTOGRAM_SQL),
+    (jobs.referrer_to_landing_url, visits.REFERRER_TO_LANDING_URL_SQL),
     (jobs.top_urls_per_country, rankings.TOP_URLS_PER_COUNTRY_SQL),
     (jobs.top_hosts, rankings.TOP_HOSTS_SQL),
     (jobs.url_rank_within_country, rankings.URL_RANK_WITHIN_COUNTRY_SQL),
