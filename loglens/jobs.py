@@ -410,9 +410,9 @@ def incremental_host_counts_merge(spark: SparkSession, folder: str) -> DataFrame
 
 
 def word_count_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Running word totals after merging the text in line ranges."""
+    """Running word totals after merging the text in six line ranges."""
     return incremental.merge_word_batches(t.text_lines(spark, folder),
-                                          scratch_folder(spark, "word-totals"), 100)
+                                          scratch_folder(spark, "word-totals"), 6)
 
 
 def daily_country_report_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,17 +57,25 @@ def merge_daily_host_counts(log: DataFrame, store_path: str) -> DataFrame:
     return table.current()
 
 
-def merge_word_batches(text: DataFrame, store_path: str, batch_lines: int = 100) -> DataFrame:
-    """Merge word counts of consecutive line_id ranges of ``batch_lines`` lines
-    into word totals stored at ``store_path``. Returns the stored totals."""
+def merge_word_batches(text: DataFrame, store_path: str, batches: int = 6) -> DataFrame:
+    """Merge word counts of ``batches`` consecutive line_id ranges, in order,
+    into word totals stored at ``store_path``. Returns the stored totals.
+
+    Each range is a pair of line_id bounds, which the Parquet scan uses to
+    skip row groups outside it.
+    """
     spark = text.sparkSession
     table = VersionedTable(spark, store_path, "word string, occurrences bigint")
-    batches = _batch_ids(text.select(F.floor(F.col("line_id") / F.lit(batch_lines)).alias("_b")), "_b")
-    for batch in batches:
-        lo, hi = batch * batch_lines, (batch + 1) * batch_lines
-        rows = text.where((F.col("line_id") >= lo) & (F.col("line_id") < hi))
+    bounds = text.agg(F.min("line_id"), F.max("line_id")).first()
+    if bounds[0] is None:
+        return table.current()
+    low, high = bounds[0], bounds[1] + 1
+    step = -(-(high - low) // batches)
+    for start in range(low, high, step):
+        rows = text.where((F.col("line_id") >= start) & (F.col("line_id") < start + step))
         counts = tokenize(rows, "text").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-        table.apply(f"lines-{lo}-{hi}", lambda cur, counts=counts: merge_sum(cur, counts, "word", "occurrences"))
+        table.apply(f"lines-{start}-{start + step}",
+                    lambda cur, counts=counts: merge_sum(cur, counts, "word", "occurrences"))
     return table.current()
 
 

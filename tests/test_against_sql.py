@@ -5,7 +5,7 @@ import os
 import pytest
 
 from loglens import jobs
-from loglens.plans import exports, lookups, rankings, stages, traffic, users, visits, words
+from loglens.plans import exports, lookups, rankings, reports, stages, traffic, users, visits, words
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -30,6 +30,11 @@ CASES = [
     (jobs.dedupe_access_log, stages.DEDUPE_ACCESS_LOG_SQL),
     (jobs.url_report_quarantine, stages.URL_REPORT_QUARANTINE_SQL),
     (jobs.write_report, exports.WRITE_REPORT_SQL),
+    (jobs.export_urls_by_country, reports.URLS_PER_COUNTRY_SQL),
+    (jobs.host_lookup_merge, stages.UNIQUE_LOOKUP_ROWS_SQL),
+    (jobs.incremental_host_counts_merge, reports.REQUESTS_PER_HOST_SQL),
+    (jobs.word_count_incremental, reports.WORD_COUNT_SQL),
+    (jobs.daily_country_report_refresh, traffic.REQUESTS_PER_COUNTRY_DAY_SQL),
     (jobs.parse_access_log, traffic.PARSE_ACCESS_LOG_SQL),
     (jobs.hourly_requests, traffic.HOURLY_REQUESTS_SQL),
     (jobs.status_counts, traffic.STATUS_COUNTS_SQL),
