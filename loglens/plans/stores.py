@@ -20,8 +20,15 @@ EVENT_DATE = "event_date"
 def store_parsed_log(log: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write the typed records (each line_id once) partitioned by UTC event
     date to ``table_path``, and the lines that do not parse, with line_id and
-    reason, to ``quarantine_path``."""
-    records = parse_access_log(log).withColumn(EVENT_DATE, utc_date(F.col("event_time")))
+    reason, to ``quarantine_path``.
+
+    Copies collapse map-side in the deduplication first; the unique records
+    are then range-partitioned on (event date, line_id), so each task writes
+    one or two date folders (about one file per task rather than one per
+    task and date) and a busy day is spread over several tasks.
+    """
+    records = (parse_access_log(log).withColumn(EVENT_DATE, utc_date(F.col("event_time")))
+               .repartitionByRange(F.col(EVENT_DATE), F.col("line_id")))
     (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(EVENT_DATE).parquet(table_path))
     malformed_log_lines(log).write.mode("overwrite").parquet(quarantine_path)
