@@ -2,24 +2,28 @@
 
 Layout under ``path``:
 
-* ``data/version=N/``: the complete table after the N-th applied batch
-  (Parquet). A new version is written next to the old ones, never over a
-  committed one.
-* ``commits/version=N/``: one row naming the batch applied by version N,
-  written only after the data of version N is complete.
-
-The current table is the data of the highest committed version. A batch whose
-id is already committed is skipped, so re-running a batch changes nothing; a
-run that stopped between writing data and committing simply writes that
-version again. Old versions are kept for reading past states.
+* ``data/<attempt>/``: the complete table after one applied batch (Parquet),
+  each attempt in a new folder; nothing is ever overwritten or deleted.
+* ``commits/``: one appended row per applied batch (version, batch_id, the
+  attempt folder), written only after that folder is complete.
+
+The current table is the folder named by the highest committed version. A
+batch whose id is already committed is skipped, so re-running a batch
+changes nothing; an attempt that stopped before committing leaves an unused
+folder behind and the batch is applied again. One writer at a time is
+assumed. Old versions stay readable.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+COMMIT_SCHEMA = "version bigint, batch_id string, folder string"
+
 
 class VersionedTable:
     """Batch-by-batch updates of a table stored at ``path``."""
@@ -28,21 +32,21 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._log: list[tuple[int, str]] | None = None
+        self._log: list[tuple[int, str, str]] | None = None
 
-    def _commits(self) -> list[tuple[int, str]]:
+    def _commits(self) -> list[tuple[int, str, str]]:
         """The commit log (one small row per applied batch), read once per object."""
         if self._log is None:
             try:
-                rows = self.spark.read.parquet(f"{self.path}/commits").select("version", "batch_id").collect()
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits").collect()
             except AnalysisException:
                 rows = []
-            self._log = sorted((int(r["version"]), r["batch_id"]) for r in rows)
+            self._log = sorted((int(r["version"]), r["batch_id"], r["folder"]) for r in rows)
         return self._log
 
     def applied_batches(self) -> set[str]:
         """Ids of the committed batches."""
-        return {batch for _, batch in self._commits()}
+        return {batch for _, batch, _ in self._commits()}
 
     def latest_version(self) -> int:
         """Highest committed version, 0 when nothing is committed."""
@@ -51,10 +55,10 @@ class VersionedTable:
 
     def current(self) -> DataFrame:
         """The table as of the latest committed version (empty before any)."""
-        version = self.latest_version()
-        if version == 0:
+        commits = self._commits()
+        if not commits:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/version={version}")
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{commits[-1][2]}")
 
     def apply(self, batch_id: str, update) -> bool:
         """Apply ``update(current) -> new table`` as batch ``batch_id``.
@@ -62,14 +66,14 @@ class VersionedTable:
         Returns False, doing nothing, when the batch was already applied.
         """
         commits = self._commits()
-        if batch_id in {b for _, b in commits}:
+        if batch_id in {b for _, b, _ in commits}:
             return False
         version = (commits[-1][0] if commits else 0) + 1
-        new = update(self.current())
-        new.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
-        (self.spark.createDataFrame([(batch_id,)], "batch_id string")
-         .write.mode("overwrite").parquet(f"{self.path}/commits/version={version}"))
-        self._log = commits + [(version, batch_id)]
+        folder = f"v{version:09d}-{uuid.uuid4().hex}"
+        update(self.current()).write.parquet(f"{self.path}/data/{folder}")
+        (self.spark.createDataFrame([(version, batch_id, folder)], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
+        self._log = commits + [(version, batch_id, folder)]
         return True
 
 

@@ -1,23 +1,29 @@
 """Exactly-once ingestion of a log stream into a stored table.
 
 Each micro-batch is deduplicated on line_id and anti-joined with the stored
-rows of earlier batches whose line_ids fall in the batch's own id range; the
-stored table is partitioned by batch and Parquet statistics skip files
-outside the range, so the check reads only recent data. A micro-batch writes
-only its own ``batch=N`` partition, replacing it when the batch is replayed
-after a restart, so a line_id is never stored twice and no state grows with
-the number of ids seen.
+rows of earlier batches whose line_ids fall in the batch's own id range;
+Parquet statistics skip files outside the range, so the check reads only
+recent data and no state grows with the number of ids seen.
+
+Layout under the table path: ``rows/batch=N/attempt=A/`` holds one attempt's
+rows, and ``commits/`` gets one appended (batch, attempt) row once those rows
+are complete. Readers see only committed attempts, one per batch, so a
+micro-batch replayed after a restart neither repeats rows nor needs to
+delete anything an earlier attempt left behind.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 LOG_COLUMNS = ["line_id", "log_file", "ingested_at", "line"]
-BATCH_COLUMN = "batch"
+LOG_SCHEMA = "line_id bigint, log_file string, ingested_at timestamp, line string"
+COMMIT_SCHEMA = "batch bigint, attempt string"
 
 
 class LogAppender:
@@ -26,12 +32,25 @@ class LogAppender:
     def __init__(self, table_path: str):
         self.table_path = table_path.rstrip("/")
 
-    def stored(self, spark) -> DataFrame | None:
+    def _commits(self, spark) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.table_path)
+            return spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.table_path}/commits")
         except AnalysisException:
             return None
 
+    def stored(self, spark) -> DataFrame | None:
+        """Stored rows of committed attempts (one attempt per batch), with
+        their batch number; None before anything is committed."""
+        commits = self._commits(spark)
+        if commits is None:
+            return None
+        chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        try:
+            rows = spark.read.parquet(f"{self.table_path}/rows")
+        except AnalysisException:
+            return spark.createDataFrame([], f"batch bigint, {LOG_SCHEMA}")
+        return rows.join(chosen, ["batch", "attempt"]).select("batch", *LOG_COLUMNS)
+
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of ``batch`` whose line_id is not stored by an earlier batch."""
         rows = batch.select(*LOG_COLUMNS).dropDuplicates(["line_id"])
@@ -39,29 +58,30 @@ class LogAppender:
         stored = self.stored(batch.sparkSession)
         if bounds[0] is None or stored is None:
             return rows
-        earlier = stored.where((F.col(BATCH_COLUMN) < batch_id)
-                               & F.col("line_id").between(bounds[0], bounds[1]))
+        earlier = stored.where((F.col("batch") < batch_id) & F.col("line_id").between(bounds[0], bounds[1]))
         return rows.join(earlier.select("line_id"), "line_id", "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.append(batch, batch_id)
 
     def append(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the new rows of ``batch`` as partition ``batch=batch_id`` and
-        return them as read back from storage."""
-        batch = batch.persist()
-        try:
-            (self.new_rows(batch, batch_id).withColumn(BATCH_COLUMN, F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BATCH_COLUMN).parquet(self.table_path))
-        finally:
-            batch.unpersist()
-        stored = self.stored(batch.sparkSession)
-        if stored is None:
-            return batch.sparkSession.createDataFrame([], batch.select(*LOG_COLUMNS).schema)
-        return stored.where(F.col(BATCH_COLUMN) == batch_id).select(*LOG_COLUMNS)
+        """Store the new rows of ``batch`` as batch ``batch_id`` (unless that
+        batch is already committed) and return them as stored."""
+        spark = batch.sparkSession
+        commits = self._commits(spark)
+        if commits is None or commits.where(F.col("batch") == batch_id).isEmpty():
+            attempt = f"a{uuid.uuid4().hex}"
+            batch = batch.persist()
+            try:
+                (self.new_rows(batch, batch_id)
+                 .write.parquet(f"{self.table_path}/rows/batch={batch_id}/attempt={attempt}"))
+            finally:
+                batch.unpersist()
+            (spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+             .coalesce(1).write.mode("append").parquet(f"{self.table_path}/commits"))
+        return self.stored(spark).where(F.col("batch") == batch_id).select(*LOG_COLUMNS)
 
-    def table(self, spark) -> DataFrame:
+    def table(self, spark) -> DataFrame | None:
         """The stored log: one row per line_id."""
         stored = self.stored(spark)
         return stored.select(*LOG_COLUMNS) if stored is not None else None
