@@ -9,6 +9,8 @@ no-op (see ``loglens.sources.versioned``).
 from __future__ import annotations
 
 import datetime
+import time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from loglens.operators.text import tokenize
 from loglens.plans.traffic import requests_per_country_day
 from loglens.sources.versioned import VersionedTable, merge_max, merge_sum
 
+MANIFEST_SCHEMA = "day date, attempt string"
+
 
 def _batch_ids(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]
@@ -81,24 +85,33 @@ def merge_word_batches(text: DataFrame, store_path: str, batches: int = 6) -> Da
 
 def refresh_country_days(log: DataFrame, lookup: DataFrame, report_path: str,
                          days: list | None = None) -> None:
-    """Recompute the per-country daily report and replace day partitions of
-    the report stored at ``report_path``; other days are untouched.
-
-    With ``days`` None, every day present in the input is replaced in one
-    job (dynamic partition overwrite). With a list, each listed day's folder
-    is rewritten on its own, so a day that has no requests any more ends up
-    empty instead of keeping stale rows.
+    """Recompute the per-country daily report for ``days`` (every day present
+    in the input when None) and make those days' rows replace the stored ones
+    at ``report_path``; other days are untouched.
+
+    Nothing is overwritten: one job writes this run's days below
+    ``attempts/attempt=<run>/day=<day>/``, then rows (day, run) are appended to
+    ``manifest/``. Readers take each day's latest run, so a day refreshed to
+    no requests reads as empty and re-running a day gives the same table.
     """
-    daily = requests_per_country_day(log, lookup).select("country", "requests", "day")
-    if days is None:
-        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(report_path))
-        return
-    for day in days:
-        (daily.where(F.col("day") == F.lit(day)).drop("day")
-         .write.mode("overwrite").parquet(f"{report_path.rstrip('/')}/day={day}"))
+    spark = log.sparkSession
+    daily = requests_per_country_day(log, lookup)
+    if days is not None:
+        daily = daily.where(F.col("day").isin(list(days)))
+    run = f"r{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+    root = report_path.rstrip("/")
+    (daily.select("country", "requests", "day").write.partitionBy("day")
+     .parquet(f"{root}/attempts/attempt={run}"))
+    refreshed = days if days is not None else _batch_ids(daily.select("day"), "day")
+    (spark.createDataFrame([(d, run) for d in refreshed], MANIFEST_SCHEMA)
+     .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))
 
 
 def read_country_days(spark, report_path: str) -> DataFrame:
-    """The stored per-country daily report."""
-    return spark.read.parquet(report_path).select("country", "day", "requests")
+    """The stored per-country daily report: each day from its latest run."""
+    root = report_path.rstrip("/")
+    latest = (spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest")
+              .groupBy("day").agg(F.max("attempt").alias("attempt")))
+    rows = spark.read.schema("country string, requests bigint, attempt string, day date").parquet(
+        f"{root}/attempts")
+    return rows.join(latest, ["day", "attempt"]).select("country", "day", "requests")

@@ -1,8 +1,8 @@
 """Stored outputs of the parsing jobs: the typed log table, partitioned by
 UTC event date, and quarantine tables of the lines a parser rejects.
 
-Each store is one Spark write; day partitions are replaced with dynamic
-partition overwrite, so re-running a day's input rewrites only that day.
+Each store is one Spark write to a new folder; existing data is never
+overwritten.
 """
 
 from __future__ import annotations
@@ -29,9 +29,8 @@ def store_parsed_log(log: DataFrame, table_path: str, quarantine_path: str) -> N
     """
     records = (parse_access_log(log).withColumn(EVENT_DATE, utc_date(F.col("event_time")))
                .repartitionByRange(F.col(EVENT_DATE), F.col("line_id")))
-    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(EVENT_DATE).parquet(table_path))
-    malformed_log_lines(log).write.mode("overwrite").parquet(quarantine_path)
+    records.write.partitionBy(EVENT_DATE).parquet(table_path)
+    malformed_log_lines(log).write.parquet(quarantine_path)
 
 
 def read_parsed_log(spark: SparkSession, table_path: str) -> DataFrame:
@@ -41,7 +40,7 @@ def read_parsed_log(spark: SparkSession, table_path: str) -> DataFrame:
 
 def store_rejects(rejects: DataFrame, quarantine_path: str) -> DataFrame:
     """Write a quarantine table and return it as stored."""
-    rejects.write.mode("overwrite").parquet(quarantine_path)
+    rejects.write.parquet(quarantine_path)
     return rejects.sparkSession.read.parquet(quarantine_path)
 
 
