@@ -27,3 +27,22 @@ def test_key_value_and_messages_match_python(spark, lines):
     got = {r.line_id: (r.user_id, r.message) for r in message_records(df).collect()}
     want = {i: python_message(x) for i, x in enumerate(lines) if python_message(x) is not None}
     assert got == want
+
+
+# Made-up text mixing separators, non-separating white space and punctuation.
+texts = st.text(alphabet=st.sampled_from([" ", "\t", "\n", "\r", "\f", "\x0b", "\xa0", "a", "B", "_", "1",
+                                          "'", "-", "é", "λ"]), max_size=30)
+
+
+def python_words(text):
+    return [re.sub(r"[^A-Za-z0-9_]", "", t) for t in re.split(r"[ \t\n\r\f]+", text) if t != ""]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=40))
+def test_tokenize_matches_python(spark, lines):
+    from loglens.operators.text import tokenize
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id bigint, text string")
+    got = sorted((r.line_id, r.word) for r in tokenize(df, "text", ["line_id"]).collect())
+    want = sorted((i, w) for i, x in enumerate(lines) for w in python_words(x))
+    assert got == want
