@@ -46,3 +46,26 @@ def test_tokenize_matches_python(spark, lines):
     got = sorted((r.line_id, r.word) for r in tokenize(df, "text", ["line_id"]).collect())
     want = sorted((i, w) for i, x in enumerate(lines) for w in python_words(x))
     assert got == want
+
+
+# Made-up log-like lines: hosts, quotes, spaces and request-like words.
+log_lines = st.lists(st.sampled_from(["h", " ", '"', "GET", "/a", "?q=1", "\t", "HTTP/1.1", "-", ""]),
+                     max_size=10).map("".join)
+
+
+def python_request(line):
+    parts = line.split('"', 2)
+    if len(parts) < 2:
+        return None
+    pieces = parts[1].rstrip(" ").split(" ")
+    return (line.split(" ", 1)[0], pieces[1]) if len(pieces) >= 2 else None
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(log_lines, min_size=1, max_size=40))
+def test_log_requests_match_python(spark, lines):
+    from loglens.operators.logs import log_requests
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id bigint, line string")
+    got = {r.line_id: (r.host, r.url) for r in log_requests(df).collect()}
+    want = {i: python_request(x) for i, x in enumerate(lines) if python_request(x) is not None}
+    assert got == want
