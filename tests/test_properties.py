@@ -69,3 +69,30 @@ def test_log_requests_match_python(spark, lines):
     got = {r.line_id: (r.host, r.url) for r in log_requests(df).collect()}
     want = {i: python_request(x) for i, x in enumerate(lines) if python_request(x) is not None}
     assert got == want
+
+
+# Made-up host names built from digits and dots, some with a sign or letters.
+hosts = st.lists(st.sampled_from(["0", "1", "25", "255", "256", "007", "1000", ".", "+1", "a", ""]),
+                 max_size=9).map("".join)
+
+
+def python_kind(host):
+    parts = host.split(".")
+    if host == "":
+        return "empty"
+    if len(parts) == 4 and all(p.isdigit() and p.isascii() and int(p) <= 255 for p in parts):
+        return "ipv4"
+    return "name"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(hosts, min_size=1, max_size=40))
+def test_host_kinds_match_python(spark, names):
+    from loglens.plans.traffic import host_kind_requests
+    lines = [f"{h} - - x" for h in names]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "line_id bigint, line string")
+    got = {r.kind: (r.requests, r.hosts) for r in host_kind_requests(df).collect()}
+    want = {}
+    for h in names:
+        want.setdefault(python_kind(h), []).append(h)
+    assert got == {k: (len(v), len(set(v))) for k, v in want.items()}
