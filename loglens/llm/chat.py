@@ -15,7 +15,7 @@ taking the backslashes out gives the text back exactly.
 
 Long conversations are formatted in segments of ``SEGMENT_TOKENS`` by different tasks;
 turns near a border are also sent to the next segment, as its history. NULL roles
-and texts are empty, a NULL turn comes first, and repeated rows are turns of their own.
+and texts are empty, a NULL turn comes last, and repeated rows are turns of their own.
 """
 
 from __future__ import annotations
@@ -79,12 +79,12 @@ def placed_turns(conversations: DataFrame, ranks: bytes) -> DataFrame:
     per block of turns first, so a long conversation is not summed by one task."""
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-        F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(-(1 << 60))).alias("block"))
+        F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 60)).alias("block"))
     turns = materialize(turns.withColumn("tokens", _token_counts(F.col("text"), ranks)), "turns")
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("in_block")).select(
         "conv_id", "block", F.coalesce(F.sum("in_block").over(earlier), F.lit(0)).alias("blocks_before"))
-    within = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turn"), "role", "text").rowsBetween(Window.unboundedPreceding, -1)
     return turns.join(materialize(blocks, "turn-blocks"), ["conv_id", "block"]).select(
         "conv_id", "turn", "role", "text", "tokens",
         (F.col("blocks_before") + F.coalesce(F.sum("tokens").over(within), F.lit(0))).alias("before"))

@@ -36,7 +36,7 @@ FREQUENT = 1 << 16
 ADDED = 0.1
 EDGE = 0xFF
 DEPTH = 5
-CONTEXTS = 1 << 15
+CONTEXTS = 24_000
 FLUSH_WORDS = 300_000
 FLUSH_BYTES = 8_000_000
 
@@ -142,7 +142,7 @@ def sliced(function, *arrays: np.ndarray) -> np.ndarray:
 
 def tree_log_probability(counts: np.ndarray) -> np.ndarray:
     """Log-probability of the data at each binary node over byte counts."""
-    return block_log_probability(*decisions(counts))
+    return block_log_probability(*decisions(counts)).astype(np.float32)
 
 
 def tree_estimate(counts: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
@@ -158,7 +158,7 @@ def context_table(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: n
         return np.zeros((1, 256), np.uint16), np.full((1, 256), -math.log10(256), np.float32)
     keys, row = np.unique((depth.astype(np.int64) << 56) | context, return_inverse=True)
     level, context = keys >> 56, keys & ((1 << 56) - 1)
-    counts = np.zeros((len(keys), 256), np.float64)
+    counts = np.zeros((len(keys), 256), np.float32)
     counts[row, byte] = n
     shorter = np.where(level > 0, ((level - 1) << 56) | (context & ((1 << 8 * np.maximum(level - 1, 0)) - 1)), 0)
     parent, oldest = np.searchsorted(keys, shorter), context >> (8 * np.maximum(level - 1, 0))
