@@ -62,8 +62,8 @@ def raw_report(spark: SparkSession, name: str, args) -> DataFrame:
         lookup = read_key_value(spark, args.lookup).select(F.col("key").alias("host"),
                                                             F.col("value").alias("country"))
         if name == "urls_per_country":
-            if args.quarantine:
-                write_report(request_rejects(log).select("line_id", "line"), args.quarantine)
+            rejected = args.quarantine or args.output.rstrip("/") + "-quarantine"
+            write_report(request_rejects(log).select("line_id", "line"), rejected)
             return reports.urls_per_country(log, lookup)
         return reports.requests_per_country(log, lookup)
     if name == "requests_per_host":
@@ -89,7 +89,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--users", help="user_id,name text file(s)")
     parser.add_argument("--messages", help="user_id,message text file(s)")
     parser.add_argument("--text", help="free text file(s)")
-    parser.add_argument("--quarantine", help="where the URL report writes malformed log lines")
+    parser.add_argument("--quarantine", help="where the URL report writes malformed log lines (default: OUTPUT-quarantine)")
     parser.add_argument("--master", help="Spark master, e.g. local[*]")
     parser.add_argument("--cluster", action="store_true",
                         help="use the large-cluster sizing of loglens.session.CLUSTER_CONF")

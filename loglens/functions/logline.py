@@ -36,7 +36,7 @@ TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 def has_host(line: Column) -> Column:
     """True when the line yields a client host: not NULL and not only spaces."""
-    return line.isNotNull() & ~line.rlike("^ +$")
+    return line.isNotNull() & ~line.rlike(r"^ +\z")
 
 
 def host_of(line: Column) -> Column:
@@ -89,9 +89,16 @@ def parsed_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def malformed_reason(line: Column, event_time: Column) -> Column:
+def has_oversized_bytes(line: Column, size: Column) -> Column:
+    """True when a well-formed line names a response size that does not fit
+    ``size``, its parsed value (a size of ``-`` is NULL too, but not a fault)."""
+    return size.isNull() & F.coalesce(line.rlike('^[^"]*"[^"]*" [0-9]{3} [0-9]'), F.lit(False))
+
+
+def malformed_reason(line: Column, event_time: Column, size: Column) -> Column:
     """Short label of the first problem of a line that is not a log record,
-    NULL for a good record (``event_time`` is the parsed time of the line)."""
+    NULL for a good record (``event_time`` and
+    ``size`` are the parsed time and response size of the line)."""
     request = F.get(F.split(line, '"', 3), 1)
     return (
         F.when(line.isNull(), "null line")
@@ -102,4 +109,5 @@ def malformed_reason(line: Column, event_time: Column) -> Column:
         .when(F.size(F.split(F.rtrim(request), " ")) != 3, "request is not method url protocol")
         .when(~is_well_formed_record(line), "does not match the log format")
         .when(event_time.isNull(), "invalid timestamp")
+        .when(has_oversized_bytes(line, size), "response size out of range")
     )

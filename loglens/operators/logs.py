@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logline import (
     has_host,
+    has_oversized_bytes,
     host_of,
     is_well_formed_record,
     malformed_reason,
@@ -37,6 +38,8 @@ def dedupe_access_log(log: DataFrame) -> DataFrame:
 
 
 def _fail_on(condition, message: str):
+    """A filter that keeps every row or stops the job. It must be the only
+    filter: Spark would run an ``IS NOT NULL`` beside it first and lose the row."""
     return F.when(condition, F.raise_error(F.lit(message))).otherwise(F.lit(True))
 
 
@@ -50,10 +53,12 @@ def log_hosts(log: DataFrame, on_malformed: str = "skip") -> DataFrame:
     """
     line = F.col("line")
     if on_malformed == "fail":
-        log = log.where(_fail_on(~has_host(line), "log line without a host"))
-    elif on_malformed != "skip":
+        kept = _fail_on(~has_host(line), "log line without a host")
+    elif on_malformed == "skip":
+        kept = has_host(line)
+    else:
         raise ValueError("on_malformed must be 'skip' or 'fail'")
-    return log.where(has_host(line)).select("line_id", host_of(line).alias("host"))
+    return log.where(kept).select("line_id", host_of(line).alias("host"))
 
 
 def request_hosts(log: DataFrame) -> DataFrame:
@@ -72,11 +77,12 @@ def log_requests(log: DataFrame, on_malformed: str = "skip") -> DataFrame:
     line = F.col("line")
     url = request_url(line)
     if on_malformed == "fail":
-        log = log.where(_fail_on(url.isNull(), "malformed log request"))
-    elif on_malformed != "skip":
+        kept = _fail_on(url.isNull(), "malformed log request")
+    elif on_malformed == "skip":
+        kept = url.isNotNull()
+    else:
         raise ValueError("on_malformed must be 'skip' or 'fail'")
-    return (log.select("line_id", host_of(line).alias("host"), url.alias("url"))
-            .where(F.col("url").isNotNull()))
+    return log.where(kept).select("line_id", host_of(line).alias("host"), url.alias("url"))
 
 
 def request_rejects(log: DataFrame) -> DataFrame:
@@ -101,7 +107,8 @@ def _with_parse(log: DataFrame) -> DataFrame:
 def parse_log_rows(log: DataFrame) -> DataFrame:
     """Typed request records of every delivered row of a strictly formed line
     (repeated deliveries stay repeated); row-wise, so usable on streams."""
-    parsed = _with_parse(log).where(F.col("_ok") & F.col("event_time").isNotNull())
+    parsed = _with_parse(log).where(F.col("_ok") & F.col("event_time").isNotNull()
+                                    & ~has_oversized_bytes(F.col("line"), F.col("bytes")))
     return parsed.select(*PARSED_LOG_COLUMNS)
 
 
@@ -128,7 +135,7 @@ def parse_access_log(log: DataFrame, columns: list[str] | None = None) -> DataFr
 def malformed_log_lines(log: DataFrame) -> DataFrame:
     """Distinct line_ids whose line is not a log record, with the first problem."""
     parsed = _with_parse(log)
-    reason = malformed_reason(F.col("line"), F.col("event_time"))
+    reason = malformed_reason(F.col("line"), F.col("event_time"), F.col("bytes"))
     return (parsed.select("line_id", "log_file", "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
             .distinct())

@@ -5,7 +5,8 @@ non-NULL label in byte order, so every join below is many-to-one and never
 multiplies requests. Matching is exact text. Joins are written without hints:
 the adaptive planner broadcasts the lookup when its measured size is under
 ``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise sort-merge
-joins, splitting skewed partitions. Where a job only needs per-host totals,
+joins, splitting skewed partitions. It can only split a side that comes straight
+from a shuffle, so the aggregated lookup is stored before request rows join it. Where a job only needs per-host totals,
 it aggregates per host before joining, so a host with a large share of the
 traffic arrives at the join as one pre-aggregated row.
 """
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.session import materialize
+
 UNKNOWN_LOCATION = "Unknown Location"
 
 
@@ -30,8 +33,9 @@ def unique_lookup(lookup: DataFrame) -> DataFrame:
 
 
 def attach_country(requests: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Inner many-to-one join of request rows with their host's label."""
-    return requests.join(unique_lookup(lookup), "host", "inner")
+    """Inner many-to-one join of request rows with their host's label. The
+    labels are stored first (an eager job), so a busy host can be split."""
+    return requests.join(materialize(unique_lookup(lookup), "host-labels"), "host", "inner")
 
 
 def host_counts_with_country(hosts: DataFrame, lookup: DataFrame) -> DataFrame:

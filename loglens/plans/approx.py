@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.logs import log_hosts, parse_access_log
-from loglens.operators.lookup import unique_lookup
+from loglens.operators.lookup import attach_country, unique_lookup
 from loglens.operators.text import tokenize
 from loglens.session import materialize
 
@@ -38,7 +38,7 @@ def approx_bytes_quantiles(log: DataFrame, lookup: DataFrame, accuracy: int = 10
     country label; each is a bytes value of that label, within 1/accuracy in rank."""
     rows = parse_access_log(log, ["host", "bytes"]).where(F.col("bytes").isNotNull()).select("host", "bytes")
     q = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
-    return (rows.join(unique_lookup(lookup), "host")
+    return (attach_country(rows, lookup)
             .groupBy("country").agg(q.alias("_q"))
             .select("country", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.plans.reports import country_url_counts
-from loglens.sources.files import read_lines
 from loglens.sources.sinks import read_grouped_report, write_grouped_report, write_report
 
 
@@ -39,5 +38,5 @@ def read_urls_by_country(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of an exported report folder."""
-    return read_lines(spark, path)
+    """Lines of an exported report folder, one per written row."""
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))

@@ -22,7 +22,8 @@ from loglens.session import checkpoint_root
 
 def pagerank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
              max_iterations: int = 400, checkpoint_every: int = 10) -> DataFrame:
-    """(url, rank) for every node of the transition graph; ranks sum to 1."""
+    """(url, rank) for every node of the transition graph; ranks sum to 1. Fails if
+    the ranks have not settled after ``max_iterations``."""
     spark = transitions.sparkSession
     checkpoint_root(spark)
     nodes = (transitions.select(F.col("from_url").alias("url"))
@@ -31,7 +32,9 @@ def pagerank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1
              .groupBy("from_url", "to_url").agg(F.sum("transitions").alias("weight")))
     out_weight = edges.groupBy("from_url").agg(F.sum("weight").alias("out_weight"))
     links = (edges.join(out_weight, "from_url")
-             .select(F.col("from_url").alias("url"), "to_url", (F.col("weight") / F.col("out_weight")).alias("p"))
+             .select(F.col("from_url").alias("url"), "to_url", (F.col("weight") / F.col("out_weight")).alias("p"),
+                     F.lit(False).alias("own"))
+             .union(nodes.select("url", F.col("url").alias("to_url"), F.lit(0.0), F.lit(True)))
              .checkpoint(eager=True))
     has_out = out_weight.select(F.col("from_url").alias("url"), F.lit(True).alias("_out"))
     ranks = (nodes.join(has_out, "url", "left")
@@ -45,15 +48,12 @@ def pagerank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1
     dangling_mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for i in range(max_iterations):
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        # One pass over the rank table: each node sends rank * p along its
-        # links and a zero-flow row to itself that carries its old rank.
-        step = ranks.join(links, "url", "left")
-        sent = F.struct(F.col("to_url").alias("node"), (F.col("rank") * F.col("p")).alias("inflow"),
-                        F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dangling"))
-        kept = F.struct(F.col("url").alias("node"), F.lit(0.0).alias("inflow"),
-                        F.col("rank").alias("old"), F.col("dangling").alias("dangling"))
-        new = (step.select(F.explode(F.array(sent, kept)).alias("x")).select("x.*")
-               .where(F.col("node").isNotNull())
+        # Each node sends rank * p along its links; its own row carries its old
+        # rank along. An inner join can be split where a hub has very many links.
+        own = F.col("own")
+        new = (ranks.join(links, "url")
+               .select(F.col("to_url").alias("node"), (F.col("rank") * F.col("p")).alias("inflow"),
+                       F.when(own, F.col("rank")).alias("old"), F.when(own, F.col("dangling")).alias("dangling"))
                .groupBy("node").agg(F.sum("inflow").alias("inflow"), F.max("old").alias("_old"),
                                     F.max("dangling").alias("dangling"))
                .select(F.col("node").alias("url"), "dangling", "_old",
@@ -66,5 +66,5 @@ def pagerank(transitions: DataFrame, damping: float = 0.85, tolerance: float = 1
         ranks = new.select("url", "dangling", "rank")
         dangling_mass = stats["d"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tolerance:
-            break
-    return ranks.select("url", "rank")
+            return ranks.select("url", "rank")
+    raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")

@@ -9,7 +9,6 @@ no-op (see ``loglens.sources.versioned``).
 from __future__ import annotations
 
 import datetime
-import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -19,9 +18,11 @@ from loglens.functions.timecols import utc_date
 from loglens.operators.logs import request_hosts
 from loglens.operators.text import tokenize
 from loglens.plans.traffic import requests_per_country_day
-from loglens.sources.versioned import VersionedTable, merge_max, merge_sum
+from loglens.sources.tables import read_stored
+from loglens.sources.versioned import MergedTable
 
 MANIFEST_SCHEMA = "day date, attempt string"
+DAY_SCHEMA = "country string, requests bigint, day date"
 
 
 def _batch_ids(df: DataFrame, column: str) -> list:
@@ -33,12 +34,12 @@ def merge_lookup_batches(lookup: DataFrame, store_path: str, batches: int = 4) -
     ``batches`` slices (by a hash of the row); each host keeps its greatest
     non-NULL label. Returns the stored table after the last batch."""
     spark = lookup.sparkSession
-    table = VersionedTable(spark, store_path, "host string, country string")
+    table = MergedTable(spark, store_path, "host string, country string", F.max)
     sliced = lookup.select("host", "country",
                            F.pmod(F.xxhash64("host", "country"), F.lit(batches)).alias("_batch"))
     for batch in _batch_ids(sliced, "_batch"):
         rows = sliced.where(F.col("_batch") == batch)
-        table.apply(f"lookup-{batch}", lambda cur, rows=rows: merge_max(cur, rows, "host", "country"))
+        table.apply(f"lookup-{batch}", rows)
     return table.current()
 
 
@@ -50,14 +51,14 @@ def merge_daily_host_counts(log: DataFrame, store_path: str) -> DataFrame:
     uses to skip row groups of other days.
     """
     spark = log.sparkSession
-    table = VersionedTable(spark, store_path, "host string, requests bigint")
+    table = MergedTable(spark, store_path, "host string, requests bigint")
     days = _batch_ids(log.select(utc_date(F.col("ingested_at")).alias("_day")), "_day")
     for day in days:
         start = datetime.datetime.combine(day, datetime.time(), tzinfo=datetime.timezone.utc)
         end = start + datetime.timedelta(days=1)
         rows = log.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
         counts = request_hosts(rows).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
-        table.apply(f"day-{day}", lambda cur, counts=counts: merge_sum(cur, counts, "host", "requests"))
+        table.apply(f"day-{day}", counts)
     return table.current()
 
 
@@ -69,7 +70,7 @@ def merge_word_batches(text: DataFrame, store_path: str, batches: int = 6) -> Da
     skip row groups outside it.
     """
     spark = text.sparkSession
-    table = VersionedTable(spark, store_path, "word string, occurrences bigint")
+    table = MergedTable(spark, store_path, "word string, occurrences bigint")
     bounds = text.agg(F.min("line_id"), F.max("line_id")).first()
     if bounds[0] is None:
         return table.current()
@@ -78,8 +79,7 @@ def merge_word_batches(text: DataFrame, store_path: str, batches: int = 6) -> Da
     for start in range(low, high, step):
         rows = text.where((F.col("line_id") >= start) & (F.col("line_id") < start + step))
         counts = tokenize(rows, "text").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-        table.apply(f"lines-{start}-{start + step}",
-                    lambda cur, counts=counts: merge_sum(cur, counts, "word", "occurrences"))
+        table.apply(f"lines-{start}-{start + step}", counts)
     return table.current()
 
 
@@ -98,11 +98,14 @@ def refresh_country_days(log: DataFrame, lookup: DataFrame, report_path: str,
     daily = requests_per_country_day(log, lookup)
     if days is not None:
         daily = daily.where(F.col("day").isin(list(days)))
-    run = f"r{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
     root = report_path.rstrip("/")
+    manifest = read_stored(spark, f"{root}/manifest", MANIFEST_SCHEMA)
+    latest = manifest.agg(F.max("attempt")).first()[0] if manifest is not None else None
+    run = f"r{int(latest[1:21]) + 1 if latest else 1:020d}{uuid.uuid4().hex[:8]}"
     (daily.select("country", "requests", "day").write.partitionBy("day")
      .parquet(f"{root}/attempts/attempt={run}"))
-    refreshed = days if days is not None else _batch_ids(daily.select("day"), "day")
+    written = spark.read.schema(DAY_SCHEMA).parquet(f"{root}/attempts/attempt={run}")
+    refreshed = days if days is not None else _batch_ids(written, "day")
     (spark.createDataFrame([(d, run) for d in refreshed], MANIFEST_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))
 
@@ -112,6 +115,6 @@ def read_country_days(spark, report_path: str) -> DataFrame:
     root = report_path.rstrip("/")
     latest = (spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/manifest")
               .groupBy("day").agg(F.max("attempt").alias("attempt")))
-    rows = spark.read.schema("country string, requests bigint, attempt string, day date").parquet(
+    rows = spark.read.schema(f"attempt string, {DAY_SCHEMA}").parquet(
         f"{root}/attempts")
     return rows.join(latest, ["day", "attempt"]).select("country", "day", "requests")

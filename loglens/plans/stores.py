@@ -15,6 +15,10 @@ from loglens.operators.logs import PARSED_LOG_COLUMNS, malformed_log_lines, pars
 from loglens.operators.records import message_line_rejects
 
 EVENT_DATE = "event_date"
+# Named so that a table without any record can be read back.
+PARSED_LOG_SCHEMA = ("line_id bigint, log_file string, ingested_at timestamp, host string, ident string, "
+                     "auth_user string, event_time timestamp, method string, url string, protocol string, "
+                     f"status int, bytes bigint, referrer string, user_agent string, {EVENT_DATE} date")
 
 
 def store_parsed_log(log: DataFrame, table_path: str, quarantine_path: str) -> None:
@@ -35,7 +39,7 @@ def store_parsed_log(log: DataFrame, table_path: str, quarantine_path: str) -> N
 
 def read_parsed_log(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored typed records, without the partition column."""
-    return spark.read.parquet(table_path).select(*PARSED_LOG_COLUMNS)
+    return spark.read.schema(PARSED_LOG_SCHEMA).parquet(table_path).select(*PARSED_LOG_COLUMNS)
 
 
 def store_rejects(rejects: DataFrame, quarantine_path: str) -> DataFrame:

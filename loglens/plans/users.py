@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from loglens.operators.records import message_records
 from loglens.operators.text import tokenize
 from loglens.plans.reports import MESSAGE_RECORDS_SQL
+from loglens.session import materialize
 
 
 def orphan_messages(users: DataFrame, lines: DataFrame) -> DataFrame:
-    """Valid messages whose user id has no user record."""
-    ids = users.select("user_id").distinct()
+    """Valid messages whose user id has no user record. The ids are stored
+    first (an eager job), so that an id with very many messages can be split."""
+    ids = materialize(users.select("user_id").distinct(), "user-ids")
     return message_records(lines).join(ids, "user_id", "left_anti").select("line_id", "user_id", "message")
 
 

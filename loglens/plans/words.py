@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.text import nonempty_word_array
+from loglens.functions.text import nonempty_word_array, word_array
 from loglens.operators.text import tokenize
 from loglens.session import materialize
 from loglens.plans.reports import WORDS_SQL
@@ -30,7 +30,7 @@ def bigram_counts(text: DataFrame) -> DataFrame:
     pairs = F.zip_with(F.slice("w", 1, F.greatest(n - 1, F.lit(0))),
                        F.slice("w", 2, F.greatest(n - 1, F.lit(0))),
                        lambda a, b: F.struct(a.alias("first_word"), b.alias("second_word")))
-    return (words.where(n >= 2).select(F.explode(pairs).alias("p"))
+    return (words.select(F.explode(pairs).alias("p"))
             .groupBy("p.first_word", "p.second_word").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
@@ -54,13 +54,17 @@ SELECT p.a AS first_word, p.b AS second_word, count(*)::BIGINT AS occurrences FR
 def word_document_frequency(text: DataFrame) -> DataFrame:
     """Per word: distinct sources and lines it occurs in, and its occurrences.
 
-    Counted per (word, source, line) first, then per (word, source), then per
-    word, so no distinct aggregate has to hold a frequent word's rows.
+    A line_id is one row, so the row itself tells its distinct words: each word of
+    a line counts as an occurrence, and each distinct one also as a line. Counted
+    per (word, source) and then per word, so no distinct aggregate has to hold a
+    frequent word's rows.
     """
-    per_line = (tokenize(text, "text", ["source", "line_id"])
-                .groupBy("word", "source", "line_id").agg(F.count(F.lit(1)).alias("n")))
-    per_source = per_line.groupBy("word", "source").agg(F.count(F.lit(1)).alias("lines"),
-                                                        F.sum("n").alias("n"))
+    words = text.select("source", word_array(F.col("text")).alias("w"))
+    counted = F.concat(
+        F.transform("w", lambda w: F.struct(w.alias("word"), F.lit(1).alias("n"), F.lit(0).alias("line"))),
+        F.transform(F.array_distinct("w"), lambda w: F.struct(w.alias("word"), F.lit(0).alias("n"), F.lit(1).alias("line"))))
+    per_source = (words.select("source", F.explode(counted).alias("c")).groupBy("c.word", "source")
+                  .agg(F.sum("c.line").alias("lines"), F.sum("c.n").alias("n")))
     return per_source.groupBy("word").agg(
         F.count(F.lit(1)).alias("sources"), F.sum("lines").cast("bigint").alias("lines"),
         F.sum("n").cast("bigint").alias("occurrences"))
@@ -87,7 +91,7 @@ def tfidf_top_words_per_source(text: DataFrame, k: int = 10) -> DataFrame:
     counts = materialize(tokenize(text, "text", ["source"]).where(F.col("word") != "")
                          .groupBy("source", "word").agg(F.count(F.lit(1)).alias("n")), "source-word-counts")
     per_source = counts.groupBy("source").agg(F.sum("n").alias("total"))
-    doc_freq = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    doc_freq = materialize(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "word-sources")
     sources = per_source.agg(F.count(F.lit(1)).cast("double")).scalar()
     scored = (counts.join(per_source, "source").join(doc_freq, "word")
               .select("source", "word",

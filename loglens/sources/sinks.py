@@ -63,7 +63,7 @@ def write_grouped_report(df: DataFrame, group: str, columns: list[str], order: l
 
 def read_grouped_report(spark, path: str, group: str) -> DataFrame:
     """Lines of a grouped report with the group label restored: (group, line)."""
-    lines = (spark.read.option("basePath", path).text(path)
+    lines = (spark.read.option("basePath", path).option("lineSep", "\n").text(path)
              .select(F.regexp_extract(F.col("_metadata.file_path"),
                                       rf"/{GROUP_FOLDER_COLUMN}=([^/]+)/", 1).alias("_folder"),
                      F.col("value").alias("line")))
@@ -82,7 +82,7 @@ def write_clustered_report(df: DataFrame, group: str, item: str, count: str, n:
 def read_clustered_report(spark, path: str, group: str, item: str, count: str) -> DataFrame:
     """Rows of a clustered report with the number of the file holding each.
     The item is everything between the first and the last tab."""
-    lines = spark.read.text(path).select(
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.regexp_extract(F.col("_metadata.file_name"), r"^part-0*([0-9]+)", 1).cast("int").alias("file"),
         F.col("value").alias("line"))
     first = F.substring_index(F.col("line"), "\t", 1)

@@ -6,6 +6,7 @@ pushed-down filters, so the loaders return the whole table lazily.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 ACCESS_LOG = "access_log"
@@ -20,6 +21,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table that may not have been written yet: None only if ``path`` is missing."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Raw log rows: line_id, log_file, ingested_at, line."""
     return read_table(spark, folder, ACCESS_LOG)

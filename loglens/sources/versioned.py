@@ -1,90 +1,76 @@
-"""A stored table that is updated batch by batch, safely across restarts.
+"""A stored table of one value per key that grows batch by batch.
 
 Layout under ``path``:
 
-* ``data/<attempt>/``: the complete table after one applied batch (Parquet),
-  each attempt in a new folder; nothing is ever overwritten or deleted.
-* ``commits/``: one appended row per applied batch (version, batch_id, the
-  attempt folder), written only after that folder is complete.
+* ``data/<attempt>/``: the totals of one batch alone (Parquet), each attempt in a
+  new folder; nothing is ever overwritten or deleted.
+* ``commits/``: one appended row per batch (version, batch_id, folder), written
+  only after that folder is complete.
 
-The current table is the folder named by the highest committed version. A
-batch whose id is already committed is skipped, so re-running a batch
-changes nothing; an attempt that stopped before committing leaves an unused
-folder behind and the batch is applied again. One writer at a time is
-assumed. Old versions stay readable.
+Applying a batch costs as much as the batch, whatever the table holds. A read
+merges the folders of all committed batches. After ``COMPACT_AFTER`` batches the
+merged table is written once more and committed, and reads start from there. A
+batch whose id is already committed is skipped, so running it again changes
+nothing. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "version bigint, batch_id string, folder string"
+from loglens.sources.tables import read_stored
 
+COMMIT_SCHEMA = "version bigint, batch_id string, folder string, compacted boolean"
+COMPACT_AFTER = 50
 
-class VersionedTable:
-    """Batch-by-batch updates of a table stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self._log: list[tuple[int, str, str]] | None = None
+class MergedTable:
+    """A key and a value column (in this order in ``schema``); values of one key
+    are merged by ``merge``, an aggregate that may be applied in any grouping.
+    NULL values are not stored."""
 
-    def _commits(self) -> list[tuple[int, str, str]]:
-        """The commit log (one small row per applied batch), read once per object."""
-        if self._log is None:
-            try:
-                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.path}/commits").collect()
-            except AnalysisException:
-                rows = []
-            self._log = sorted((int(r["version"]), r["batch_id"], r["folder"]) for r in rows)
-        return self._log
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[str], Column] = F.sum):
+        self.spark, self.path, self.schema, self.merge = spark, path.rstrip("/"), schema, merge
+        self.key, self.value = (column.split()[0] for column in schema.split(","))
 
-    def applied_batches(self) -> set[str]:
-        """Ids of the committed batches."""
-        return {batch for _, batch, _ in self._commits()}
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return (rows.select(self.key, self.value).where(F.col(self.value).isNotNull())
+                .groupBy(self.key).agg(self.merge(self.value).alias(self.value)))
 
-    def latest_version(self) -> int:
-        """Highest committed version, 0 when nothing is committed."""
+    def _commits(self) -> DataFrame:
+        found = read_stored(self.spark, f"{self.path}/commits", COMMIT_SCHEMA)
+        return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def _store(self, rows: DataFrame, version: int, batch_id: str | None) -> None:
+        folder = f"v{version:09d}-{uuid.uuid4().hex}"
+        self._merged(rows).write.parquet(f"{self.path}/data/{folder}")
+        (self.spark.createDataFrame([(version, batch_id, folder, batch_id is None)], COMMIT_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
+
+    def _live_folders(self) -> list[str]:
+        """Folders since the last compaction, itself included."""
         commits = self._commits()
-        return commits[-1][0] if commits else 0
+        start = commits.where("compacted").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        return [row["folder"] for row in commits.where(F.col("version") >= start).select("folder").collect()]
 
     def current(self) -> DataFrame:
-        """The table as of the latest committed version (empty before any)."""
-        commits = self._commits()
-        if not commits:
+        """One row per key over all committed batches."""
+        folders = [f"{self.path}/data/{folder}" for folder in self._live_folders()]
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/{commits[-1][2]}")
-
-    def apply(self, batch_id: str, update) -> bool:
-        """Apply ``update(current) -> new table`` as batch ``batch_id``.
+        return self._merged(self.spark.read.schema(self.schema).parquet(*folders))
 
-        Returns False, doing nothing, when the batch was already applied.
-        """
-        commits = self._commits()
-        if batch_id in {b for _, b, _ in commits}:
+    def apply(self, batch_id: str, rows: DataFrame) -> bool:
+        """Merge ``rows`` in as batch ``batch_id``; False, doing nothing, if that
+        batch was applied before."""
+        found = self._commits().agg(F.coalesce(F.max("version"), F.lit(0)), F.count_if(F.col("batch_id") == batch_id)).first()
+        if found[1]:
             return False
-        version = (commits[-1][0] if commits else 0) + 1
-        folder = f"v{version:09d}-{uuid.uuid4().hex}"
-        update(self.current()).write.parquet(f"{self.path}/data/{folder}")
-        (self.spark.createDataFrame([(version, batch_id, folder)], COMMIT_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
-        self._log = commits + [(version, batch_id, folder)]
+        self._store(rows, found[0] + 1, batch_id)
+        if len(self._live_folders()) > COMPACT_AFTER:
+            self._store(self.current(), found[0] + 2, None)
         return True
-
-
-def merge_sum(current: DataFrame, batch: DataFrame, key: str, value: str) -> DataFrame:
-    """Upsert that adds ``value`` of matching keys and inserts new keys."""
-    return (current.unionByName(batch.select(key, value))
-            .groupBy(key).agg(F.sum(value).cast("bigint").alias(value)))
-
-
-def merge_max(current: DataFrame, batch: DataFrame, key: str, value: str) -> DataFrame:
-    """Upsert that keeps the greatest non-NULL ``value`` per key."""
-    return (current.unionByName(batch.select(key, value))
-            .where(F.col(value).isNotNull())
-            .groupBy(key).agg(F.max(value).alias(value)))

@@ -16,19 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from loglens.operators.logs import request_hosts
 from loglens.operators.lookup import unique_lookup
 from loglens.operators.text import tokenize
-from loglens.sources.versioned import VersionedTable, merge_sum
+from loglens.sources.versioned import MergedTable
 from loglens.streaming.ingest import LogAppender
 
 
 class _CountMerger:
-    def __init__(self, totals_path: str, schema: str, key: str, value: str, count_batch):
-        self.totals_path, self.schema, self.key, self.value = totals_path, schema, key, value
-        self.count_batch = count_batch
+    def __init__(self, totals_path: str, schema: str, count_batch):
+        self.totals_path, self.schema, self.count_batch = totals_path, schema, count_batch
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         counts = self.count_batch(batch, batch_id)
-        table = VersionedTable(batch.sparkSession, self.totals_path, self.schema)
-        table.apply(f"micro-batch-{batch_id}", lambda cur: merge_sum(cur, counts, self.key, self.value))
+        table = MergedTable(batch.sparkSession, self.totals_path, self.schema)
+        table.apply(f"micro-batch-{batch_id}", counts)
 
 
 def _start(stream: DataFrame, handler, checkpoint_path: str, available_now: bool) -> StreamingQuery:
@@ -53,7 +52,7 @@ def start_country_counts(log_stream: DataFrame, lookup: DataFrame, seen_path: st
         return (per_host.join(unique_lookup(lookup), "host")
                 .groupBy("country").agg(F.sum("n").cast("bigint").alias("requests")))
 
-    handler = _CountMerger(totals_path, "country string, requests bigint", "country", "requests", count_batch)
+    handler = _CountMerger(totals_path, "country string, requests bigint", count_batch)
     return _start(log_stream, handler, checkpoint_path, available_now)
 
 
@@ -64,10 +63,10 @@ def start_word_counts(text_stream: DataFrame, totals_path: str, checkpoint_path:
     def count_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         return tokenize(batch, "text").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
-    handler = _CountMerger(totals_path, "word string, occurrences bigint", "word", "occurrences", count_batch)
+    handler = _CountMerger(totals_path, "word string, occurrences bigint", count_batch)
     return _start(text_stream, handler, checkpoint_path, available_now)
 
 
 def read_totals(spark, totals_path: str, schema: str) -> DataFrame:
     """The latest stored totals."""
-    return VersionedTable(spark, totals_path, schema).current()
+    return MergedTable(spark, totals_path, schema).current()

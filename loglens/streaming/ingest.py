@@ -19,7 +19,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from loglens.sources.tables import read_stored
 
 LOG_COLUMNS = ["line_id", "log_file", "ingested_at", "line"]
 LOG_SCHEMA = "line_id bigint, log_file string, ingested_at timestamp, line string"
@@ -33,10 +34,7 @@ class LogAppender:
         self.table_path = table_path.rstrip("/")
 
     def _commits(self, spark) -> DataFrame | None:
-        try:
-            return spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.table_path}/commits")
-        except AnalysisException:
-            return None
+        return read_stored(spark, f"{self.table_path}/commits", COMMIT_SCHEMA)
 
     def stored(self, spark) -> DataFrame | None:
         """Stored rows of committed attempts (one attempt per batch), with
@@ -45,10 +43,7 @@ class LogAppender:
         if commits is None:
             return None
         chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        try:
-            rows = spark.read.parquet(f"{self.table_path}/rows")
-        except AnalysisException:
-            return spark.createDataFrame([], f"batch bigint, {LOG_SCHEMA}")
+        rows = spark.read.schema(f"{LOG_SCHEMA}, batch bigint, attempt string").parquet(f"{self.table_path}/rows")
         return rows.join(chosen, ["batch", "attempt"]).select("batch", *LOG_COLUMNS)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -16,7 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators.logs import parse_log_rows
 
-LATENESS = "48 hours"
+# Spark drops rows at the watermark as well as below it. Log times are whole
+# seconds, so one more second keeps a row that is exactly 48 hours late.
+LATENESS = "48 hours 1 second"
 # A new visit starts only after a gap of strictly more than 30 minutes.
 # Spark merges session windows that overlap, and a request opens the window
 # [t, t + gap); one extra microsecond makes a gap of exactly 30 minutes

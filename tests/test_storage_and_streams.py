@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loglens.plans import exports, incremental, traffic
 from loglens.sources.sinks import read_grouped_report, write_grouped_report
-from loglens.sources.versioned import VersionedTable, merge_sum
+from loglens.sources.versioned import MergedTable
 from loglens.streaming import counts, ingest, windows
 
 UTC = datetime.timezone.utc
@@ -47,13 +47,13 @@ def test_export_urls_by_country_keeps_order(spark, scratch, small_dir):
 
 
 def test_versioned_table_skips_applied_batches(spark, scratch):
-    table = VersionedTable(spark, os.path.join(scratch, "totals"), "k string, n bigint")
+    table = MergedTable(spark, os.path.join(scratch, "totals"), "k string, n bigint")
     batch = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
-    assert table.apply("one", lambda cur: merge_sum(cur, batch, "k", "n"))
-    assert not table.apply("one", lambda cur: merge_sum(cur, batch, "k", "n"))
-    reopened = VersionedTable(spark, os.path.join(scratch, "totals"), "k string, n bigint")
-    assert not reopened.apply("one", lambda cur: merge_sum(cur, batch, "k", "n"))
-    assert reopened.apply("two", lambda cur: merge_sum(cur, batch, "k", "n"))
+    assert table.apply("one", batch)
+    assert not table.apply("one", batch)
+    reopened = MergedTable(spark, os.path.join(scratch, "totals"), "k string, n bigint")
+    assert not reopened.apply("one", batch)
+    assert reopened.apply("two", batch)
     assert sorted(map(tuple, reopened.current().collect())) == [("a", 2), ("b", 4)]
 
 
