@@ -90,16 +90,16 @@ def placed_turns(conversations: DataFrame, ranks: bytes) -> DataFrame:
         (F.col("blocks_before") + F.coalesce(F.sum("tokens").over(within), F.lit(0))).alias("before"))
 
 
-def segments(turns: DataFrame) -> DataFrame:
+def segments(turns: DataFrame, history: int = HISTORY_TOKENS, size: int = SEGMENT_TOKENS) -> DataFrame:
     """``turns`` with their segment and ``part``: 0 for the system turn that leads the
     conversation, 1 for history from the segment before, 2 for the segment's own."""
-    segment = F.floor(F.col("before") / SEGMENT_TOKENS)
+    segment = F.floor(F.col("before") / size)
     own = turns.select("*", segment.alias("segment"), F.lit(2).alias("part"))
-    at_border = F.floor((F.col("before") + F.col("tokens") + HISTORY_TOKENS) / SEGMENT_TOKENS) > segment
-    history = turns.where(at_border).select("*", (segment + 1).alias("segment"), F.lit(1).alias("part"))
+    at_border = F.floor((F.col("before") + F.col("tokens") + history) / size) > segment
+    repeated = turns.where(at_border).select("*", (segment + 1).alias("segment"), F.lit(1).alias("part"))
     later = own.where("segment > 0").select("conv_id", "segment").distinct()
     leading = turns.where("before = 0 AND role = 'system'").join(later, "conv_id").select(*turns.columns, "segment", F.lit(0).alias("part"))
-    return own.union(history).union(leading)
+    return own.union(repeated).union(leading)
 
 
 def _leads(turn: dict) -> bool:
@@ -128,7 +128,7 @@ def _recent(turns: list[dict], room: int) -> list[dict]:
     return turns
 
 
-def windows_of(turns: Iterator[dict]) -> Iterator[dict]:
+def windows_of(turns: Iterator[dict], window: int = WINDOW_TOKENS, most_history: int = HISTORY_TOKENS) -> Iterator[dict]:
     """The windows of one segment, from its turns in order; holds one window."""
     system: list[dict] = []
     history: list[dict] = []
@@ -137,15 +137,15 @@ def windows_of(turns: Iterator[dict]) -> Iterator[dict]:
         if turn["part"] == 0:
             system = [turn]
         elif turn["part"] == 1:
-            history = _recent([*history, turn], HISTORY_TOKENS)
+            history = _recent([*history, turn], most_history)
         else:
-            if new and _tokens(system, history, new, [turn]) > WINDOW_TOKENS:
+            if new and _tokens(system, history, new, [turn]) > window:
                 yield _window(system + history, new)
                 system = system or [t for t in new if _leads(t)]
-                history = _recent(history + [t for t in new if not _leads(t)], HISTORY_TOKENS)
+                history = _recent(history + [t for t in new if not _leads(t)], most_history)
                 new = []
             if not new:
-                history = _recent(history, max(0, WINDOW_TOKENS - _tokens(system, [turn])))
+                history = _recent(history, max(0, window - _tokens(system, [turn])))
             new.append(turn)
     if new:
         yield _window(system + history, new)
@@ -157,7 +157,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(part, 500).to_pylist()
 
 
-def chat_windows(conversations: DataFrame, ranks: bytes | None = None) -> DataFrame:
+def chat_windows(conversations: DataFrame, ranks: bytes | None = None, window: int = WINDOW_TOKENS,
+                 history: int = HISTORY_TOKENS, segment: int = SEGMENT_TOKENS) -> DataFrame:
     """Training windows of all conversations: conv_id, before (tokens of the
     conversation before its first new turn), text, loss (spans of code points to learn
     from), n_repeated (turns repeated at the start) and n_tokens."""
@@ -167,12 +168,12 @@ def chat_windows(conversations: DataFrame, ranks: bytes | None = None) -> DataFr
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmented = groupby(_rows(batches), lambda turn: (turn["conv_id"], turn["segment"]))
-        found = chain.from_iterable(windows_of(turns) for _, turns in segmented)
+        found = chain.from_iterable(windows_of(turns, window, history) for _, turns in segmented)
         while some := list(islice(found, 500)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     key = ["conv_id", "segment"]
-    rows = segments(placed_turns(conversations, ranks or read_vocabulary()))
+    rows = segments(placed_turns(conversations, ranks or read_vocabulary()), history, segment)
     return rows.repartition(*key).sortWithinPartitions(*key, "part", "before").mapInArrow(
         write, "conv_id bigint, before bigint, text string, loss array<struct<start: bigint, end: bigint>>, "
                "n_repeated bigint, n_tokens bigint")

@@ -6,9 +6,10 @@ documents stay whole. Full pieces are sequences of their own. The rest is packed
 best-fit decreasing, each task on its own share of the pieces, and a lower bound
 from dual feasible functions tells how many sequences that share needs at least.
 A share that meets its bound is certified and keeps its sequences, apart from the
-emptiest one. Shares with a gap give up their sequences that are not full, and
-these pieces are dealt anew over fewer tasks and packed again, until one task
-holds what is left or another round would not gain anything.
+emptiest one. Shares with a gap give up their sequences with
+more than 1 / ``CLOSE`` free, and ``DONORS`` times as many that hold the most pieces, since
+small pieces fill what large ones leave. These pieces are dealt anew over fewer tasks
+and packed again, until one task holds what is left or a round would not gain anything.
 
 NULL and empty texts are a single end token. Repeated rows are packed once each,
 and an empty table gives an empty result.
@@ -35,6 +36,8 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 SHARE_PIECES = 40_000
 ROUNDS = 5
+CLOSE = 128
+DONORS = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How the vocabulary splits text before merging bytes.
@@ -119,8 +122,12 @@ def packed_share(sizes: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarr
     before = np.cumsum(sizes[order]) - sizes[order]
     offsets = np.empty(len(sizes), np.int64)
     offsets[order] = before - (np.cumsum(fill) - fill)[bins[order]]
-    certified = len(fill) <= fewest_bins(sizes, capacity)
-    settled = np.arange(len(fill)) != np.argmin(fill) if certified else fill == capacity
+    if len(fill) <= fewest_bins(sizes, capacity):
+        settled = np.arange(len(fill)) != np.argmin(fill)
+    else:
+        settled = fill >= capacity - capacity // CLOSE
+        small_pieces = np.argsort(-np.bincount(bins), kind="stable")
+        settled[small_pieces[:DONORS * int((~settled).sum())]] = False
     return bins, offsets, settled[bins] | last
 
 

@@ -28,21 +28,24 @@ WIDTH = 8.0
 LEAST_GROUP = 500
 
 
-def _share(part: str, whole: str) -> Column:
-    return F.col(f"statistics.{part}") / F.greatest(F.col(f"statistics.{whole}"), F.lit(1))
-
-
-# Each measure grows with worse text. The second value is the least distance
-# from median to upper quartile assumed, so that a group of near-identical
-# texts does not reject ordinary variation.
+# Shares that grow with worse text: part, whole, and whether the rest is meant. The
+# last value is the least distance from median to upper quartile assumed, so that a
+# group of near-identical texts does not reject ordinary variation.
 MEASURES = {
-    "symbols": (_share("n_symbols", "word_chars"), 0.004),
-    "capitals": (_share("n_upper", "word_chars"), 0.015),
-    "repeated_lines": (_share("n_dup_lines", "n_lines"), 0.06),
-    "reused_words": (1 - _share("n_distinct_words", "n_words"), 0.05),
+    "symbols": ("n_symbols", "word_chars", False, 0.004),
+    "capitals": ("n_upper", "word_chars", False, 0.015),
+    "repeated_lines": ("n_dup_lines", "n_lines", False, 0.06),
+    "reused_words": ("n_distinct_words", "n_words", True, 0.05),
 }
 
 
+def measure_column(name: str) -> Column:
+    """The value of a measure, from column ``statistics``."""
+    part, whole, rest, _ = MEASURES[name]
+    share = F.col(f"statistics.{part}") / F.greatest(F.col(f"statistics.{whole}"), F.lit(1))
+    return 1 - share if rest else share
+
+
 def measured(docs: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """One row per document: ``doc`` (a struct of the columns in ``carry``, all
     by default, so that no name can clash), lang, source and ``statistics``."""
@@ -56,12 +59,12 @@ def group_limits(rows: DataFrame) -> DataFrame:
     """The largest accepted value of each measure per (lang, source)."""
     usable = rows.where(F.col("statistics.n_words") >= LEAST_WORDS)
     by_group = usable.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(name) for name, (m, _) in MEASURES.items()])
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(measure_column(name)).alias(name) for name in MEASURES])
     by_group = materialize(by_group, "quality-sketches")
     by_lang = by_group.groupBy("lang").agg(
         *[F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in MEASURES])
     limits = []
-    for name, (_, least) in MEASURES.items():
+    for name, (*_, least) in MEASURES.items():
         sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
         median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.75))
         limits.append((median + WIDTH * F.greatest(upper - median, F.lit(least))).alias(f"most_{name}"))
@@ -77,8 +80,8 @@ def judged(rows: DataFrame, limits: DataFrame) -> DataFrame:
     s = F.col("statistics")
     failed = (s.n_words < LEAST_WORDS) | (100 * s.n_repeat_words > MOST_REPEATED * s.n_words)
     within = F.lit(True)
-    for name, (measure, _) in MEASURES.items():
-        within = within & F.coalesce(measure <= F.col(f"most_{name}"), F.lit(True))
+    for name in MEASURES:
+        within = within & F.coalesce(measure_column(name) <= F.col(f"most_{name}"), F.lit(True))
     return (rows.join(materialize(limits, "quality-limits"), ["lang", "source"], "left")
             .select("doc", "statistics", failed.alias("base_failed"), (~failed & within).alias("kept")))
 
