@@ -68,7 +68,8 @@ def measure(text: str | None) -> tuple[int, ...]:
 
 
 def text_statistics(text: Column) -> Column:
-    """A struct of ``FIELDS`` (long) for each text."""
+    """A struct of ``FIELDS`` (long) for each text. It is declared nondeterministic so
+    that a filter on it is not moved below it, which would measure each text twice."""
 
     @F.arrow_udf("struct<" + ",".join(f"{name}:bigint" for name in FIELDS) + ">")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -76,4 +77,4 @@ def text_statistics(text: Column) -> Column:
         columns = np.array(rows, np.int64).reshape(-1, len(FIELDS)).T
         return pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=FIELDS)
 
-    return statistics(text)
+    return statistics.asNondeterministic()(text)
