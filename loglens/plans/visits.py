@@ -116,17 +116,15 @@ FROM seen WHERE (epoch_us(max_seen) - epoch_us(event_time)) / 1e6 > 3600
 def entry_exit_urls(log: DataFrame) -> DataFrame:
     """Per URL: visits that start on it (entries) and visits that end on it
     (exits). A visit's last URL is that of its latest request (ties by
-    line_id); both counts are aggregated per visit first, so no visit is
-    gathered whole."""
-    rows = session_rows(_visit_rows(log))
-    entries = (rows.where(F.col("prev_url").isNull())
-               .groupBy("url").agg(F.count(F.lit(1)).alias("entries")))
-    exits = (rows.groupBy("host", "session_start")
-             .agg(F.max_by("url", F.struct("event_time", "line_id")).alias("url"))
-             .groupBy("url").agg(F.count(F.lit(1)).alias("exits")))
-    return (entries.join(exits, "url", "full")
-            .select("url", F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
-                    F.coalesce("exits", F.lit(0)).cast("bigint").alias("exits")))
+    line_id); one grouping per visit keeps both ends, so no visit is gathered
+    whole."""
+    order = F.struct("event_time", "line_id")
+    ends = (session_rows(_visit_rows(log)).groupBy("host", "session_start")
+            .agg(F.min_by("url", order).alias("first"), F.max_by("url", order).alias("last")))
+    return (ends.select(F.explode(F.array(F.struct(F.col("first").alias("url"), F.lit(True).alias("entry")),
+                                          F.struct(F.col("last").alias("url"), F.lit(False).alias("entry")))).alias("end"))
+            .groupBy("end.url").agg(F.count_if("end.entry").alias("entries"),
+                                    F.count_if(~F.col("end.entry")).alias("exits")))
 
 
 ENTRY_EXIT_URLS_SQL = f"""
