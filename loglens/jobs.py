@@ -4,6 +4,8 @@ DataFrame, lazily unless the job has to write and read back files."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loglens.operators import logs as log_ops
@@ -256,6 +258,21 @@ def host_kind_requests(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.host_kind_requests(t.access_log(spark, folder))
 
 
+def host_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the hosts first seen on each day, how many came back how many days later."""
+    return traffic.host_retention(t.access_log(spark, folder))
+
+
+def suggest_missing_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels for hosts the lookup lacks, from labelled hosts of the same network."""
+    return lookups.suggest_missing_labels(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def requests_per_country_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per label the host had at the time, and those relabelled since."""
+    return lookups.requests_per_country_as_of(t.access_log(spark, folder), t.lookup_batches(spark, folder))
+
+
 def ingest_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival hour: lines, median and largest lag, late lines."""
     return traffic.ingest_lag_stats(t.access_log(spark, folder))
@@ -395,8 +412,21 @@ def export_urls_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return exports.read_urls_by_country(spark, target)
 
 
+def pseudonymized_log_export(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the request log that can be shared, written under a new random key
+    and read back; ``export_pseudonymized_log`` takes a key that is to be kept."""
+    target = scratch_folder(spark, "shared-log")
+    exports.export_pseudonymized_log(t.access_log(spark, folder), t.host_country(spark, folder), target, secrets.token_bytes(32))
+    return spark.read.parquet(target)
+
+
 # Stored tables updated batch by batch.
 
+def lookup_label_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a host's label while merging the lookup batches in time order."""
+    return incremental.merge_label_history(t.lookup_batches(spark, folder), scratch_folder(spark, "label-history"))
+
+
 def host_lookup_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The host dimension after merging the lookup in four batches."""
     return incremental.merge_lookup_batches(t.host_country(spark, folder),

@@ -23,6 +23,7 @@ from loglens.sources.versioned import MergedTable
 
 MANIFEST_SCHEMA = "day date, attempt string"
 DAY_SCHEMA = "country string, requests bigint, day date"
+HISTORY_SCHEMA = "host string, received_at timestamp, old_country string, new_country string, folder string"
 
 
 def _batch_ids(df: DataFrame, column: str) -> list:
@@ -43,6 +44,40 @@ def merge_lookup_batches(lookup: DataFrame, store_path: str, batches: int = 4) -
     return table.current()
 
 
+def merge_label_history(batches: DataFrame, store_path: str) -> DataFrame:
+    """Merge lookup batches (the rows of one received_at each) in time order into
+    the host labels stored below ``store_path``, and store every label change:
+    host, received_at, old_country (NULL at first) and new_country.
+
+    A batch's changes count once the batch itself is committed, so an interrupted
+    run leaves none behind and merging a batch again adds none. Returns the history.
+    """
+    spark, root = batches.sparkSession, store_path.rstrip("/")
+    table = MergedTable(spark, f"{root}/labels", "host string, country string", F.max)
+    for micros in _batch_ids(batches.select(F.unix_micros("received_at").alias("_batch")), "_batch"):
+        rows = batches.where(F.col("received_at") == F.timestamp_micros(F.lit(micros)))
+        stored = table.current().select("host", F.col("country").alias("old_country"))
+        changes = (rows.groupBy("host", "received_at").agg(F.max("country").alias("new_country"))
+                   .join(stored, "host", "left")
+                   .where("new_country IS NOT NULL AND (old_country IS NULL OR new_country > old_country)"))
+        table.apply(f"received-{micros}", rows,
+                    lambda folder, changes=changes: changes.write.parquet(f"{root}/history/folder={folder}"))
+    history = read_stored(spark, f"{root}/history", HISTORY_SCHEMA)
+    if history is None:
+        history = spark.createDataFrame([], HISTORY_SCHEMA)
+    return history.join(table.batch_folders(), "folder", "left_semi").select("host", "received_at", "old_country", "new_country")
+
+
+LOOKUP_LABEL_HISTORY_SQL = """
+WITH received AS (SELECT host, received_at, max(country) AS country FROM lookup_batches
+                  WHERE country IS NOT NULL GROUP BY host, received_at),
+labels AS (SELECT host, received_at, max(country) OVER (PARTITION BY host ORDER BY received_at) AS new_country FROM received),
+steps AS (SELECT host, received_at, lag(new_country) OVER (PARTITION BY host ORDER BY received_at) AS old_country, new_country
+          FROM labels)
+SELECT host, received_at, old_country, new_country FROM steps WHERE old_country IS DISTINCT FROM new_country
+"""
+
+
 def merge_daily_host_counts(log: DataFrame, store_path: str) -> DataFrame:
     """Merge each UTC arrival day's per-host request counts into running
     totals stored at ``store_path``, day by day. Returns the stored totals.

@@ -3,13 +3,15 @@ present on one side only."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.logline import has_host, host_of
-from loglens.operators.logs import log_hosts, request_hosts
-from loglens.operators.lookup import unique_lookup
+from loglens.operators.logs import log_hosts, parse_access_log, request_hosts
+from loglens.operators.lookup import UNKNOWN_LOCATION, unique_lookup
 from loglens.plans.reports import REQUEST_HOSTS_SQL, UNIQUE_LOOKUP_SQL
+from loglens.plans.traffic import IPV4_PATTERN, PARSED_LOG_SQL
+from loglens.session import materialize
 
 
 def lookup_conflicts(lookup: DataFrame) -> DataFrame:
@@ -89,3 +91,77 @@ WHERE host NOT IN (SELECT split_part(line, ' ', 1) FROM access_log
                    WHERE line IS NOT NULL AND NOT regexp_full_match(line, ' +'))
 GROUP BY host
 """
+
+
+def network_of(host: Column) -> Column:
+    """What a host shares with its neighbours: an IPv4 address without its last
+    number, a name without its first part; NULL for a host without a dot."""
+    return (F.when(host.rlike(IPV4_PATTERN), F.concat(F.lit("address "), F.regexp_extract(host, r"^(.*)\.", 1)))
+            .when(host.contains("."), F.concat(F.lit("name "), F.regexp_extract(host, r"(?s)^[^.]*\.(.*)", 1))))
+
+
+def suggest_missing_labels(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """For requesting hosts without a label, the label most labelled hosts of
+    their network have (the greatest on a tie), with the hosts that agree.
+
+    Labels are counted per network before the join, one stored row for each."""
+    known = unique_lookup(lookup).where(~F.col("country").isin(UNKNOWN_LOCATION, ""))
+    votes = known.groupBy(network_of(F.col("host")).alias("network"), "country").agg(F.count(F.lit(1)).alias("n"))
+    chosen = votes.where("network IS NOT NULL").groupBy("network").agg(
+        F.max(F.struct("n", "country")).alias("most"), F.sum("n").alias("known_hosts"))
+    return (unmatched_hosts(log, lookup).withColumn("network", network_of(F.col("host")))
+            .join(materialize(chosen, "network-labels"), "network")
+            .select("host", "requests", F.col("most.country").alias("suggested_country"),
+                    F.col("most.n").alias("agreeing_hosts"), "known_hosts"))
+
+
+_NETWORK_SQL = f"""CASE WHEN regexp_matches(host, '{IPV4_PATTERN}') THEN 'address ' || regexp_extract(host, '^(.*)[.]', 1)
+     WHEN contains(host, '.') THEN 'name ' || substr(host, strpos(host, '.') + 1) END"""
+
+SUGGEST_MISSING_LABELS_SQL = f"""
+WITH {REQUEST_HOSTS_SQL}, {UNIQUE_LOOKUP_SQL},
+unplaced AS (SELECT host, {_NETWORK_SQL} AS network, count(*)::BIGINT AS requests FROM request_hosts
+             WHERE host NOT IN (SELECT host FROM unique_lookup) GROUP BY host),
+known AS (SELECT country, {_NETWORK_SQL} AS network FROM unique_lookup WHERE country NOT IN ('Unknown Location', '')),
+votes AS (SELECT network, country, count(*) AS n FROM known GROUP BY network, country)
+SELECT host, requests, list(country ORDER BY n DESC, country DESC)[1] AS suggested_country,
+       max(n)::BIGINT AS agreeing_hosts, sum(n)::BIGINT AS known_hosts
+FROM unplaced JOIN votes USING (network) GROUP BY host, requests
+"""
+
+
+def label_periods(batches: DataFrame) -> DataFrame:
+    """(host, country, since, until, latest): when each label of a host held, the
+    label at any time being the greatest received so far. ``until`` is NULL for the
+    last one, ``latest``. Windows run over one row per host and batch."""
+    in_order = Window.partitionBy("host").orderBy("received_at")
+    received = (batches.where("country IS NOT NULL").groupBy("host", "received_at").agg(F.max("country").alias("country"))
+                .select("host", "received_at", F.max("country").over(in_order).alias("country")))
+    changes = (received.withColumn("before", F.lag("country").over(in_order))
+               .where("before IS NULL OR country > before"))
+    return changes.select("host", "country", F.col("received_at").alias("since"),
+                          F.lead("received_at").over(in_order).alias("until"),
+                          F.max("country").over(Window.partitionBy("host")).alias("latest"))
+
+
+def requests_per_country_as_of(log: DataFrame, batches: DataFrame) -> DataFrame:
+    """Requests per label that their host had at the time, and how many of them
+    come from a host with another label today. The periods are stored first, so
+    that a busy host can be split in the join."""
+    requests = parse_access_log(log, ["host", "event_time"])
+    periods = materialize(label_periods(batches), "label-periods")
+    held = ((requests["host"] == periods["host"]) & (F.col("event_time") >= F.col("since"))
+            & (F.col("until").isNull() | (F.col("event_time") < F.col("until"))))
+    return requests.join(periods, held).groupBy("country").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("latest") != F.col("country")).alias("relabelled"))
+
+
+REQUESTS_PER_COUNTRY_AS_OF_SQL = f"""
+WITH {PARSED_LOG_SQL},
+labelled AS (SELECT p.line_id, p.host, max(b.country) AS country
+             FROM parsed_log p JOIN lookup_batches b ON b.host = p.host AND epoch_us(b.received_at) <= epoch_us(p.event_time)
+             GROUP BY 1, 2),
+latest AS (SELECT host, max(country) AS latest FROM lookup_batches GROUP BY host)
+SELECT country, count(*)::BIGINT AS requests, count(*) FILTER (WHERE latest <> country)::BIGINT AS relabelled
+FROM labelled JOIN latest USING (host) WHERE country IS NOT NULL GROUP BY country
+"""

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.timecols import seconds_between, utc_date, utc_hour_of_day, utc_hour_start
+from loglens.functions.timecols import MICROS_PER_SECOND, utc_date, utc_hour_of_day, utc_hour_start
 from loglens.operators.logs import parse_access_log, request_hosts
 from loglens.operators.lookup import unique_lookup
-from loglens.operators.quantiles import exact_lower_quantile
 from loglens.plans.reports import REQUEST_HOSTS_SQL, UNIQUE_LOOKUP_SQL
+from loglens.session import materialize
 
 ROBOT_LABEL = "Robot"
 
@@ -273,6 +273,31 @@ def daily_new_hosts(log: DataFrame) -> DataFrame:
                                 F.count_if(F.col("day") == F.col("_first")).alias("new_hosts")))
 
 
+def host_retention(log: DataFrame) -> DataFrame:
+    """Per day on which hosts were first seen: how many of them were active again
+    so many days later, and their share of that day's new hosts."""
+    host_days = (parse_access_log(log, ["host", "event_time"])
+                 .select("host", utc_date(F.col("event_time")).alias("day"))
+                 .distinct())
+    returns = (host_days.select("day", F.min("day").over(Window.partitionBy("host")).alias("first_day"))
+               .select("first_day", F.datediff("day", "first_day").alias("days_later"))
+               .groupBy("first_day", "days_later").agg(F.count(F.lit(1)).alias("hosts")))
+    new_hosts = F.max(F.when(F.col("days_later") == 0, F.col("hosts"))).over(Window.partitionBy("first_day"))
+    return returns.withColumn("share", F.col("hosts") / new_hosts)
+
+
+HOST_RETENTION_SQL = f"""
+WITH {PARSED_LOG_SQL},
+days AS (SELECT DISTINCT host, date_trunc('day', event_time)::DATE AS day FROM parsed_log),
+firsts AS (SELECT host, min(day) AS first_day FROM days GROUP BY host),
+sizes AS (SELECT first_day, count(*) AS new_hosts FROM firsts GROUP BY first_day)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*)::BIGINT AS hosts,
+       count(*)::DOUBLE / any_value(new_hosts) AS share
+FROM days JOIN firsts USING (host) JOIN sizes USING (first_day)
+GROUP BY 1, 2
+"""
+
+
 DAILY_NEW_HOSTS_SQL = f"""
 WITH {PARSED_LOG_SQL},
 host_days AS (SELECT DISTINCT host, CAST(event_time AS DATE) AS day FROM parsed_log),
@@ -345,16 +370,32 @@ FROM per_host GROUP BY 1
 
 def ingest_lag_stats(log: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: lines, lower-median and largest lag from request
-    to collector (seconds), and lines more than an hour late."""
-    rows = parse_access_log(log, ["ingested_at", "event_time"]).select(
-        utc_hour_start(F.col("ingested_at")).alias("arrival_hour"),
-        seconds_between(F.col("ingested_at"), F.col("event_time")).alias("lag"))
-    stats = rows.groupBy("arrival_hour").agg(
-        F.count(F.lit(1)).alias("lines"), F.max("lag").alias("max_lag"),
-        F.count_if(F.col("lag") > 3600).alias("late_lines"))
-    medians = exact_lower_quantile(rows, "arrival_hour", "lag", 0.5, "median_lag")
-    return stats.join(medians, "arrival_hour").select("arrival_hour", "lines", "median_lag", "max_lag",
-                                                      "late_lines")
+    to collector (seconds), and lines more than an hour late.
+
+    The lags are stored once. Counts per whole second of lag tell which second
+    holds an hour's median, and only the distinct lags within it are ordered.
+    """
+    lag = F.unix_micros("ingested_at") - F.unix_micros("event_time")
+    lags = materialize(parse_access_log(log, ["ingested_at", "event_time"]).select(
+        utc_hour_start(F.col("ingested_at")).alias("arrival_hour"), lag.alias("lag"),
+        F.floor(lag / MICROS_PER_SECOND).alias("second")), "arrival-lags")
+    seconds = lags.groupBy("arrival_hour", "second").agg(
+        F.count(F.lit(1)).alias("n"), F.max("lag").alias("longest"),
+        F.count_if(F.col("lag") > 3600 * MICROS_PER_SECOND).alias("late"))
+    hour = Window.partitionBy("arrival_hour")
+    earlier = hour.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    half = F.ceil(F.col("lines") / 2)
+    median_seconds = seconds.select(
+        "arrival_hour", "second", "n", F.sum("n").over(hour).alias("lines"), F.max("longest").over(hour).alias("max_lag"),
+        F.sum("late").over(hour).alias("late_lines"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+    ).where((F.col("before") < half) & (F.col("before") + F.col("n") >= half)).drop("n")
+    values = (lags.join(materialize(median_seconds, "median-seconds"), ["arrival_hour", "second"])
+              .groupBy("arrival_hour", "lines", "max_lag", "late_lines", "before", "lag").agg(F.count(F.lit(1)).alias("n")))
+    reached = values.withColumn("reached", F.col("before") + F.sum("n").over(hour.orderBy("lag"))).where(F.col("reached") >= half)
+    micros = F.lit(float(MICROS_PER_SECOND))
+    return (reached.groupBy("arrival_hour", "lines", "max_lag", "late_lines").agg(F.min("lag").alias("median"))
+            .select("arrival_hour", "lines", (F.col("median") / micros).alias("median_lag"),
+                    (F.col("max_lag") / micros).alias("max_lag"), "late_lines"))
 
 
 INGEST_LAG_STATS_SQL = f"""

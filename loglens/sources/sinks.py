@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.operators.ordering import cluster_by_group
+from loglens.session import materialize
 
 
 def tab_joined(df: DataFrame, columns: list[str] | None = None) -> Column:
@@ -32,6 +33,8 @@ def write_report(df: DataFrame, path: str, columns: list[str] | None = None,
 
 
 GROUP_FOLDER_COLUMN = "label"
+FOLDER_CHARS = 200
+NO_FOLDER = "-"
 
 
 def group_folder_name(group: Column) -> Column:
@@ -49,24 +52,29 @@ def group_label_of(folder: Column) -> Column:
 def write_grouped_report(df: DataFrame, group: str, columns: list[str], order: list[Column],
                          path: str) -> None:
     """Write ``columns`` as tab-separated lines, one folder per value of
-    ``group`` (``label=<encoded>``), rows in ``order`` inside each folder.
+    ``group`` (``label=<encoded>``), rows in ``order`` inside each folder. Names
+    over ``FOLDER_CHARS`` go on in folders below (``label_1=...``), as file systems
+    limit the length of each.
 
     The rows are range-sorted by (folder, order), so a large group is written
     by several consecutive tasks, each file in order; fails if ``path`` exists.
+    They are stored first, since a range sort reads its input twice.
     """
-    folder = group_folder_name(F.col(group))
-    out = df.select(folder.alias(GROUP_FOLDER_COLUMN), tab_joined(df, columns).alias("value"), *order)
-    (out.orderBy(F.col(GROUP_FOLDER_COLUMN), *order)
-     .select(GROUP_FOLDER_COLUMN, "value")
-     .write.mode("errorifexists").partitionBy(GROUP_FOLDER_COLUMN).text(path))
+    rows = materialize(df.withColumn("_folder", group_folder_name(F.col(group))), "grouped-report")
+    longest = rows.agg(F.max(F.length("_folder"))).first()[0] or 1
+    levels = {GROUP_FOLDER_COLUMN + (f"_{k}" if k else ""): F.substring("_folder", 1 + k * FOLDER_CHARS, FOLDER_CHARS)
+              for k in range(-(-longest // FOLDER_CHARS))}
+    out = rows.withColumns({"_line": tab_joined(df, columns)} | {
+        name: F.when(part != "", part).otherwise(NO_FOLDER) for name, part in levels.items()})
+    (out.orderBy(*levels, *order).select(*levels, "_line")
+     .write.mode("errorifexists").partitionBy(*levels).text(path))
 
 
 def read_grouped_report(spark, path: str, group: str) -> DataFrame:
     """Lines of a grouped report with the group label restored: (group, line)."""
+    parts = F.regexp_extract_all(F.col("_metadata.file_path"), F.lit(rf"/{GROUP_FOLDER_COLUMN}(?:_[0-9]+)?=([^/]+)"), F.lit(1))
     lines = (spark.read.option("basePath", path).option("lineSep", "\n").text(path)
-             .select(F.regexp_extract(F.col("_metadata.file_path"),
-                                      rf"/{GROUP_FOLDER_COLUMN}=([^/]+)/", 1).alias("_folder"),
-                     F.col("value").alias("line")))
+             .select(F.array_join(F.array_remove(parts, NO_FOLDER), "").alias("_folder"), F.col("value").alias("line")))
     return lines.select(group_label_of(F.col("_folder")).alias(group), "line")
 
 

@@ -41,6 +41,11 @@ def host_country(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, HOST_COUNTRY)
 
 
+def lookup_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Host lookup rows as delivered: host, country, received_at."""
+    return read_table(spark, folder, "lookup_batches")
+
+
 def users(spark: SparkSession, folder: str) -> DataFrame:
     """User records: user_id, name."""
     return read_table(spark, folder, USERS)

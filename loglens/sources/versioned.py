@@ -45,9 +45,11 @@ class MergedTable:
         found = read_stored(self.spark, f"{self.path}/commits", COMMIT_SCHEMA)
         return found if found is not None else self.spark.createDataFrame([], COMMIT_SCHEMA)
 
-    def _store(self, rows: DataFrame, version: int, batch_id: str | None) -> None:
+    def _store(self, rows: DataFrame, version: int, batch_id: str | None, beside: Callable[[str], None] | None = None) -> None:
         folder = f"v{version:09d}-{uuid.uuid4().hex}"
         self._merged(rows).write.parquet(f"{self.path}/data/{folder}")
+        if beside:
+            beside(folder)
         (self.spark.createDataFrame([(version, batch_id, folder, batch_id is None)], COMMIT_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
 
@@ -64,13 +66,18 @@ class MergedTable:
             return self.spark.createDataFrame([], self.schema)
         return self._merged(self.spark.read.schema(self.schema).parquet(*folders))
 
-    def apply(self, batch_id: str, rows: DataFrame) -> bool:
+    def batch_folders(self) -> DataFrame:
+        """(folder,) of every committed batch."""
+        return self._commits().where("NOT compacted").select("folder")
+
+    def apply(self, batch_id: str, rows: DataFrame, beside: Callable[[str], None] | None = None) -> bool:
         """Merge ``rows`` in as batch ``batch_id``; False, doing nothing, if that
-        batch was applied before."""
+        batch was applied before. ``beside`` may store more under the batch's folder
+        name; it runs before the commit, so ``batch_folders`` tells what counts."""
         found = self._commits().agg(F.coalesce(F.max("version"), F.lit(0)), F.count_if(F.col("batch_id") == batch_id)).first()
         if found[1]:
             return False
-        self._store(rows, found[0] + 1, batch_id)
+        self._store(rows, found[0] + 1, batch_id, beside)
         if len(self._live_folders()) > COMPACT_AFTER:
             self._store(self.current(), found[0] + 2, None)
         return True

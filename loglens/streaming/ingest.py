@@ -1,11 +1,11 @@
 """Exactly-once ingestion of a log stream into a stored table.
 
-Each micro-batch is deduplicated on line_id and anti-joined with the stored
-rows of earlier batches whose line_ids fall in the batch's own id range;
-Parquet statistics skip files outside the range, so the check reads only
-recent data and no state grows with the number of ids seen.
+Each micro-batch is deduplicated on line_id and anti-joined with the rows that
+earlier batches stored in the same blocks of ``BLOCK_LINES`` line_ids. Blocks are
+folders, so a batch with one old repeat reads that line's block and its own, not
+all between them, and no state grows with the number of ids seen.
 
-Layout under the table path: ``rows/batch=N/attempt=A/`` holds one attempt's
+Layout under the table path: ``rows/batch=N/attempt=A/block=B/`` holds one attempt's
 rows, and ``commits/`` gets one appended (batch, attempt) row once those rows
 are complete. Readers see only committed attempts, one per batch, so a
 micro-batch replayed after a restart neither repeats rows nor needs to
@@ -25,6 +25,7 @@ from loglens.sources.tables import read_stored
 LOG_COLUMNS = ["line_id", "log_file", "ingested_at", "line"]
 LOG_SCHEMA = "line_id bigint, log_file string, ingested_at timestamp, line string"
 COMMIT_SCHEMA = "batch bigint, attempt string"
+BLOCK_LINES = 1_000_000
 
 
 class LogAppender:
@@ -38,22 +39,23 @@ class LogAppender:
 
     def stored(self, spark) -> DataFrame | None:
         """Stored rows of committed attempts (one attempt per batch), with
-        their batch number; None before anything is committed."""
+        their batch and block number; None before anything is committed."""
         commits = self._commits(spark)
         if commits is None:
             return None
         chosen = commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        rows = spark.read.schema(f"{LOG_SCHEMA}, batch bigint, attempt string").parquet(f"{self.table_path}/rows")
-        return rows.join(chosen, ["batch", "attempt"]).select("batch", *LOG_COLUMNS)
+        rows = spark.read.schema(f"{LOG_SCHEMA}, batch bigint, attempt string, block bigint").parquet(f"{self.table_path}/rows")
+        return rows.join(chosen, ["batch", "attempt"]).select("batch", "block", *LOG_COLUMNS)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Rows of ``batch`` whose line_id is not stored by an earlier batch."""
-        rows = batch.select(*LOG_COLUMNS).dropDuplicates(["line_id"])
-        bounds = rows.agg(F.min("line_id"), F.max("line_id")).first()
+        """Rows of ``batch``, with their block, whose line_id is not stored by an earlier batch."""
+        block = F.floor(F.col("line_id") / BLOCK_LINES).alias("block")
+        rows = batch.select(*LOG_COLUMNS, block).dropDuplicates(["line_id"])
         stored = self.stored(batch.sparkSession)
-        if bounds[0] is None or stored is None:
+        if stored is None:
             return rows
-        earlier = stored.where((F.col("batch") < batch_id) & F.col("line_id").between(bounds[0], bounds[1]))
+        blocks = [row["block"] for row in batch.select(block).distinct().collect()]
+        earlier = stored.where((F.col("batch") < batch_id) & F.col("block").isin(blocks))
         return rows.join(earlier.select("line_id"), "line_id", "left_anti")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,8 +70,8 @@ class LogAppender:
             attempt = f"a{uuid.uuid4().hex}"
             batch = batch.persist()
             try:
-                (self.new_rows(batch, batch_id)
-                 .write.parquet(f"{self.table_path}/rows/batch={batch_id}/attempt={attempt}"))
+                (self.new_rows(batch, batch_id).repartitionByRange("line_id")
+                 .write.partitionBy("block").parquet(f"{self.table_path}/rows/batch={batch_id}/attempt={attempt}"))
             finally:
                 batch.unpersist()
             (spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["access_log", "host_country", "users", "message_lines", "text_lines"]
+TABLES = ["access_log", "host_country", "users", "message_lines", "text_lines", "lookup_batches"]
 
 
 @pytest.fixture(scope="session")

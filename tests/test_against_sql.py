@@ -5,7 +5,7 @@ import os
 import pytest
 
 from loglens import jobs
-from loglens.plans import exports, lookups, rankings, reports, stages, traffic, users, visits, words
+from loglens.plans import exports, incremental, lookups, rankings, reports, stages, traffic, users, visits, words
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -53,6 +53,10 @@ CASES = [
     (jobs.user_agent_counts, traffic.USER_AGENT_COUNTS_SQL),
     (jobs.host_kind_requests, traffic.HOST_KIND_REQUESTS_SQL),
     (jobs.ingest_lag_stats, traffic.INGEST_LAG_STATS_SQL),
+    (jobs.host_retention, traffic.HOST_RETENTION_SQL),
+    (jobs.suggest_missing_labels, lookups.SUGGEST_MISSING_LABELS_SQL),
+    (jobs.requests_per_country_as_of, lookups.REQUESTS_PER_COUNTRY_AS_OF_SQL),
+    (jobs.lookup_label_history, incremental.LOOKUP_LABEL_HISTORY_SQL),
     (jobs.request_spike_hosts, traffic.REQUEST_SPIKE_HOSTS_SQL),
     (jobs.lookup_conflicts, lookups.LOOKUP_CONFLICTS_SQL),
     (jobs.lookup_coverage, lookups.LOOKUP_COVERAGE_SQL),
