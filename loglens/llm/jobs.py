@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.llm import (decontamination, language_model, licenses, packing, quality_classifier, quality_rules,
-                         secrets, simhash, url_filter)
+                         repetition, secrets, simhash, topk_search, url_filter, whitening)
 from loglens.sources.tables import read_table
 
 
@@ -52,3 +53,18 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of every page is accepted."""
     return url_filter.judged_urls(read_table(spark, folder, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the sixteen whitened directions of greatest variance."""
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings closest to every hundredth one."""
+    return topk_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The periodic runs of every document, in figures."""
+    return repetition.run_digests(repetition.periodic_runs(read_table(spark, folder, "documents")))
