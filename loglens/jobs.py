@@ -12,7 +12,8 @@ from loglens.operators import logs as log_ops
 from loglens.operators import lookup as lookup_ops
 from loglens.operators.records import message_records as _message_records
 from loglens.operators.text import tokenize as _tokenize
-from loglens.plans import approx, exports, graph, models, rankings, stores, incremental, lookups, reports, stages, traffic, users as user_plans, visits, words
+from loglens.plans import (activity, approx, exports, graph, incremental, lookups, models, rankings, related, reports, restated,
+                           stages, stores, traffic, users as user_plans, visits, words)
 from loglens.session import scratch_folder
 from loglens.sources import tables as t
 
@@ -396,6 +397,16 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return visits.late_log_lines(t.access_log(spark, folder))
 
 
+def urls_requested_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of URLs that at least one visit in a thousand holds together."""
+    return related.urls_requested_together(t.access_log(spark, folder))
+
+
+def concurrent_visits_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The most visits open at one instant of each UTC hour."""
+    return activity.concurrent_visits_per_hour(t.access_log(spark, folder))
+
+
 # Exports, written to a new folder below the shared checkpoint folder and read back.
 
 def write_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -445,6 +456,19 @@ def word_count_incremental(spark: SparkSession, folder: str) -> DataFrame:
                                           scratch_folder(spark, "word-totals"), 6)
 
 
+def country_totals_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """Request totals per label after each lookup batch, and over everything received."""
+    return restated.country_totals_restated(t.access_log(spark, folder), t.lookup_batches(spark, folder),
+                                            scratch_folder(spark, "restated-totals"))
+
+
+def distinct_hosts_any_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct hosts over every range of days, from stored daily sketches."""
+    store = scratch_folder(spark, "daily-hosts")
+    activity.summarize_days(t.access_log(spark, folder), store)
+    return activity.distinct_hosts_any_range(spark, store)
+
+
 def daily_country_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The per-country daily report after refreshing every day present."""
     target = scratch_folder(spark, "country-days")

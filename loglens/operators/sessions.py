@@ -96,9 +96,9 @@ def session_rows(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
                          _start().alias("session_start"), prev_url.alias("prev_url"))
 
 
-def sessions(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
-             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One row per session: host, session_start, session_end, requests, urls."""
+def _visited(rows: DataFrame, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Rows (host, session_start, url, _end, _n) that hold each URL of a session once
+    or more, with the last time and number of the requests they stand for."""
     gap = gap_seconds * 1_000_000
     visited = materialize(
         _cells(rows, gap, bucket_seconds).groupBy("host", "_b", "_local_start", "url")
@@ -108,7 +108,19 @@ def sessions(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
         F.countDistinct("_local_start").alias("_local_sessions"),
         F.max("_local_start").alias("_last_local_start")), gap)
     joined = visited.join(summary.select("host", "_b", "_first_t", "_continues", "_incoming_start"), ["host", "_b"])
-    return (joined.groupBy("host", _start().alias("session_start"))
+    return joined.select("host", _start().alias("session_start"), "url", "_end", "_n")
+
+
+def session_urls(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per session and URL requested in it: host, session_start, url."""
+    return _visited(rows, gap_seconds, bucket_seconds).select("host", "session_start", "url").distinct()
+
+
+def sessions(rows: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
+             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per session: host, session_start, session_end, requests, urls."""
+    return (_visited(rows, gap_seconds, bucket_seconds).groupBy("host", "session_start")
             .agg(F.timestamp_micros(F.max("_end")).alias("session_end"), F.sum("_n").alias("requests"),
                  F.countDistinct("url").alias("urls")))
 

@@ -33,14 +33,17 @@ def _batch_ids(df: DataFrame, column: str) -> list:
 def merge_lookup_batches(lookup: DataFrame, store_path: str, batches: int = 4) -> DataFrame:
     """Merge ``lookup`` into the host dimension stored at ``store_path`` in
     ``batches`` slices (by a hash of the row); each host keeps its greatest
-    non-NULL label. Returns the stored table after the last batch."""
+    non-NULL label. Returns the stored table after the last batch.
+
+    A slice is named by a digest of its rows, so rows that were merged before are
+    skipped as a whole and a delivery with anything new in it counts."""
     spark = lookup.sparkSession
     table = MergedTable(spark, store_path, "host string, country string", F.max)
-    sliced = lookup.select("host", "country",
-                           F.pmod(F.xxhash64("host", "country"), F.lit(batches)).alias("_batch"))
-    for batch in _batch_ids(sliced, "_batch"):
-        rows = sliced.where(F.col("_batch") == batch)
-        table.apply(f"lookup-{batch}", rows)
+    row = F.xxhash64("host", "country")
+    sliced = lookup.select("host", "country", row.alias("_row"), F.pmod(row, F.lit(batches)).alias("_batch"))
+    digests = sliced.distinct().groupBy("_batch").agg(F.count("*").alias("rows"), F.bit_xor("_row").alias("digest"))
+    for batch in digests.orderBy("_batch").collect():
+        table.apply(f"lookup-{batch.rows}-{batch.digest}", sliced.where(F.col("_batch") == batch["_batch"]))
     return table.current()
 
 
@@ -82,39 +85,50 @@ def merge_daily_host_counts(log: DataFrame, store_path: str) -> DataFrame:
     """Merge each UTC arrival day's per-host request counts into running
     totals stored at ``store_path``, day by day. Returns the stored totals.
 
-    A day's slice is a range predicate on ingested_at, which the Parquet scan
-    uses to skip row groups of other days.
+    A batch is named by its day and its last line_id. Lines of a day that arrive after
+    it was merged have greater line_ids and make up a further batch of that day. A
+    day's slice is a range predicate on ingested_at, which the Parquet scan uses to
+    skip row groups of other days.
     """
-    spark = log.sparkSession
-    table = MergedTable(spark, store_path, "host string, requests bigint")
-    days = _batch_ids(log.select(utc_date(F.col("ingested_at")).alias("_day")), "_day")
-    for day in days:
+    table = MergedTable(log.sparkSession, store_path, "host string, requests bigint")
+    merged: dict[str, int] = {}
+    for name in table.batch_ids():
+        day, last = name.removeprefix("day-").rsplit("-line-", 1)
+        merged[day] = max(merged.get(day, -1), int(last))
+    days = log.groupBy(utc_date(F.col("ingested_at")).alias("day")).agg(F.max("line_id").alias("last")).orderBy("day")
+    for day, last in days.collect():
+        before = merged.get(str(day))
+        if before is not None and before >= last:
+            continue
         start = datetime.datetime.combine(day, datetime.time(), tzinfo=datetime.timezone.utc)
         end = start + datetime.timedelta(days=1)
         rows = log.where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(end)))
-        counts = request_hosts(rows).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
-        table.apply(f"day-{day}", counts)
+        if before is not None:
+            rows = rows.where(F.col("line_id") > before)
+        table.apply(f"day-{day}-line-{last}", request_hosts(rows).groupBy("host").agg(F.count(F.lit(1)).alias("requests")))
     return table.current()
 
 
 def merge_word_batches(text: DataFrame, store_path: str, batches: int = 6) -> DataFrame:
-    """Merge word counts of ``batches`` consecutive line_id ranges, in order,
-    into word totals stored at ``store_path``. Returns the stored totals.
+    """Merge word counts of the lines behind the last one merged before, in
+    ``batches`` consecutive line_id ranges, into word totals stored at
+    ``store_path``. Returns the stored totals.
 
     Each range is a pair of line_id bounds, which the Parquet scan uses to
     skip row groups outside it.
     """
-    spark = text.sparkSession
-    table = MergedTable(spark, store_path, "word string, occurrences bigint")
-    bounds = text.agg(F.min("line_id"), F.max("line_id")).first()
-    if bounds[0] is None:
+    table = MergedTable(text.sparkSession, store_path, "word string, occurrences bigint")
+    merged = max((int(name.removeprefix("lines-to-")) for name in table.batch_ids()), default=None)
+    new = text if merged is None else text.where(F.col("line_id") > merged)
+    low, high = new.agg(F.min("line_id"), F.max("line_id")).first()
+    if low is None:
         return table.current()
-    low, high = bounds[0], bounds[1] + 1
-    step = -(-(high - low) // batches)
-    for start in range(low, high, step):
-        rows = text.where((F.col("line_id") >= start) & (F.col("line_id") < start + step))
-        counts = tokenize(rows, "text").groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-        table.apply(f"lines-{start}-{start + step}", counts)
+    step = -(-(high + 1 - low) // batches)
+    for start in range(low, high + 1, step):
+        last = min(start + step - 1, high)
+        counts = tokenize(new.where(F.col("line_id").between(start, last)), "text").groupBy("word").agg(
+            F.count(F.lit(1)).alias("occurrences"))
+        table.apply(f"lines-to-{last}", counts)
     return table.current()
 
 

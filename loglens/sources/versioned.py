@@ -1,4 +1,4 @@
-"""A stored table of one value per key that grows batch by batch.
+"""A stored table of one or more values per key that grows batch by batch.
 
 Layout under ``path``:
 
@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +31,19 @@ COMPACT_AFTER = 50
 
 
 class MergedTable:
-    """A key and a value column (in this order in ``schema``); values of one key
-    are merged by ``merge``, an aggregate that may be applied in any grouping.
-    NULL values are not stored."""
+    """A key and value columns (in this order in ``schema``); values of one key
+    are merged by ``merge``, an aggregate that may be applied in any grouping, or
+    one for each value column by name. Rows without any value are not stored."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[str], Column] = F.sum):
-        self.spark, self.path, self.schema, self.merge = spark, path.rstrip("/"), schema, merge
-        self.key, self.value = (column.split()[0] for column in schema.split(","))
+    def __init__(self, spark: SparkSession, path: str, schema: str,
+                 merge: Callable[[str], Column] | dict[str, Callable[[str], Column]] = F.sum):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.key, *values = (column.split()[0] for column in schema.split(","))
+        self.merges = merge if isinstance(merge, dict) else dict.fromkeys(values, merge)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return (rows.select(self.key, self.value).where(F.col(self.value).isNotNull())
-                .groupBy(self.key).agg(self.merge(self.value).alias(self.value)))
+        return (rows.select(self.key, *self.merges).where(reduce(or_, [F.col(value).isNotNull() for value in self.merges]))
+                .groupBy(self.key).agg(*[merge(value).alias(value) for value, merge in self.merges.items()]))
 
     def _commits(self) -> DataFrame:
         found = read_stored(self.spark, f"{self.path}/commits", COMMIT_SCHEMA)
@@ -70,6 +74,10 @@ class MergedTable:
         """(folder,) of every committed batch."""
         return self._commits().where("NOT compacted").select("folder")
 
+    def batch_ids(self) -> list[str]:
+        """The names of all committed batches."""
+        return [row["batch_id"] for row in self._commits().where("NOT compacted").select("batch_id").collect()]
+
     def apply(self, batch_id: str, rows: DataFrame, beside: Callable[[str], None] | None = None) -> bool:
         """Merge ``rows`` in as batch ``batch_id``; False, doing nothing, if that
         batch was applied before. ``beside`` may store more under the batch's folder

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from loglens import jobs
-from loglens.plans import exports, incremental, lookups, rankings, reports, stages, traffic, users, visits, words
+from loglens.plans import (activity, exports, incremental, lookups, rankings, related, reports, restated, stages, traffic, users,
+                           visits, words)
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -80,6 +81,9 @@ CASES = [
     (jobs.entry_exit_urls, visits.ENTRY_EXIT_URLS_SQL),
     (jobs.session_length_histogram, visits.SESSION_LENGTH_HISTOGRAM_SQL),
     (jobs.referrer_to_landing_url, visits.REFERRER_TO_LANDING_URL_SQL),
+    (jobs.urls_requested_together, related.URLS_REQUESTED_TOGETHER_SQL),
+    (jobs.concurrent_visits_per_hour, activity.CONCURRENT_VISITS_PER_HOUR_SQL),
+    (jobs.country_totals_restated, restated.COUNTRY_TOTALS_RESTATED_SQL),
     (jobs.top_urls_per_country, rankings.TOP_URLS_PER_COUNTRY_SQL),
     (jobs.top_hosts, rankings.TOP_HOSTS_SQL),
     (jobs.url_rank_within_country, rankings.URL_RANK_WITHIN_COUNTRY_SQL),
