@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import jobs
-from loglens.operators.logs import request_rejects
-from loglens.plans import reports
-from loglens.session import build_session
+from loglens.plans import reports, stores
+from loglens.session import build_session, scratch_folder
 from loglens.sources.files import read_key_value, read_lines
 from loglens.sources.sinks import write_report
 
@@ -55,16 +54,20 @@ def raw_log(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("line")))
 
 
-def raw_report(spark: SparkSession, name: str, args) -> DataFrame:
-    """One of the five reports over raw text inputs."""
+def raw_report(spark: SparkSession, name: str, args) -> DataFrame | None:
+    """One of the five reports over raw text inputs; None for the URL report, which is
+    written here, followed by the log lines it can't read."""
     if name in ("requests_per_country", "urls_per_country"):
         log = raw_log(spark, args.log)
         lookup = read_key_value(spark, args.lookup).select(F.col("key").alias("host"),
                                                             F.col("value").alias("country"))
         if name == "urls_per_country":
+            stored = scratch_folder(spark, "url-counts")
+            stores.store_url_counts(log, stored)
+            write_report(reports.urls_per_country(stores.read_url_counts(spark, stored), lookup), args.output)
             rejected = args.quarantine or args.output.rstrip("/") + "-quarantine"
-            write_report(request_rejects(log).select("line_id", "line"), rejected)
-            return reports.urls_per_country(log, lookup)
+            write_report(stores.read_url_rejects(spark, stored).select("line_id", "line"), rejected)
+            return None
         return reports.requests_per_country(log, lookup)
     if name == "requests_per_host":
         return reports.requests_per_host(raw_log(spark, args.log))
@@ -103,7 +106,8 @@ def main(argv: list[str] | None = None) -> int:
         result = getattr(jobs, name)(spark, args.tables)
     else:
         result = raw_report(spark, name, args)
-    write_report(result, args.output)
+    if result is not None:
+        write_report(result, args.output)
     return 0
 
 

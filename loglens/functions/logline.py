@@ -24,13 +24,17 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
 # quoted "method url protocol", status, bytes, and optionally a quoted
 # referrer and user agent. No field may contain a double quote, and the
 # first six none of a space either.
-LOG_RECORD_PATTERN = (
+# {sizes} stands for the digits of the response size.
+_RECORD = (
     r'^[^ "]+ [^ "]+ [^ "]+ '
     r"\[[0-9]{2}/(?:" + "|".join(MONTH_ABBREVIATIONS) + r")/[0-9]{4}"
     r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}\] "
-    r'"[^ "]+ [^ "]+ [^ "]+" [0-9]{3} (?:[0-9]+|-)'
+    r'"[^ "]+ [^ "]+ [^ "]+" [0-9]{3} (?:{sizes}|-)'
     r'(?: "[^"]*" "[^"]*")?\z'
 )
+LOG_RECORD_PATTERN = _RECORD.replace("{sizes}", "[0-9]+")
+#: Only lines whose response size fits a long for certain.
+ORDINARY_RECORD_PATTERN = _RECORD.replace("{sizes}", "[0-9]{1,18}")
 TIMESTAMP_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
@@ -56,6 +60,14 @@ def is_well_formed_record(line: Column) -> Column:
     return F.coalesce(line.rlike(LOG_RECORD_PATTERN), F.lit(False))
 
 
+def is_log_record(line: Column, size: Column) -> Column:
+    """True when the line matches the strict log pattern and its response size fits
+    ``size``, the parsed value. Ordinary lines are settled by the pattern alone, so
+    jobs that don't need the size don't parse it."""
+    large = line.rlike(LOG_RECORD_PATTERN) & size.isNotNull()
+    return F.coalesce(line.rlike(ORDINARY_RECORD_PATTERN) | large, F.lit(False))
+
+
 def parsed_fields(line: Column) -> dict[str, Column]:
     """Typed fields of a strictly formed line.
 

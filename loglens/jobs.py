@@ -27,10 +27,10 @@ def requests_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def urls_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per (country, url) without 'Unknown Location', by country then
-    busiest URL; unreadable log lines are stored in a quarantine table first."""
-    log = t.access_log(spark, folder)
-    stores.quarantine_request_rejects(log, scratch_folder(spark, "url-report-quarantine"))
-    return reports.urls_per_country(log, t.host_country(spark, folder))
+    busiest URL; unreadable log lines are stored beside the counts."""
+    stored = scratch_folder(spark, "url-counts")
+    stores.store_url_counts(t.access_log(spark, folder), stored)
+    return reports.urls_per_country(stores.read_url_counts(spark, stored), t.host_country(spark, folder))
 
 
 def user_messages(spark: SparkSession, folder: str) -> DataFrame:

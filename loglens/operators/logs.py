@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from loglens.functions.logline import (
     has_host,
-    has_oversized_bytes,
     host_of,
-    is_well_formed_record,
+    is_log_record,
     malformed_reason,
     parsed_fields,
     request_url,
@@ -95,21 +94,13 @@ def distinct_requests(log: DataFrame) -> DataFrame:
     return log_requests(log.select("line_id", "line")).distinct()
 
 
-def _with_parse(log: DataFrame) -> DataFrame:
-    fields = parsed_fields(F.col("line"))
-    return log.select(
-        "line_id", "log_file", "ingested_at", "line",
-        is_well_formed_record(F.col("line")).alias("_ok"),
-        *[expr.alias(name) for name, expr in fields.items()],
-    )
-
-
 def parse_log_rows(log: DataFrame) -> DataFrame:
     """Typed request records of every delivered row of a strictly formed line
     (repeated deliveries stay repeated); row-wise, so usable on streams."""
-    parsed = _with_parse(log).where(F.col("_ok") & F.col("event_time").isNotNull()
-                                    & ~has_oversized_bytes(F.col("line"), F.col("bytes")))
-    return parsed.select(*PARSED_LOG_COLUMNS)
+    fields = parsed_fields(F.col("line"))
+    named = {**{name: F.col(name) for name in ("line_id", "log_file", "ingested_at")}, **fields}
+    return (log.where(is_log_record(F.col("line"), fields["bytes"]))
+            .select(*[named[name].alias(name) for name in PARSED_LOG_COLUMNS]).where(F.col("event_time").isNotNull()))
 
 
 def parse_access_log(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -134,8 +125,8 @@ def parse_access_log(log: DataFrame, columns: list[str] | None = None) -> DataFr
 
 def malformed_log_lines(log: DataFrame) -> DataFrame:
     """Distinct line_ids whose line is not a log record, with the first problem."""
-    parsed = _with_parse(log)
-    reason = malformed_reason(F.col("line"), F.col("event_time"), F.col("bytes"))
-    return (parsed.select("line_id", "log_file", "line", reason.alias("reason"))
+    fields = parsed_fields(F.col("line"))
+    reason = malformed_reason(F.col("line"), fields["event_time"], fields["bytes"])
+    return (log.select("line_id", "log_file", "line", reason.alias("reason"))
             .where(F.col("reason").isNotNull())
             .distinct())

@@ -85,13 +85,19 @@ ORDER BY requests DESC, country
 """
 
 
+def host_url_counts(log: DataFrame) -> DataFrame:
+    """(host, url, n) of well-formed, distinct requests."""
+    return distinct_requests(log).groupBy("host", "url").agg(F.count(F.lit(1)).alias("n"))
+
+
 def country_url_counts(log: DataFrame, lookup: DataFrame, keep_unknown: bool) -> DataFrame:
     """(country, url, requests) of labelled, well-formed, distinct requests.
 
     Requests are first counted per (host, url), so the join with the lookup
-    sees one row per distinct pair instead of one per request.
+    sees one row per distinct pair instead of one per request. ``log`` may also be a
+    table of such counts (``host_url_counts``), which is then used as it is.
     """
-    pairs = distinct_requests(log).groupBy("host", "url").agg(F.count(F.lit(1)).alias("n"))
+    pairs = log if "n" in log.columns else host_url_counts(log)
     labels = unique_lookup(lookup)
     if not keep_unknown:
         labels = drop_unknown(labels)
@@ -104,7 +110,7 @@ def urls_per_country(log: DataFrame, lookup: DataFrame, keep_unknown: bool = Fal
 
     Hosts labelled exactly 'Unknown Location' are left out unless
     ``keep_unknown``. Lines without a well-formed quoted request are not
-    counted (``loglens.operators.logs.request_rejects`` lists them).
+    counted (``loglens.plans.stores.store_url_counts`` keeps them too).
     """
     return sort_within_group(country_url_counts(log, lookup, keep_unknown), "country", "url", "requests")
 

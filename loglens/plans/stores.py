@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.logline import host_of, request_url
 from loglens.functions.timecols import utc_date
 from loglens.operators.logs import PARSED_LOG_COLUMNS, malformed_log_lines, parse_access_log, request_rejects
 from loglens.operators.records import message_line_rejects
@@ -62,3 +63,32 @@ def quarantine_request_rejects(log: DataFrame, quarantine_path: str) -> DataFram
     """Store and return the log lines without a readable quoted request,
     each line_id once."""
     return store_rejects(request_rejects(log).distinct(), quarantine_path)
+
+
+URL_COUNTS_SCHEMA = "host string, url string, line_id bigint, log_file string, line string, n bigint, readable boolean"
+
+
+def store_url_counts(log: DataFrame, path: str) -> None:
+    """Read the log once for the URL report, and write two partitions to ``path``: the
+    requests per (host, url), and each distinct line without a readable request.
+
+    A readable line keeps only host and URL when it is grouped, an unreadable one only
+    what identifies it, so the first kind adds up and the second stays apart.
+    """
+    line, url = F.col("line"), request_url(F.col("line"))
+    rows = log.select(
+        "line_id", url.alias("url"), F.when(url.isNotNull(), host_of(line)).alias("host"),
+        F.when(url.isNull(), F.col("log_file")).alias("log_file"), F.when(url.isNull(), line).alias("line")).distinct()
+    kept_id = F.when(F.col("url").isNull(), F.col("line_id")).alias("line_id")
+    (rows.groupBy("host", "url", kept_id, "log_file", "line").agg(F.count(F.lit(1)).alias("n"))
+     .withColumn("readable", F.col("url").isNotNull()).write.partitionBy("readable").parquet(path))
+
+
+def read_url_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The stored requests per (host, url): host, url, n."""
+    return spark.read.schema(URL_COUNTS_SCHEMA).parquet(path).where("readable").select("host", "url", "n")
+
+
+def read_url_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """The stored lines without a readable request: line_id, log_file, line."""
+    return spark.read.schema(URL_COUNTS_SCHEMA).parquet(path).where("NOT readable").select("line_id", "log_file", "line")

@@ -40,6 +40,10 @@ def test_url_report_quarantines_unreadable_lines(spark, scratch, inputs):
     assert main(["urls_per_country", out, "--log", log, "--lookup", lookup, "--quarantine", bad]) == 0
     assert read_parts(out) == "Korea, Republic of\t/y\t1\nUnited States\t/x\t1\n"
     assert read_parts(bad).split("\t", 1)[1] == 'b.example "-"\n'
+    other = os.path.join(scratch, "other")
+    with pytest.raises(Exception):
+        main(["urls_per_country", out, "--log", log, "--lookup", lookup, "--quarantine", other])
+    assert not os.path.exists(other)
 
 
 def test_job_over_tables(spark, scratch, small_dir):

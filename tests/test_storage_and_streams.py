@@ -187,3 +187,14 @@ def test_read_sources_tags_every_row(spark, scratch):
     assert got == sorted([("a.example", "country", "X"), ("b.example", "country", "Y"),
                           ("a.example", "request",
                            'a.example - - [01/Jan/2024:00:00:00 +0000] "GET / HTTP/1.1" 200 1')])
+
+
+def test_url_counts_and_rejects_come_from_one_table(spark, scratch, sf_dir):
+    from loglens.plans import reports, stages, stores
+    from loglens.sources import tables
+    log, path = tables.access_log(spark, sf_dir), os.path.join(scratch, "url-counts")
+    stores.store_url_counts(log, path)
+    counts, rejects = stores.read_url_counts(spark, path), stores.read_url_rejects(spark, path)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, reports.host_url_counts(log).collect()))
+    want = stages.url_report_quarantine(log).select("line_id", "log_file", "line")
+    assert sorted(map(str, rejects.collect())) == sorted(map(str, want.collect()))
