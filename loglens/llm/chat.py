@@ -5,7 +5,8 @@ token counts place every turn on the conversation's token line. Each window take
 the leading system turn, up to ``HISTORY_TOKENS`` of the turns just before it, and as
 many new turns as fit in ``WINDOW_TOKENS``. Assistant turns are the training targets;
 a target repeated as history is masked, so each is learned once. A new turn that does
-not fit a window by itself gets one of its own, over the limit, and is never cut.
+not fit a window by itself gets one of its own, over the limit, and is never cut. A
+system turn over half a window stands in the first window only.
 
 A turn is written as ``### Role:``, a line end, its text, ``</turn>`` and a line end.
 Inside roles and texts a backslash is put before every backslash, before a ``#`` that
@@ -37,7 +38,6 @@ WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 512
 SEGMENT_TOKENS = 64 * WINDOW_TOKENS
 BLOCK_TURNS = 256
-MARK_TOKENS = 8
 ASSISTANT = "assistant"
 
 _TURN = re.compile(r"### ((?:[^\\:]|\\.)*):\n(.*?)</turn>\n", re.DOTALL)
@@ -65,13 +65,15 @@ def read_turns(window: str) -> list[tuple[str, str]]:
     return [(unescaped(m[1]), unescaped(m[2])) for m in _TURN.finditer(window)]
 
 
-def _token_counts(text: Column, ranks: bytes) -> Column:
+def _token_counts(role: Column, text: Column, ranks: bytes) -> Column:
+    """The tokens of each turn as it is written, marks and escapes included."""
+
     @F.arrow_udf("bigint")
-    def count(texts: pa.Array) -> pa.Array:
+    def count(roles: pa.Array, texts: pa.Array) -> pa.Array:
         encode = _encoding(ranks).encode_ordinary
-        return pa.array([len(encode(t.as_py())) + MARK_TOKENS for t in texts], pa.int64())
+        return pa.array([len(encode(written_turn(r.as_py(), t.as_py())[0])) for r, t in zip(roles, texts)], pa.int64())
 
-    return count(text)
+    return count(role, text)
 
 
 def placed_turns(conversations: DataFrame, ranks: bytes) -> DataFrame:
@@ -80,7 +82,7 @@ def placed_turns(conversations: DataFrame, ranks: bytes) -> DataFrame:
     turns = conversations.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.floor(F.col("turn") / BLOCK_TURNS), F.lit(1 << 60)).alias("block"))
-    turns = materialize(turns.withColumn("tokens", _token_counts(F.col("text"), ranks)), "turns")
+    turns = materialize(turns.withColumn("tokens", _token_counts(F.col("role"), F.col("text"), ranks)), "turns")
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("in_block")).select(
         "conv_id", "block", F.coalesce(F.sum("in_block").over(earlier), F.lit(0)).alias("blocks_before"))
@@ -110,6 +112,11 @@ def _tokens(*parts: list[dict]) -> int:
     return sum(turn["tokens"] for part in parts for turn in part)
 
 
+def _repeatable(system: list[dict], window: int) -> list[dict]:
+    """The system turn, if it leaves half of each window to other turns."""
+    return system if _tokens(system) <= window // 2 else []
+
+
 def _window(repeated: list[dict], new: list[dict]) -> dict:
     text, loss = "", []
     for k, turn in enumerate([*repeated, *new]):
@@ -135,13 +142,13 @@ def windows_of(turns: Iterator[dict], window: int = WINDOW_TOKENS, most_history:
     new: list[dict] = []
     for turn in turns:
         if turn["part"] == 0:
-            system = [turn]
+            system = _repeatable([turn], window)
         elif turn["part"] == 1:
             history = _recent([*history, turn], most_history)
         else:
             if new and _tokens(system, history, new, [turn]) > window:
                 yield _window(system + history, new)
-                system = system or [t for t in new if _leads(t)]
+                system = system or _repeatable([t for t in new if _leads(t)], window)
                 history = _recent(history + [t for t in new if not _leads(t)], most_history)
                 new = []
             if not new:

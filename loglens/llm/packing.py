@@ -9,7 +9,7 @@ A share that meets its bound is certified and keeps its sequences, apart from th
 emptiest one. Shares with a gap give up their sequences with
 more than 1 / ``CLOSE`` free, and ``DONORS`` times as many that hold the most pieces, since
 small pieces fill what large ones leave. These pieces are dealt anew over fewer tasks
-and packed again, until one task holds what is left or a round would not gain anything.
+and packed again, until one task holds what is left or a round settles under a tenth of it.
 
 NULL and empty texts are a single end token. Repeated rows are packed once each,
 and an empty table gives an empty result.
@@ -22,6 +22,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,11 @@ from loglens.session import materialize
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 SHARE_PIECES = 40_000
-ROUNDS = 5
 CLOSE = 128
 DONORS = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Strings that the tokenizer takes out of a text before it splits the rest, with their ids.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 # How the vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,7 +49,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens={},
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, special_tokens=ADDED_TOKENS,
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
@@ -64,12 +66,12 @@ def token_pieces(docs: DataFrame, ranks: bytes, length: int = SEQUENCE_TOKENS, e
                         ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks).encode_ordinary
+        encoding = _encoding(ranks)
         for batch in batches:
             for part in range(0, batch.num_rows, 1000):
                 rows = []
                 for doc_id, text in zip(*(c.slice(part, 1000) for c in (batch["doc_id"], batch["text"]))):
-                    ids = np.append(np.array(array("I", encode(text.as_py() or "")), "<u4"), np.uint32(end))
+                    ids = np.append(np.array(array("I", encoding.encode(text.as_py() or "", allowed_special="all")), "<u4"), np.uint32(end))
                     first = len(ids) % length or length
                     edges = [0, *range(first, len(ids) + 1, length)]
                     rows += [(doc_id.as_py(), k, a, b - a, ids[a:b].astype("<u4").tobytes())
@@ -153,12 +155,12 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, share: int = SHAR
     done = [pieces.where(whole).select("*", F.monotonically_increasing_id().alias("sequence_id"),
                                        F.lit(0).cast("bigint").alias("offset"))]
     waiting, before = pieces.where(~whole), None
-    for number in range(1, ROUNDS + 1):
+    for number in count(1):
         left = waiting.count()
         if not left:
             break
         tasks = -(-left // share)
-        last = tasks == 1 or number == ROUNDS or (before is not None and left > 0.9 * before)
+        last = tasks == 1 or (before is not None and left > 0.9 * before)
         dealt = waiting.repartition(tasks, F.xxhash64(*pieces.columns, F.lit(number)))
         result = materialize(dealt.mapInArrow(round_of(number, last), schema), "packed")
         done.append(result.where("settled").drop("settled"))

@@ -4,8 +4,8 @@ A fixed cut-off ("reject above 5% symbols") is right for one kind of source and
 wrong for another. Here every measure is summarised per (lang, source) by a
 mergeable quantile sketch, and a document is rejected when it lies far outside
 what is usual among its peers: more than ``WIDTH`` times the distance between
-median and upper quartile above the median. Groups with few documents borrow
-the merged sketch of their whole language.
+median and upper quartile above the median. Each group's limits are averaged with those of
+its whole language, which weigh as much as ``BORROWED`` documents of the group.
 
 Two rules do not adapt: texts under ``LEAST_WORDS`` words, and texts in which
 over ``MOST_REPEATED`` percent of the words stand in repeated eight-word
@@ -25,7 +25,7 @@ from loglens.session import materialize
 LEAST_WORDS = 20
 MOST_REPEATED = 30
 WIDTH = 8.0
-LEAST_GROUP = 500
+BORROWED = 200
 
 
 # Shares that grow with worse text: part, whole, and whether the rest is meant. The
@@ -63,11 +63,14 @@ def group_limits(rows: DataFrame) -> DataFrame:
     by_group = materialize(by_group, "quality-sketches")
     by_lang = by_group.groupBy("lang").agg(
         *[F.kll_merge_agg_double(name).alias(f"lang_{name}") for name in MEASURES])
+    own = F.col("n") / (F.col("n") + BORROWED)
     limits = []
     for name, (*_, least) in MEASURES.items():
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"lang_{name}"))
-        median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.75))
-        limits.append((median + WIDTH * F.greatest(upper - median, F.lit(least))).alias(f"most_{name}"))
+        def limit(sketch: str, least=least) -> Column:
+            median, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.5, 0.75))
+            return median + WIDTH * F.greatest(upper - median, F.lit(least))
+
+        limits.append((own * limit(name) + (1 - own) * limit(f"lang_{name}")).alias(f"most_{name}"))
     return by_group.join(by_lang, "lang").select("lang", "source", *limits)
 
 

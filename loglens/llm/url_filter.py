@@ -7,16 +7,14 @@ URL no rule fits is judged by the difference of its log-likelihoods per
 character. The cut is calibrated on hosts left out of the models, where as large
 a share of accepted as of rejected URLs would be misjudged.
 
-The models are merged into one table of ``SLOTS`` log-ratios, addressed by a hash of
-the characters, so their size does not grow with the number of URLs. A NULL url, or
+The models are one table of log-ratios by sequence of characters, which grows with
+the variety of URLs and is joined with the sequences of the URLs to judge. A NULL url, or
 one without ``://``, has an empty host and is blocked. If the rules decide no URL one
 way, the others are allowed. Repeated rows are judged alike.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,7 +22,6 @@ from pyspark.sql.window import Window
 from loglens.session import materialize
 
 ORDER = 4
-SLOTS = 1 << 17
 SMOOTHING = 2.0
 ALPHABET = 256
 LEFT_OUT = 5
@@ -60,23 +57,28 @@ def fitting_rule(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
             F.coalesce(*[F.when(fit, verdict) for fit, (verdict, _, _) in zip(fits, longest)]))
 
 
-def _slot(gram: Column) -> Column:
-    return F.pmod(F.xxhash64(gram), F.lit(SLOTS)).cast("int")
+def sequences(urls: DataFrame, *carry: str) -> DataFrame:
+    """A row for each character of column address from the ``ORDER``-th on: ``gram``, the
+    ``ORDER`` characters up to it. The address is cut into characters once, so that long
+    ones take no longer per character."""
+    characters = urls.select(*carry, F.split("address", "").alias("characters"))
+    return characters.select(*carry, F.explode(F.transform(
+        F.sequence(F.lit(0), F.size("characters") - ORDER),
+        lambda start: F.concat(*[F.get("characters", start + k) for k in range(ORDER)]))).alias("gram"))
 
 
-def log_ratios(examples: DataFrame) -> DataFrame:
-    """(slot, ratio): log-ratio of accepted to rejected for the last character of
-    each sequence of up to ``ORDER`` characters, from rows of address and verdict."""
-    ends = F.explode(F.sequence(F.lit(ORDER), F.char_length("address")))
-    places = examples.select("verdict", "address", ends.alias("end"))
-    sizes = F.explode(F.array(*[F.substring("address", F.col("end") - size + 1, F.lit(size)) for size in range(1, ORDER + 1)]))
-    grams = materialize(places.select("verdict", sizes.alias("gram")).groupBy("gram").agg(
+def log_ratios(examples: DataFrame) -> list[DataFrame]:
+    """For each length up to ``ORDER``, (gram, ratio): the log-ratio of accepted to rejected
+    for the last character of each sequence in the rows of address and verdict."""
+    whole = materialize(sequences(examples, "verdict").groupBy("gram").agg(
         F.count_if(F.col("verdict") == "allow").alias("accepted"), F.count_if(F.col("verdict") == "block").alias("rejected")),
         "url-grams")
     levels: list[DataFrame] = []
     for size in range(1, ORDER + 1):
         context = Window.partitionBy(F.substring("gram", 1, size - 1))
-        level = grams.where(F.char_length("gram") == size).withColumn("shorter", F.substring("gram", 2, size))
+        level = (whole.groupBy(F.substring("gram", ORDER + 1 - size, size).alias("gram"))
+                 .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+                 .withColumn("shorter", F.substring("gram", 2, size)))
         if levels:
             before = levels[-1].select(F.col("gram").alias("shorter"), F.col("p_accepted").alias("a"), F.col("p_rejected").alias("r"))
             level = level.join(before, "shorter")
@@ -86,30 +88,23 @@ def log_ratios(examples: DataFrame) -> DataFrame:
         def smoothed(count: str, prior: str) -> Column:
             return (F.col(count) + SMOOTHING * F.col(prior)) / (F.sum(count).over(context) + SMOOTHING)
 
-        levels.append(materialize(level.select("gram", (F.col("accepted") + F.col("rejected")).alias("n"),
-                                               smoothed("accepted", "a").alias("p_accepted"),
+        levels.append(materialize(level.select("gram", smoothed("accepted", "a").alias("p_accepted"),
                                                smoothed("rejected", "r").alias("p_rejected")), "url-model"))
-    ratio = F.ln("p_accepted") - F.ln("p_rejected")
-    return (reduce(DataFrame.union, levels).groupBy(_slot(F.col("gram")).alias("slot"))
-            .agg((F.sum(ratio * F.col("n")) / F.sum("n")).alias("ratio")))
-
-
-def ratio_table(ratios: DataFrame) -> DataFrame:
-    """One row with an array of ``SLOTS`` ratios, NULL where nothing was seen."""
-    slots = ratios.sparkSession.range(SLOTS).select(F.col("id").cast("int").alias("slot"))
-    listed = slots.join(ratios, "slot", "left").agg(F.array_sort(F.collect_list(F.struct("slot", "ratio"))).alias("all"))
-    return materialize(listed.select(F.col("all.ratio").alias("ratios")), "url-ratios")
-
+    return [level.select("gram", (F.ln("p_accepted") - F.ln("p_rejected")).alias("ratio")) for level in levels]
 
-def likelihood_difference(table: DataFrame) -> Column:
-    """Mean log-ratio per character of column address; each character takes the
-    longest sequence that the table knows."""
-    def of_character(end: Column) -> Column:
-        return F.coalesce(*[F.element_at("ratios", _slot(F.substring("address", end - size + 1, F.lit(size))) + 1)
-                            for size in range(ORDER, 0, -1)], F.lit(0.0))
 
-    ends = F.sequence(F.lit(ORDER), F.char_length("address"))
-    return F.aggregate(ends, F.lit(0.0), lambda total, end: total + of_character(end)) / F.size(ends)
+def likelihood_differences(urls: DataFrame, ratios: list[DataFrame]) -> DataFrame:
+    """(number, score) of the numbered ``urls``: the mean log-ratio per character. Each
+    character takes the longest sequence that the models know; this is settled once for
+    each different sequence."""
+    known = sequences(urls).distinct()
+    for size, level in enumerate(ratios, 1):
+        end = F.substring("gram", ORDER + 1 - size, size)
+        known = known.withColumn("end", end).join(
+            level.select(F.col("gram").alias("end"), F.col("ratio").alias(f"ratio_{size}")), "end", "left").drop("end")
+    longest = F.coalesce(*[F.col(f"ratio_{size}") for size in range(len(ratios), 0, -1)], F.lit(0.0))
+    known = materialize(known.select("gram", longest.alias("ratio")), "url-ratios")
+    return sequences(urls, "number").join(known, "gram").groupBy("number").agg(F.avg("ratio").alias("score"))
 
 
 def calibrated_cut(scored: DataFrame) -> float | None:
@@ -128,11 +123,11 @@ def judged_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) ->
     split = pages.select("page_id", host_column(F.col("url")).alias("host"), path_column(F.col("url")).alias("path"))
     rule, verdict = fitting_rule(rules)
     address = F.concat(F.lit("^" * (ORDER - 1)), "host", "path", F.lit("$"))
-    urls = split.withColumns({"rule": rule, "verdict": verdict, "address": address})
+    urls = materialize(split.withColumns({
+        "rule": rule, "verdict": verdict, "address": address, "number": F.monotonically_increasing_id()}), "urls")
     left_out = F.pmod(F.xxhash64("host"), F.lit(LEFT_OUT)) == 0
-    decided = urls.where("verdict IS NOT NULL")
-    table = ratio_table(log_ratios(decided.where(~left_out)))
-    scored = urls.join(F.broadcast(table)).withColumn("score", likelihood_difference(table))
+    ratios = log_ratios(urls.where("verdict IS NOT NULL").where(~left_out))
+    scored = urls.join(materialize(likelihood_differences(urls, ratios), "url-scores"), "number")
     cut = calibrated_cut(scored.where("verdict IS NOT NULL").where(left_out))
     judged = F.when(F.col("host") == "", "block").when(F.lit(cut is None) | (F.col("score") >= F.lit(cut)), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", judged).alias("verdict"), "score")

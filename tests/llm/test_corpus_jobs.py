@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 import zlib
 
@@ -66,6 +67,20 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 6
 
 
+def test_short_items_and_shared_instructions():
+    words = [f"w{k}" for k in range(400)]
+    short = {length: " ".join(words[20 * length:20 * length + length]) for length in (5, 6, 9, 12)}
+    order = "answer the question below with one of the choices and explain your choice in a few words"
+    items = [*short.items(), *[(100 + k, f"{order} {' '.join(words[300 + 5 * k:305 + 5 * k])} now") for k in range(20)]]
+    passages = decontamination.Passages(items)
+    found = lambda text: [item for item, *_ in passages.leaks(text)]
+    assert [found(f"x y {text} z") for text in short.values()] == [[], [6], [9], [12]]
+    assert found(" ".join(short[12].split()[:-1])) == [] and found(order) == []
+    assert found(dict(items)[107]) == [107]
+    same = decontamination.Passages([(k, dict(items)[107]) for k in range(30)])
+    assert len(same.leaks(dict(items)[107])) == 30
+
+
 def test_byte_model_is_a_distribution():
     texts = [prose(k, 60) for k in range(20)]
     grams, n = np.unique(np.concatenate([language_model.grams(t) for t in texts]), return_counts=True)
@@ -108,3 +123,29 @@ def test_urls(spark):
     assert got == [("www.example.com", "/en/x", "www.example.com/en/"), ("example.com", "/en/", "example.com/en/"), ("a.net", "", None),
                    ("", "", None), ("", "", None), ("b.org", "/en/story-1", None)]
     assert [rows[k].verdict for k in (123, 124, 125)] == ["block", "block", "allow"]
+
+
+def test_url_model_equals_counting_sequences(spark):
+    rng = random.Random(4)
+    def address():
+        return "^^^" + "".join(rng.choice("ab/é") for _ in range(rng.randrange(0, 12))) + "$"
+    examples = [(rng.choice(["allow", "block"]), address()) for _ in range(60)]
+    counts = {v: Counter(a[end - size:end] for verdict, a in examples if verdict == v
+                         for end in range(4, len(a) + 1) for size in range(1, 5)) for v in ("allow", "block")}
+    seen = counts["allow"] + counts["block"]
+
+    def probability(verdict, gram):
+        shorter = probability(verdict, gram[1:]) if len(gram) > 1 else 1 / 256
+        total = sum(n for g, n in counts[verdict].items() if len(g) == len(gram) and g[:-1] == gram[:-1])
+        return (counts[verdict][gram] + 2 * shorter) / (total + 2)
+
+    def score(address):
+        known = [next((address[end - size:end] for size in (4, 3, 2, 1) if address[end - size:end] in seen), None)
+                 for end in range(4, len(address) + 1)]
+        return sum(math.log(probability("allow", g) / probability("block", g)) if g else 0 for g in known) / len(known)
+
+    ratios = url_filter.log_ratios(spark.createDataFrame(examples, "verdict string, address string"))
+    judged = [address() for _ in range(30)] + ["^^^zz$", "^^^$", "^^^" + "ab/" * 20_000 + "$"]
+    urls = spark.createDataFrame(list(enumerate(judged)), "number bigint, address string")
+    found = {r.number: r.score for r in url_filter.likelihood_differences(urls, ratios).collect()}
+    assert all(found[k] == pytest.approx(score(a), abs=1e-9) for k, a in enumerate(judged))
