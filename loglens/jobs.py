@@ -12,8 +12,8 @@ from loglens.operators import logs as log_ops
 from loglens.operators import lookup as lookup_ops
 from loglens.operators.records import message_records as _message_records
 from loglens.operators.text import tokenize as _tokenize
-from loglens.plans import (activity, approx, exports, graph, incremental, lookups, models, rankings, related, reports, restated,
-                           stages, stores, traffic, users as user_plans, visits, words)
+from loglens.plans import (activity, approx, exports, graph, incremental, lookups, models, periodic, phrases, rankings, related,
+                           reports, restated, stages, stores, templates, traffic, users as user_plans, visits, words)
 from loglens.session import scratch_folder
 from loglens.sources import tables as t
 
@@ -284,6 +284,16 @@ def request_spike_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.request_spike_hosts(t.access_log(spark, folder))
 
 
+def broken_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links that lead visitors to URLs that are still missing."""
+    return traffic.broken_links(t.access_log(spark, folder))
+
+
+def periodic_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that call at a fixed interval, with their period."""
+    return periodic.periodic_hosts(t.access_log(spark, folder))
+
+
 # Lookup quality.
 
 def lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -306,6 +316,16 @@ def idle_lookup_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.idle_lookup_hosts(t.access_log(spark, folder), t.host_country(spark, folder))
 
 
+def lookup_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts without a label beside the lookup hosts one typing error away."""
+    return lookups.lookup_typos(t.access_log(spark, folder), t.host_country(spark, folder))
+
+
+def malformed_line_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """The log lines that don't parse, summed up as templates of fixed and open pieces."""
+    return templates.malformed_line_templates(t.access_log(spark, folder))
+
+
 # Users and messages.
 
 def orphan_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,6 +380,13 @@ def tfidf_top_words_per_source(spark: SparkSession, folder: str) -> DataFrame:
     return words.tfidf_top_words_per_source(t.text_lines(spark, folder), 10)
 
 
+def phrase_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain a few common phrases, ranked, from a stored index."""
+    index = scratch_folder(spark, "phrase-index")
+    phrases.store_index(t.text_lines(spark, folder), index)
+    return phrases.search_phrases(spark, index, phrases.PHRASES)
+
+
 # Visits and arrival order.
 
 def sessionize_hosts(spark: SparkSession, folder: str) -> DataFrame:

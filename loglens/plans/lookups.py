@@ -165,3 +165,45 @@ latest AS (SELECT host, max(country) AS latest FROM lookup_batches GROUP BY host
 SELECT country, count(*)::BIGINT AS requests, count(*) FILTER (WHERE latest <> country)::BIGINT AS relabelled
 FROM labelled JOIN latest USING (host) WHERE country IS NOT NULL GROUP BY country
 """
+
+
+def spellings(hosts: DataFrame, name: str) -> DataFrame:
+    """Each host as it is and with each one of its characters left out: ``name``,
+    ``spelling`` (a hash), ``at`` (the place of the character left out, NULL if none) and
+    ``left_out``."""
+    host = F.col(name)
+    without = F.transform(F.sequence(F.lit(1), F.char_length(host)), lambda k: F.struct(
+        F.xxhash64(F.concat(F.substring(host, F.lit(1), k - 1), F.substring(host, k + 1, F.char_length(host)))).alias("spelling"),
+        k.alias("at"), F.substring(host, k, F.lit(1)).alias("left_out")))
+    whole = F.array(F.struct(F.xxhash64(host).alias("spelling"), F.lit(None).cast("int").alias("at"), F.lit(None).cast("string").alias("left_out")))
+    return hosts.select(name, F.explode(F.when(host == "", whole).otherwise(F.concat(whole, without))).alias("_s")).select(name, "_s.*")
+
+
+def lookup_typos(log: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Hosts without a label beside the lookup hosts one typing error away: a character
+    inserted, left out or replaced, or two neighbours swapped.
+
+    Two such hosts agree once a character is left out of one or both, so they are joined on
+    these spellings, and no host is compared with all others. Where the characters were left
+    out tells whether it is one error: in one host only; in the same place; or in
+    neighbouring places, if they are the same character.
+    """
+    counts = materialize(request_hosts(log).groupBy("host").agg(F.count(F.lit(1)).alias("requests")), "host-requests")
+    labels = materialize(unique_lookup(lookup).select(F.col("host").alias("lookup_host"), "country"), "host-labels")
+    missing = counts.join(labels, F.col("host") == F.col("lookup_host"), "left_anti")
+    near = spellings(missing, "host").alias("a").join(spellings(labels, "lookup_host").alias("b"), "spelling")
+    one_error = (F.col("a.at").isNull() | F.col("b.at").isNull() | (F.col("a.at") == F.col("b.at"))
+                 | ((F.abs(F.col("a.at") - F.col("b.at")) == 1) & (F.col("a.left_out") == F.col("b.left_out"))))
+    pairs = near.where(one_error).select("host", "lookup_host").distinct()
+    theirs = counts.select(F.col("host").alias("lookup_host"), F.col("requests").alias("lookup_requests"))
+    return (pairs.join(counts, "host").join(labels, "lookup_host").join(theirs, "lookup_host", "left")
+            .select("host", "requests", "lookup_host", "country", F.coalesce("lookup_requests", F.lit(0)).alias("lookup_requests")))
+
+
+LOOKUP_TYPOS_SQL = f"""
+WITH {REQUEST_HOSTS_SQL}, {UNIQUE_LOOKUP_SQL},
+counts AS (SELECT host, count(*) AS requests FROM request_hosts GROUP BY host)
+SELECT c.host, c.requests::BIGINT AS requests, u.host AS lookup_host, u.country, coalesce(o.requests, 0)::BIGINT AS lookup_requests
+FROM counts c JOIN unique_lookup u ON damerau_levenshtein(c.host, u.host) = 1 LEFT JOIN counts o ON o.host = u.host
+WHERE c.host NOT IN (SELECT host FROM unique_lookup)
+"""

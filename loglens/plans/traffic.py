@@ -441,3 +441,30 @@ SELECT h.host, h.hour_start, h.requests, s.mean_requests, s.stddev_requests
 FROM hourly h JOIN stats s USING (host)
 WHERE h.requests > s.mean_requests + 3 * s.stddev_requests
 """
+
+
+def broken_links(log: DataFrame) -> DataFrame:
+    """Links to URLs that are still missing: per (referrer, url) the requests answered
+    404 or 410, their hosts and the last of them. A URL counts as missing if its latest
+    request (ties by line_id) was answered so. The log is grouped by link
+    first; a URL's latest request is then found among its links."""
+    gone = F.col("status").isin(404, 410)
+    rows = parse_access_log(log, ["host", "event_time", "url", "status", "referrer"])
+    by_host = rows.groupBy("url", "referrer", "host").agg(
+        F.count_if(gone).alias("failed"), F.max(F.when(gone, F.col("event_time"))).alias("seen"),
+        F.max(F.struct("event_time", "line_id", gone.alias("gone"))).alias("latest"))
+    links = materialize(by_host.groupBy("url", "referrer").agg(
+        F.sum("failed").alias("requests"), F.count_if(F.col("failed") > 0).alias("hosts"), F.max("seen").alias("last_seen"),
+        F.max("latest").alias("latest")), "links")
+    missing = links.groupBy("url").agg(F.max("latest").alias("latest")).where("latest.gone").select("url")
+    linked = links.where((F.col("requests") > 0) & F.col("referrer").isNotNull() & ~F.col("referrer").isin("", "-"))
+    return linked.join(missing, "url").select("referrer", "url", "requests", "hosts", "last_seen")
+
+
+BROKEN_LINKS_SQL = f"""
+WITH {PARSED_LOG_SQL},
+missing AS (SELECT url FROM parsed_log GROUP BY url HAVING arg_max(status, (event_time, line_id)) IN (404, 410))
+SELECT referrer, url, count(*)::BIGINT AS requests, count(DISTINCT host)::BIGINT AS hosts, max(event_time) AS last_seen
+FROM parsed_log JOIN missing USING (url)
+WHERE status IN (404, 410) AND referrer IS NOT NULL AND referrer NOT IN ('', '-') GROUP BY referrer, url
+"""

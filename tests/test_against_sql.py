@@ -5,8 +5,8 @@ import os
 import pytest
 
 from loglens import jobs
-from loglens.plans import (activity, exports, incremental, lookups, rankings, related, reports, restated, stages, traffic, users,
-                           visits, words)
+from loglens.plans import (activity, exports, incremental, lookups, rankings, related, reports, restated, stages, templates,
+                           traffic, users, visits, words)
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
 
@@ -81,6 +81,9 @@ CASES = [
     (jobs.entry_exit_urls, visits.ENTRY_EXIT_URLS_SQL),
     (jobs.session_length_histogram, visits.SESSION_LENGTH_HISTOGRAM_SQL),
     (jobs.referrer_to_landing_url, visits.REFERRER_TO_LANDING_URL_SQL),
+    (jobs.broken_links, traffic.BROKEN_LINKS_SQL),
+    (jobs.lookup_typos, lookups.LOOKUP_TYPOS_SQL),
+    (jobs.malformed_line_templates, templates.MALFORMED_LINE_TEMPLATES_SQL),
     (jobs.urls_requested_together, related.URLS_REQUESTED_TOGETHER_SQL),
     (jobs.concurrent_visits_per_hour, activity.CONCURRENT_VISITS_PER_HOUR_SQL),
     (jobs.country_totals_restated, restated.COUNTRY_TOTALS_RESTATED_SQL),

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.plans import activity, incremental, related, restated
+from loglens.plans import activity, incremental, periodic, related, restated
 from tests.test_storage_and_streams import LOG_SCHEMA, UTC, made_up_log
 
 START = datetime.datetime(2024, 3, 1, tzinfo=UTC)
@@ -153,3 +153,18 @@ def test_concurrent_visits_equal_looking_at_every_minute(spark):
             want.append((minutes(hour).replace(tzinfo=None), n, minutes(-before).replace(tzinfo=None)))
     assert rows(activity.concurrent_visits_per_hour(log_of(spark, requests))) == sorted(want, key=repr)
     assert activity.concurrent_visits_per_hour(log_of(spark, requests[:1]).limit(0)).collect() == []
+
+
+def test_planted_periods_are_found(spark):
+    rng = random.Random(8)
+    hourly = [("hourly", 60 * k + (k % 10 == 0), "/status") for k in range(60)]
+    mixed = [("mixed", 45 * k, "/poll") for k in range(40)] + [("mixed", rng.randrange(1800), f"/p{k}") for k in range(200)]
+    times = [0]
+    for _ in range(300):
+        times.append(times[-1] + rng.choice([1, 2, 3, 5, 8, 13, 21, 34]))
+    irregular = [("irregular", m, "/") for m in times]
+    few = [("few", 30 * k, "/") for k in range(20)]
+    requests = sorted(hourly + mixed + irregular + few, key=lambda r: r[1])
+    found = dict(rows(periodic.periodic_hosts(log_of(spark, requests + requests[:50]))))
+    assert found.keys() == {"hourly", "mixed"}
+    assert found["hourly"] == pytest.approx(3600, rel=0.03) and found["mixed"] == pytest.approx(2700, rel=0.03)

@@ -12,6 +12,7 @@ from loglens.sources.versioned import MergedTable
 from loglens.streaming import counts, ingest, windows
 
 UTC = datetime.timezone.utc
+START_OF_LOG = datetime.datetime(2024, 3, 1, tzinfo=UTC)
 LOG_SCHEMA = "line_id bigint, log_file string, ingested_at timestamp, line string"
 
 
