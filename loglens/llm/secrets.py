@@ -1,9 +1,9 @@
 """Credentials inside texts: known shapes, and strings too novel to be words.
 
 Three patterns find assignments (``password = ...``), access keys and long
-hexadecimal strings. Beyond them, every string that follows a sensitive word is
-compressed with zstandard, primed with the surrounding text and a dictionary of
-common identifiers. Names and words that the dictionary or the neighbourhood
+hexadecimal strings. Beyond them, every long string with a digit that begins shortly after a
+sensitive word is compressed with zstandard, primed with the surrounding text and a
+dictionary of common identifiers. Names and words that the dictionary or the neighbourhood
 already holds add few bytes; a random credential adds nearly its own length and
 is reported as ``novel``.
 
@@ -30,6 +30,7 @@ KINDS = ["assign", "access", "hex", "novel"]
 SENSITIVE = re.compile(r"(?i:passw|passphrase|pwd|secret|token|credential|private|bearer|auth|key)", re.ASCII)
 VALUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 REACH = 48
+LOOK_AHEAD = 64
 NEIGHBOURHOOD = 400
 LEAST_NOVELTY = 0.9
 
@@ -58,16 +59,16 @@ def novelty(value: str, around: str) -> float:
 
 def novel_spans(text: str) -> set[tuple[int, int]]:
     """Incompressible strings that begin within ``REACH`` characters of a sensitive word."""
-    spans = set()
+    measured: dict[tuple[int, int], bool] = {}
     for word in SENSITIVE.finditer(text):
-        near = VALUE.search(text, word.end(), word.end() + REACH + 16)
-        found = near and VALUE.match(text, near.start())
-        if found and found.span() not in spans:
-            start, end = found.span()
-            around = text[max(0, start - NEIGHBOURHOOD):start] + text[end:end + NEIGHBOURHOOD]
-            if novelty(found[0], around.replace(found[0], " ")) >= LEAST_NOVELTY:
-                spans.add((start, end))
-    return spans
+        at, last = word.end(), word.end() + REACH
+        while (near := VALUE.search(text, at, last + LOOK_AHEAD)) and near.start() <= last:
+            found = VALUE.match(text, near.start())
+            start, at = found.span()
+            if (start, at) not in measured:
+                around = text[max(0, start - NEIGHBOURHOOD):start] + text[at:at + NEIGHBOURHOOD]
+                measured[start, at] = novelty(found[0], around.replace(found[0], " ")) >= LEAST_NOVELTY
+    return {span for span, novel in measured.items() if novel}
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
