@@ -4,15 +4,19 @@ The model predicts a text byte by byte, each byte as eight binary decisions. For
 every decision it knows the counts after the preceding zero to ``DEPTH`` bytes. Each
 node of this context tree has a Krichevsky-Trofimov estimate, and context-tree
 weighting mixes the estimates of all depths, by how well a node alone explains its
-data against the nodes below it. All texts are counted; of the contexts, the
-``CONTEXTS`` most frequent get a node, and what follows the others is pooled in one
-further node per parent. The mixed probabilities are folded into one table (context,
-byte), whose size does not follow the corpus, so scoring is a lookup. The byte 0xFF,
-which UTF-8 never uses, stands before and after each text.
+data against the nodes below it. Every context of the training texts has its node.
+The byte 0xFF, which UTF-8 never uses, stands before and after each text.
 
-The baseline scores words by their smoothed frequency. The ``FREQUENT`` most frequent
-words travel to the tasks that read the texts; only the rest is joined, so no common
-word gathers its occurrences in one task.
+The tree is a table that grows with the corpus and is never in one place. The texts
+are dealt into chunks, and each chunk lists its distinct byte sequences once. Their
+counts are summed over all chunks and weighed in parts: contexts that share their last
+two bytes meet in one task, and only the sums for single preceding bytes, at most
+65,280 rows, pass through the driver. The resulting log-probability of each sequence is
+joined back to the chunks that hold it, where the texts are scored by lookup.
+
+The baseline scores words by their smoothed frequency. At most ``FREQUENT`` of the most
+frequent words travel to the tasks that read the texts; only the rest is joined, so no
+common word gathers its occurrences in one task.
 
 NULL texts are empty. Repeated rows are scored once each. Without training texts all
 counts are zero: every byte then has probability 1/256, and the baseline is the
@@ -36,11 +40,11 @@ FREQUENT = 1 << 16
 ADDED = 0.1
 EDGE = 0xFF
 DEPTH = 5
-CONTEXTS = 24_000
+SHARED = 2
 FLUSH_WORDS = 300_000
-FLUSH_BYTES = 8_000_000
-
-_log_gamma = np.frompyfunc(math.lgamma, 1, 1)
+FLUSH_BYTES = 4_000_000
+CHUNK_BYTES = 32_000_000
+PART_SEQUENCES = 1_000_000
 
 
 def padded(text: str | None) -> np.ndarray:
@@ -54,157 +58,209 @@ def grams(text: str | None) -> np.ndarray:
     return sum(data[k:len(data) - DEPTH + k] << (8 * (DEPTH - k)) for k in range(DEPTH + 1))
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """Partial counts of words (word, n) and of byte sequences (gram, n), each row
-    holding one of them, from the columns text."""
-    schema = pa.schema([("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64())])
+def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(distinct keys, their place for each key, sum of each of ``values`` per distinct key)."""
+    distinct, place = np.unique(keys, return_inverse=True)
+    return distinct, place, *(np.bincount(place, v, len(distinct)) for v in values)
+
+
+def chunked_texts(docs: DataFrame) -> DataFrame:
+    """Texts in chunks, with what they consist of, from doc_id, row, text and held_out.
+
+    Each row holds one of: a text (chunk, row, doc_id, text); a byte sequence of a
+    chunk with its count in training texts (chunk, gram, n); a partial count of a
+    training word (word, n). A chunk is named after the row of its first text.
+    """
+    schema = pa.schema([("chunk", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()), ("text", pa.string()),
+                        ("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(size: int, **columns: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema=schema)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
-        waiting: list[np.ndarray] = []
+        waiting: dict[bool, list[np.ndarray]] = {False: [], True: []}
+        counted: list[tuple[np.ndarray, np.ndarray]] = []
+        chunk, size, uncounted = None, 0, 0
 
         def word_counts() -> pa.RecordBatch:
-            out = pa.record_batch([pa.array(list(words), pa.binary()), pa.nulls(len(words), pa.int64()),
-                                   pa.array(list(words.values()), pa.int64())], schema=schema)
+            out = rows(len(words), word=pa.array(list(words), pa.binary()), n=pa.array(list(words.values()), pa.int64()))
             words.clear()
             return out
 
-        def gram_counts() -> pa.RecordBatch:
-            found, n = np.unique(np.concatenate(waiting or [np.array([], np.int64)]), return_counts=True)
-            waiting.clear()
-            return pa.record_batch([pa.nulls(len(found), pa.binary()), pa.array(found), pa.array(n, pa.int64())], schema=schema)
+        def count_waiting() -> None:
+            for held_out, found in waiting.items():
+                if found:
+                    keys, n = np.unique(np.concatenate(found), return_counts=True)
+                    counted.append((keys, n * (not held_out)))
+                    found.clear()
+
+        def chunk_counts() -> pa.RecordBatch:
+            count_waiting()
+            keys, _, n = summed(*map(np.concatenate, zip(*counted)))
+            counted.clear()
+            return rows(len(keys), chunk=pa.array(np.full(len(keys), chunk)), gram=pa.array(keys), n=pa.array(n.astype(np.int64)))
+
+        def texts(batch: pa.RecordBatch) -> pa.RecordBatch:
+            return rows(len(batch), chunk=pa.array(np.full(len(batch), chunk, np.int64)), row=batch["row"],
+                        doc_id=batch["doc_id"], text=batch["text"].cast(pa.string()))
 
-        size = 0
         for batch in batches:
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                words.update(text.encode().lower().split())
-                waiting.append(grams(text))
-                size += len(waiting[-1])
+            first = 0
+            for at, (row, text, held_out) in enumerate(zip(batch["row"], batch["text"], batch["held_out"])):
+                text, held_out = text.as_py() or "", held_out.as_py()
+                chunk = row.as_py() if chunk is None else chunk
+                if not held_out:
+                    words.update(text.encode().lower().split())
+                waiting[held_out].append(grams(text))
+                size += len(waiting[held_out][-1])
+                uncounted += len(waiting[held_out][-1])
                 if len(words) > FLUSH_WORDS:
                     yield word_counts()
-                if size > FLUSH_BYTES:
-                    yield gram_counts()
-                    size = 0
+                if uncounted > FLUSH_BYTES:
+                    count_waiting()
+                    uncounted = 0
+                if size > CHUNK_BYTES:
+                    yield texts(batch.slice(first, at + 1 - first))
+                    yield chunk_counts()
+                    first, chunk, size, uncounted = at + 1, None, 0, 0
+            if first < len(batch):
+                yield texts(batch.slice(first))
+        if chunk is not None:
+            yield chunk_counts()
         yield word_counts()
-        yield gram_counts()
-
-    return docs.select("text").mapInArrow(count, "word binary, gram bigint, n bigint")
 
+    return docs.select("doc_id", "row", "text", "held_out").mapInArrow(
+        split, "chunk bigint, row bigint, doc_id bigint, text string, word binary, gram bigint, n bigint")
 
-def frequent_contexts(counts: DataFrame) -> DataFrame:
-    """(depth, context, byte, n) of the ``CONTEXTS`` most frequent contexts, from
-    (gram, n). A context is at least as frequent as any longer one, so the result
-    holds the shorter contexts of every context in it."""
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("gram", 8).bitwiseAND(
-        F.lit((1 << 8 * d) - 1)).alias("context")) for d in range(DEPTH + 1)])).alias("node")
-    nodes = counts.select(depths, F.col("gram").bitwiseAND(F.lit(255)).alias("byte"), "n").groupBy(
-        "node.depth", "node.context", "byte").agg(F.sum("n").alias("n"))
-    nodes = materialize(nodes, "context-counts")
-    chosen = (nodes.groupBy("depth", "context").agg(F.sum("n").alias("total"))
-              .orderBy(F.desc("total"), "depth", "context").limit(CONTEXTS))
-    return nodes.join(materialize(chosen, "frequent-contexts").drop("total"), ["depth", "context"])
 
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function from 0.5 on, by Stirling's series at x + 7."""
+    z = x + 7
+    series = (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+    return series - sum(np.log(x + k) for k in range(7))
 
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 binary nodes (columns 1 to 255) over byte counts."""
-    zeros, ones, level = np.zeros(counts.shape), np.zeros(counts.shape), counts
-    for depth in range(7, -1, -1):
-        pairs = level.reshape(len(counts), 1 << depth, 2)
-        zeros[:, 1 << depth:2 << depth], ones[:, 1 << depth:2 << depth] = pairs[..., 0], pairs[..., 1]
-        level = pairs.sum(axis=2)
-    return zeros, ones
 
-
-def block_log_probability(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def alone(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Krichevsky-Trofimov log-probability of a sequence with these counts."""
     out, some = np.zeros(zeros.shape), zeros + ones > 0
     a, b = zeros[some], ones[some]
-    out[some] = (_log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1)).astype(float) - math.log(math.pi)
+    out[some] = log_gamma(a + 0.5) + log_gamma(b + 0.5) - log_gamma(a + b + 1) - math.log(math.pi)
     return out
 
 
-def byte_log_probabilities(one: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte from the probability of a one at each node."""
-    out = np.zeros(one.shape)
-    for depth in range(8):
-        node = (1 << depth) + (np.arange(256) >> (8 - depth))
-        bit = (np.arange(256) >> (7 - depth)) & 1
-        out += np.log10(np.where(bit, one[:, node], 1 - one[:, node]))
+def weighted(zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(log-probability, weight of the node's own estimate) of nodes, from the summed
+    log-probabilities of the nodes ``below`` them."""
+    own = alone(zeros, ones)
+    mixed = np.logaddexp(own, below) - math.log(2)
+    return mixed, np.exp(own - math.log(2) - mixed)
+
+
+def estimate(zeros: np.ndarray, ones: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+    """Probability of a one; ``otherwise`` where nothing was seen."""
+    return np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), otherwise)
+
+
+def decision_levels(gram: np.ndarray, n: np.ndarray, bit: int) -> list[tuple[np.ndarray, ...]]:
+    """The nodes that decide one bit of the byte, from contexts of ``DEPTH`` bytes to
+    ``SHARED`` bytes: per depth (keys, place of each longer node, zeros, ones,
+    log-probability, weight). A key is the context followed by the bits before."""
+    value = (gram >> (7 - bit)) & 1
+    keys, zeros, ones, below = gram >> (8 - bit), n * (1 - value), n * value, None
+    levels = []
+    for depth in range(DEPTH, SHARED - 1, -1):
+        keys = keys & ((1 << (8 * depth + bit)) - 1)
+        if below is None:
+            keys, place, zeros, ones = summed(keys, zeros, ones)
+            below, weight = alone(zeros, ones), np.ones(len(keys))
+        else:
+            keys, place, zeros, ones, below = summed(keys, zeros, ones, below)
+            below, weight = weighted(zeros, ones, below)
+        levels.append((keys, place, zeros, ones, below, weight))
+    return levels
+
+
+def short_context(keys: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """(last preceding byte, number of the binary node from 1 to 255) of keys."""
+    return (keys >> bit) & 255, (1 << bit) | (keys & ((1 << bit) - 1))
+
+
+def short_context_sums(gram: np.ndarray, n: np.ndarray) -> list[np.ndarray]:
+    """[last preceding byte, node, zeros, ones, log-probability] of the longest shared contexts."""
+    found = []
+    for bit in range(8):
+        keys, _, zeros, ones, below, _ = decision_levels(gram, n, bit)[-1]
+        found.append((*short_context(keys, bit), zeros, ones, below))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def short_context_mix(byte: np.ndarray, node: np.ndarray, zeros: np.ndarray, ones: np.ndarray,
+                      below: np.ndarray) -> np.ndarray:
+    """What contexts of no and one byte add to each decision, by [.., last byte, node]:
+    their weighted estimate, the weight left to longer contexts, and the estimate
+    after one byte."""
+    table = np.zeros((3, 256, 256))
+    np.add.at(table, (slice(None), byte, node), np.stack([zeros, ones, below]))
+    zeros, ones, below = table
+    after_one, weight = weighted(zeros, ones, below)
+    _, first = weighted(zeros.sum(axis=0), ones.sum(axis=0), after_one.sum(axis=0))
+    without = estimate(zeros.sum(axis=0), ones.sum(axis=0), 0.5)
+    own = estimate(zeros, ones, without)
+    return np.stack([first * without + (1 - first) * weight * own, (1 - first) * (1 - weight), own])
+
+
+def log_probabilities(gram: np.ndarray, n: np.ndarray, mix: np.ndarray) -> np.ndarray:
+    """log10 probability of the last byte of each sequence after the others. All
+    sequences that share ``SHARED`` preceding bytes have to be given together."""
+    out = np.zeros(len(gram))
+    for bit in range(8):
+        levels = decision_levels(gram, n, bit)
+        sure, left, own = mix[(slice(None), *short_context(levels[-1][0], bit))]
+        for depth in range(len(levels) - 1, -1, -1):
+            _, place, zeros, ones, _, weight = levels[depth]
+            own = estimate(zeros, ones, own)
+            sure, left = sure + left * weight * own, left * (1 - weight)
+            sure, left, own = sure[place], left[place], own[place]
+        one = np.clip(sure, 1e-9, 1 - 1e-9)
+        out += np.log10(np.where((gram >> (7 - bit)) & 1, one, 1 - one))
     return out
 
 
-def sliced(function, *arrays: np.ndarray) -> np.ndarray:
-    """``function`` over a few thousand rows at a time, to keep what it holds small."""
-    starts = range(0, max(1, len(arrays[0])), 4096)
-    return np.concatenate([function(*(a[k:k + 4096] for a in arrays)) for k in starts])
-
-
-def tree_log_probability(counts: np.ndarray) -> np.ndarray:
-    """Log-probability of the data at each binary node over byte counts."""
-    return block_log_probability(*decisions(counts)).astype(np.float32)
-
-
-def tree_estimate(counts: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov probability of a one; ``otherwise`` where nothing was seen."""
-    zeros, ones = decisions(counts)
-    return np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), otherwise).astype(np.float32)
-
-
-def context_table(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(child, table): the row after reading one more preceding byte, 0 if that
-    context has no node, and the log10 probability of each byte per row."""
-    if not len(n):
-        return np.zeros((1, 256), np.uint16), np.full((1, 256), -math.log10(256), np.float32)
-    keys, row = np.unique((depth.astype(np.int64) << 56) | context, return_inverse=True)
-    level, context = keys >> 56, keys & ((1 << 56) - 1)
-    counts = np.zeros((len(keys), 256), np.float32)
-    counts[row, byte] = n
-    shorter = np.where(level > 0, ((level - 1) << 56) | (context & ((1 << 8 * np.maximum(level - 1, 0)) - 1)), 0)
-    parent, oldest = np.searchsorted(keys, shorter), context >> (8 * np.maximum(level - 1, 0))
-    child = np.zeros((len(keys), 256), np.uint16)
-    child[parent[1:], oldest[1:]] = np.arange(1, len(keys))
-
-    pooled = counts.copy()
-    np.subtract.at(pooled, parent[1:], counts[1:])
-    pooled[level == DEPTH] = 0
-    below = sliced(tree_log_probability, pooled)
-    weight = np.ones(counts.shape, np.float32)
-    for d in range(DEPTH, -1, -1):
-        at = np.flatnonzero(level == d)
-        weighted = sliced(tree_log_probability, counts[at])
-        if d < DEPTH:
-            mixed = np.logaddexp(weighted, below[at]) - math.log(2)
-            weight[at] = np.exp(weighted - math.log(2) - mixed)
-            weighted = mixed
-        if d:
-            np.add.at(below, parent[at], weighted)
-
-    own, table = np.empty(counts.shape, np.float32), np.empty(counts.shape, np.float32)
-    sure, open_share = np.zeros(counts.shape, np.float32), np.ones(counts.shape, np.float32)
-    for d in range(DEPTH + 1):
-        at = np.flatnonzero(level == d)
-        up = parent[at]
-        own[at] = sliced(tree_estimate, counts[at], own[up] if d else np.full((1, 256), 0.5, np.float32))
-        if d:
-            sure[at] = sure[up] + open_share[up] * weight[up] * own[up]
-            open_share[at] = open_share[up] * (1 - weight[up])
-        last = weight[at] * own[at] + (1 - weight[at]) * sliced(tree_estimate, pooled[at], own[at])
-        table[at] = sliced(byte_log_probabilities, np.clip(sure[at] + open_share[at] * last, 1e-7, 1 - 1e-7))
-    return child, table
-
-
-def text_log_probability(text: str | None, child: np.ndarray, table: np.ndarray) -> float:
-    """log10 probability of a text and its end."""
-    data = padded(text)
-    size = len(data) - DEPTH
-    row = np.zeros(size, np.int64)
-    at = np.arange(size)
-    for back in range(1, DEPTH + 1):
-        deeper = child[row[at], data[at + DEPTH - back]]
-        at, deeper = at[deeper > 0], deeper[deeper > 0]
-        row[at] = deeper
-    return float(table[row, data[DEPTH:]].sum(dtype=float))
+def sequence_scores(counts: DataFrame) -> DataFrame:
+    """(gram, log) for every byte sequence in (gram, n), one row each."""
+    parts = 1 + counts.count() // PART_SEQUENCES
+    together = counts.repartition(parts, F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1)))
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+        given = [(batch["gram"].to_numpy(), batch["n"].to_numpy()) for batch in batches]
+        gram, n = map(np.concatenate, zip(*given)) if given else (np.array([], np.int64),) * 2
+        return gram, n
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(short_context_sums(*whole(batches)), names=["byte", "node", "zeros", "ones", "below"])
+
+    short = (together.mapInArrow(sums, "byte bigint, node bigint, zeros double, ones double, below double")
+             .groupBy("byte", "node").agg(*[F.sum(name).alias(name) for name in ("zeros", "ones", "below")])).toArrow()
+    mix = counts.sparkSession.sparkContext.broadcast(short_context_mix(*(column.to_numpy() for column in short.columns)))
+
+    def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram, n = whole(batches)
+        yield pa.record_batch([gram, log_probabilities(gram, n, mix.value)], names=["gram", "log"])
+
+    return together.mapInArrow(scores, "gram bigint, log double")
+
+
+def frequent_words(words: DataFrame) -> DataFrame:
+    """The words (word, n) above the lowest power of two that at most ``FREQUENT`` reach."""
+    power = F.floor(F.log2("n"))
+    least, reached = 64, 0
+    for row in sorted(words.groupBy(power.alias("power")).count().collect(), reverse=True):
+        reached += row["count"]
+        if reached > FREQUENT:
+            break
+        least = row["power"]
+    return words.where(power >= least)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -213,41 +269,47 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def text_scores(docs: DataFrame) -> DataFrame:
-    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score."""
+    """doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score and
+    bits_per_byte, the code length under the byte model (a text's end counts as a byte)."""
     spark = docs.sparkSession
-    training = docs.where(~is_held_out(F.col("doc_id")))
-    counts = materialize(corpus_counts(training), "corpus-counts")
-    words = materialize(counts.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text",
+                           is_held_out(F.col("doc_id")).alias("held_out"))
+    parts = materialize(chunked_texts(numbered), "text-chunks")
+    words = materialize(parts.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = training.count()
+    ends = docs.where(~is_held_out(F.col("doc_id"))).count()
     tokens, distinct = n_words + ends, n_distinct + (1 if ends else 0)
-    frequent = {bytes(row["word"]): math.log10(row["n"] + ADDED) for row in words.orderBy(F.desc("n")).limit(FREQUENT).collect()}
-    summed = counts.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n"))
-    nodes = frequent_contexts(summed).toArrow()
-    tree = context_table(*(nodes[name].to_numpy() for name in ("depth", "context", "byte", "n")))
-    model = spark.sparkContext.broadcast((frequent, *tree))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, child, table = model.value
-        for batch in batches:
-            columns: tuple[list, ...] = ([], [], [], [], [])
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                split = text.encode().lower().split()
-                logs = [known.get(word) for word in split]
-                rare = [word for word, log in zip(split, logs) if log is None]
-                values = (len(split), len(split) - len(rare), sum(log for log in logs if log is not None), rare,
-                          text_log_probability(text, child, table))
-                for column, value in zip(columns, values):
-                    column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.float64())
-            yield pa.record_batch([batch["doc_id"], batch["row"], *map(pa.array, columns, kinds)], names=[
-                "doc_id", "row", "n_words", "n_frequent", "log_frequent", "rare", "score"])
-
-    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    scored = materialize(numbered.mapInArrow(
-        score, "doc_id bigint, row bigint, n_words bigint, n_frequent bigint, log_frequent double, rare array<binary>, score double"),
-        "text-scores")
+    frequent = spark.sparkContext.broadcast(
+        {bytes(row["word"]): math.log10(row["n"] + ADDED) for row in frequent_words(words).collect()})
+    sequences = parts.where("gram IS NOT NULL").select("chunk", "gram", "n")
+    counts = materialize(sequences.groupBy("gram").agg(F.sum("n").alias("n")), "sequence-counts")
+    logs = materialize(sequence_scores(counts), "sequence-scores")
+
+    def score(texts: pa.Table, known_sequences: pa.Table) -> pa.Table:
+        known = frequent.value
+        order = np.argsort(known_sequences["gram"].to_numpy())
+        sequence, log = (known_sequences[name].to_numpy()[order] for name in ("gram", "log"))
+        columns: tuple[list, ...] = ([], [], [], [], [], [])
+        for text in texts["text"]:
+            text = text.as_py() or ""
+            split = text.encode().lower().split()
+            found = [known.get(word) for word in split]
+            rare = [word for word, value in zip(split, found) if value is None]
+            at = grams(text)
+            values = (len(split), len(split) - len(rare), sum(value for value in found if value is not None), rare,
+                      len(at), float(log[np.searchsorted(sequence, at)].sum()))
+            for column, value in zip(columns, values):
+                column.append(value)
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.int64(), pa.float64())
+        return pa.table([texts["doc_id"], texts["row"], *map(pa.array, columns, kinds)], names=[
+            "doc_id", "row", "n_words", "n_frequent", "log_frequent", "rare", "n_bytes", "score"])
+
+    texts = parts.where("row IS NOT NULL").select("chunk", "row", "doc_id", "text")
+    listed = sequences.join(logs, "gram").select(F.col("chunk").alias("of_chunk"), "gram", "log")
+    scored = materialize(
+        texts.groupBy("chunk").cogroup(listed.groupBy("of_chunk")).applyInArrow(
+            score, "doc_id bigint, row bigint, n_words bigint, n_frequent bigint, log_frequent double, rare array<binary>, "
+                   "n_bytes bigint, score double"), "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + ADDED) - math.log10(ADDED)).alias("log_rare")))
     unseen = (F.col("n_words") - F.col("n_frequent")) * math.log10(ADDED)
@@ -257,4 +319,5 @@ def text_scores(docs: DataFrame) -> DataFrame:
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), (F.col("n_words") + 1).alias("n_tokens"),
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + (1 if ends else 0)).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (logs - F.col("n_words") * math.log10(tokens + ADDED * (distinct + 1)) + end).alias("base_score"), "score")
+        (logs - F.col("n_words") * math.log10(tokens + ADDED * (distinct + 1)) + end).alias("base_score"), "score",
+        (F.col("score") * -math.log2(10) / F.col("n_bytes")).alias("bits_per_byte"))

@@ -1,5 +1,6 @@
 """Jobs that compare texts with each other or with what the corpus holds."""
 
+import functools
 import math
 import random
 from collections import Counter
@@ -81,18 +82,80 @@ def test_short_items_and_shared_instructions():
     assert len(same.leaks(dict(items)[107])) == 30
 
 
+def weigh_all_contexts(learned):
+    """A function (text) -> log10 probability, by the recursive definition of context-tree weighting."""
+    depth = language_model.DEPTH
+    seen, longer = {}, {}
+    for text in learned:
+        data = language_model.padded(text).tobytes()
+        for at in range(depth, len(data)):
+            bits = f"{data[at]:08b}"
+            for d in range(depth + 1):
+                context = data[at - d:at]
+                if d:
+                    longer.setdefault(context[1:], set()).add(context)
+                for k in range(8):
+                    seen.setdefault((context, bits[:k]), [0, 0])[int(bits[k])] += 1
+
+    def alone(node):
+        zeros, ones = seen.get(node, (0, 0))
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def mixed(context, before):
+        if len(context) == depth:
+            return alone((context, before))
+        below = sum(mixed(child, before) for child in longer.get(context, ()) if (child, before) in seen)
+        return float(np.logaddexp(alone((context, before)), below)) - math.log(2)
+
+    def probability(text):
+        data, total = language_model.padded(text).tobytes(), 0.0
+        for at in range(depth, len(data)):
+            bits = f"{data[at]:08b}"
+            for k in range(8):
+                one, left, own = 0.0, 1.0, 0.5
+                for d in range(depth + 1):
+                    node = (data[at - d:at], bits[:k])
+                    if node in seen:
+                        own = (seen[node][1] + 0.5) / (sum(seen[node]) + 1)
+                    share = 1.0 if d == depth else math.exp(alone(node) - math.log(2) - mixed(*node))
+                    one, left = one + left * share * own, left * (1 - share)
+                total += math.log10(one if bits[k] == "1" else 1 - one)
+        return total
+
+    return probability
+
+
+@pytest.mark.parametrize("chunk", [300, 10**9])
+def test_byte_model_equals_weighing_all_contexts(spark, monkeypatch, chunk):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk)
+    monkeypatch.setattr(language_model, "FLUSH_BYTES", 200)
+    monkeypatch.setattr(language_model, "PART_SEQUENCES", 100)
+    texts = [prose(k, 12) for k in range(25)] + ["", None, "Zebra QUIZ! é", "aaaaaaaaaaaaaaaaaaaa", prose(3, 12)]
+    probability = weigh_all_contexts([t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10])
+    rows = language_model.text_scores(documents(spark, texts)).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
+    for row in rows:
+        text = texts[row.doc_id] or ""
+        assert math.isclose(row.score, probability(text), rel_tol=1e-6)
+        assert math.isclose(row.bits_per_byte, -row.score * math.log2(10) / (len(text.encode()) + 1))
+
+
 def test_byte_model_is_a_distribution():
-    texts = [prose(k, 60) for k in range(20)]
-    grams, n = np.unique(np.concatenate([language_model.grams(t) for t in texts]), return_counts=True)
-    nodes = Counter()
-    for gram, count in zip(grams.tolist(), n.tolist()):
-        for depth in range(language_model.DEPTH + 1):
-            nodes[depth, (gram >> 8) & ((1 << 8 * depth) - 1), gram & 255] += count
-    columns = [np.array(c) for c in zip(*[(*key, count) for key, count in nodes.items()])]
-    child, table = language_model.context_table(*columns)
-    assert np.allclose((10.0 ** table.astype(float)).sum(axis=1), 1, atol=1e-4)
-    own, other = (language_model.text_log_probability(t, child, table) / len(t) for t in (prose(99, 60), "Zebra QUIZ! " * 20))
-    assert own > 2 * other
+    known = np.unique(np.concatenate([language_model.grams(prose(k, 60)) for k in range(20)]), return_counts=True)
+    contexts = np.unique(np.append(known[0] >> 8, 12345))
+    every = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    n = np.zeros(len(every), np.int64)
+    n[np.searchsorted(every, known[0])] = known[1]
+    mix = language_model.short_context_mix(*language_model.short_context_sums(every, n))
+    logs = language_model.log_probabilities(every, n, mix)
+    assert np.allclose((10 ** logs).reshape(-1, 256).sum(axis=1), 1, atol=1e-6)
+
+
+def test_byte_model_without_training_texts(spark):
+    held_out = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 10 == 0)
+    row = language_model.text_scores(spark.createDataFrame([(held_out, "abc")], "doc_id bigint, text string")).first()
+    assert math.isclose(row.score, -4 * math.log10(256)) and row.bits_per_byte == pytest.approx(8)
 
 
 def test_word_baseline(spark, monkeypatch):
