@@ -42,20 +42,30 @@ EDGE = 0xFF
 DEPTH = 5
 SHARED = 2
 FLUSH_WORDS = 300_000
-FLUSH_BYTES = 4_000_000
+FLUSH_BYTES = 2_000_000
+FLUSH_SEQUENCES = 1_000_000
+BATCH_ROWS = 100_000
 CHUNK_BYTES = 32_000_000
 PART_SEQUENCES = 1_000_000
 
 
-def padded(text: str | None) -> np.ndarray:
+def encoded(text: str | None) -> bytes:
     """The bytes of a text with ``DEPTH`` edge bytes before and one after."""
-    return np.frombuffer(bytes([EDGE] * DEPTH) + (text or "").encode() + bytes([EDGE]), np.uint8)
+    return bytes([EDGE] * DEPTH) + (text or "").encode() + bytes([EDGE])
 
 
-def grams(text: str | None) -> np.ndarray:
-    """``DEPTH`` preceding bytes and the byte itself as one number, for each byte."""
-    data = padded(text).astype(np.int64)
-    return sum(data[k:len(data) - DEPTH + k] << (8 * (DEPTH - k)) for k in range(DEPTH + 1))
+def grams(texts: list[bytes]) -> np.ndarray:
+    """``DEPTH`` preceding bytes and the byte itself as one number, for each byte of
+    encoded texts, one text after another."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    out = np.zeros(len(data) - DEPTH, np.int64)
+    for k in range(DEPTH + 1):
+        out <<= 8
+        out |= data[k:len(data) - DEPTH + k]
+    starts = np.cumsum([len(text) for text in texts])[:-1] - DEPTH
+    inside = np.ones(len(out), bool)
+    inside[(starts[:, None] + np.arange(DEPTH)).ravel()] = False
+    return out[inside]
 
 
 def summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -79,7 +89,7 @@ def chunked_texts(docs: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter[bytes] = Counter()
-        waiting: dict[bool, list[np.ndarray]] = {False: [], True: []}
+        waiting: dict[bool, list[bytes]] = {False: [], True: []}
         counted: list[tuple[np.ndarray, np.ndarray]] = []
         chunk, size, uncounted = None, 0, 0
 
@@ -91,15 +101,24 @@ def chunked_texts(docs: DataFrame) -> DataFrame:
         def count_waiting() -> None:
             for held_out, found in waiting.items():
                 if found:
-                    keys, n = np.unique(np.concatenate(found), return_counts=True)
+                    keys, n = np.unique(grams(found), return_counts=True)
                     counted.append((keys, n * (not held_out)))
                     found.clear()
+            if sum(len(keys) for keys, _ in counted) > FLUSH_SEQUENCES:
+                merge_counted()
 
-        def chunk_counts() -> pa.RecordBatch:
-            count_waiting()
+        def merge_counted() -> None:
             keys, _, n = summed(*map(np.concatenate, zip(*counted)))
-            counted.clear()
-            return rows(len(keys), chunk=pa.array(np.full(len(keys), chunk)), gram=pa.array(keys), n=pa.array(n.astype(np.int64)))
+            counted[:] = [(keys, n.astype(np.int64))]
+
+        def chunk_counts() -> Iterator[pa.RecordBatch]:
+            count_waiting()
+            merge_counted()
+            keys, n = counted.pop()
+            for k in range(0, len(keys), BATCH_ROWS):
+                part = keys[k:k + BATCH_ROWS]
+                yield rows(len(part), chunk=pa.array(np.full(len(part), chunk)), gram=pa.array(part),
+                           n=pa.array(n[k:k + BATCH_ROWS]))
 
         def texts(batch: pa.RecordBatch) -> pa.RecordBatch:
             return rows(len(batch), chunk=pa.array(np.full(len(batch), chunk, np.int64)), row=batch["row"],
@@ -112,7 +131,7 @@ def chunked_texts(docs: DataFrame) -> DataFrame:
                 chunk = row.as_py() if chunk is None else chunk
                 if not held_out:
                     words.update(text.encode().lower().split())
-                waiting[held_out].append(grams(text))
+                waiting[held_out].append(encoded(text))
                 size += len(waiting[held_out][-1])
                 uncounted += len(waiting[held_out][-1])
                 if len(words) > FLUSH_WORDS:
@@ -122,12 +141,12 @@ def chunked_texts(docs: DataFrame) -> DataFrame:
                     uncounted = 0
                 if size > CHUNK_BYTES:
                     yield texts(batch.slice(first, at + 1 - first))
-                    yield chunk_counts()
+                    yield from chunk_counts()
                     first, chunk, size, uncounted = at + 1, None, 0, 0
             if first < len(batch):
                 yield texts(batch.slice(first))
         if chunk is not None:
-            yield chunk_counts()
+            yield from chunk_counts()
         yield word_counts()
 
     return docs.select("doc_id", "row", "text", "held_out").mapInArrow(
@@ -289,19 +308,34 @@ def text_scores(docs: DataFrame) -> DataFrame:
         known = frequent.value
         order = np.argsort(known_sequences["gram"].to_numpy())
         sequence, log = (known_sequences[name].to_numpy()[order] for name in ("gram", "log"))
-        columns: tuple[list, ...] = ([], [], [], [], [], [])
+        columns: tuple[list, ...] = ([], [], [], [], [])
+        waiting: list[bytes] = []
+        scores = [np.array([], float)]
+
+        def score_waiting() -> None:
+            if waiting:
+                starts = np.cumsum([0] + [len(text) - DEPTH for text in waiting[:-1]])
+                scores.append(np.add.reduceat(log[np.searchsorted(sequence, grams(waiting))], starts))
+                waiting.clear()
+
+        uncounted = 0
         for text in texts["text"]:
             text = text.as_py() or ""
             split = text.encode().lower().split()
             found = [known.get(word) for word in split]
             rare = [word for word, value in zip(split, found) if value is None]
-            at = grams(text)
+            waiting.append(encoded(text))
+            uncounted += len(waiting[-1])
             values = (len(split), len(split) - len(rare), sum(value for value in found if value is not None), rare,
-                      len(at), float(log[np.searchsorted(sequence, at)].sum()))
+                      len(waiting[-1]) - DEPTH)
             for column, value in zip(columns, values):
                 column.append(value)
-        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.int64(), pa.float64())
-        return pa.table([texts["doc_id"], texts["row"], *map(pa.array, columns, kinds)], names=[
+            if uncounted > FLUSH_BYTES:
+                score_waiting()
+                uncounted = 0
+        score_waiting()
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.int64())
+        return pa.table([texts["doc_id"], texts["row"], *map(pa.array, columns, kinds), pa.array(np.concatenate(scores))], names=[
             "doc_id", "row", "n_words", "n_frequent", "log_frequent", "rare", "n_bytes", "score"])
 
     texts = parts.where("row IS NOT NULL").select("chunk", "row", "doc_id", "text")

@@ -87,7 +87,7 @@ def weigh_all_contexts(learned):
     depth = language_model.DEPTH
     seen, longer = {}, {}
     for text in learned:
-        data = language_model.padded(text).tobytes()
+        data = language_model.encoded(text)
         for at in range(depth, len(data)):
             bits = f"{data[at]:08b}"
             for d in range(depth + 1):
@@ -109,7 +109,7 @@ def weigh_all_contexts(learned):
         return float(np.logaddexp(alone((context, before)), below)) - math.log(2)
 
     def probability(text):
-        data, total = language_model.padded(text).tobytes(), 0.0
+        data, total = language_model.encoded(text), 0.0
         for at in range(depth, len(data)):
             bits = f"{data[at]:08b}"
             for k in range(8):
@@ -142,7 +142,7 @@ def test_byte_model_equals_weighing_all_contexts(spark, monkeypatch, chunk):
 
 
 def test_byte_model_is_a_distribution():
-    known = np.unique(np.concatenate([language_model.grams(prose(k, 60)) for k in range(20)]), return_counts=True)
+    known = np.unique(language_model.grams([language_model.encoded(prose(k, 60)) for k in range(20)]), return_counts=True)
     contexts = np.unique(np.append(known[0] >> 8, 12345))
     every = (contexts[:, None] << 8 | np.arange(256)).ravel()
     n = np.zeros(len(every), np.int64)
