@@ -11,8 +11,9 @@ The tree is a table that grows with the corpus and is never in one place. The te
 are dealt into chunks, and each chunk lists its distinct byte sequences once. Their
 counts are summed over all chunks and weighed in parts: contexts that share their last
 two bytes meet in one task, and only the sums for single preceding bytes, at most
-65,280 rows, pass through the driver. The resulting log-probability of each sequence is
-joined back to the chunks that hold it, where the texts are scored by lookup.
+65,280 rows, pass through the driver. Texts are scored by looking up the resulting
+log-probability of each sequence. Up to ``BROADCAST_SEQUENCES`` of them (64 MB) travel to
+the tasks that read the texts; more are joined to the chunks that hold them.
 
 The baseline scores words by their smoothed frequency. At most ``FREQUENT`` of the most
 frequent words travel to the tasks that read the texts; only the rest is joined, so no
@@ -41,12 +42,13 @@ ADDED = 0.1
 EDGE = 0xFF
 DEPTH = 5
 SHARED = 2
-FLUSH_WORDS = 300_000
+FLUSH_WORDS = 1_000_000
 FLUSH_BYTES = 2_000_000
 FLUSH_SEQUENCES = 1_000_000
 BATCH_ROWS = 100_000
 CHUNK_BYTES = 32_000_000
 PART_SEQUENCES = 1_000_000
+BROADCAST_SEQUENCES = 4_000_000
 
 
 def encoded(text: str | None) -> bytes:
@@ -270,6 +272,36 @@ def sequence_scores(counts: DataFrame) -> DataFrame:
     return together.mapInArrow(scores, "gram bigint, log double")
 
 
+def chunk_scores(sequences: DataFrame, logs: DataFrame) -> DataFrame:
+    """The log-probabilities (gram, log) of the sequences of each chunk (chunk, gram),
+    as rows (of_chunk, grams, logs) of arrays in binary form, sorted by sequence."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+
+        def packed() -> pa.RecordBatch:
+            chunk, gram, log = (np.concatenate([batch[k].to_numpy() for batch in waiting]) for k in range(3))
+            waiting.clear()
+            order = np.lexsort((gram, chunk))
+            chunk, gram, log = chunk[order], gram[order], log[order]
+            starts = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+            ends = np.append(starts[1:], len(chunk))
+            return pa.record_batch([pa.array(chunk[starts]), *(
+                pa.array([column[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()) for column in (gram, log))],
+                names=["of_chunk", "grams", "logs"])
+
+        for batch in batches:
+            if len(batch):
+                waiting.append(batch)
+            if sum(map(len, waiting)) > FLUSH_SEQUENCES:
+                yield packed()
+        if waiting:
+            yield packed()
+
+    return sequences.join(logs, "gram").select("chunk", "gram", "log").mapInArrow(
+        pack, "of_chunk bigint, grams binary, logs binary")
+
+
 def frequent_words(words: DataFrame) -> DataFrame:
     """The words (word, n) above the lowest power of two that at most ``FREQUENT`` reach."""
     power = F.floor(F.log2("n"))
@@ -293,21 +325,18 @@ def text_scores(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text",
                            is_held_out(F.col("doc_id")).alias("held_out"))
-    parts = materialize(chunked_texts(numbered), "text-chunks")
+    parts = materialize(chunked_texts(numbered).where("row IS NULL"), "text-parts")
     words = materialize(parts.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = docs.where(~is_held_out(F.col("doc_id"))).count()
     tokens, distinct = n_words + ends, n_distinct + (1 if ends else 0)
     frequent = spark.sparkContext.broadcast(
         {bytes(row["word"]): math.log10(row["n"] + ADDED) for row in frequent_words(words).collect()})
-    sequences = parts.where("gram IS NOT NULL").select("chunk", "gram", "n")
-    counts = materialize(sequences.groupBy("gram").agg(F.sum("n").alias("n")), "sequence-counts")
+    counts = materialize(parts.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")), "sequence-counts")
     logs = materialize(sequence_scores(counts), "sequence-scores")
 
-    def score(texts: pa.Table, known_sequences: pa.Table) -> pa.Table:
+    def score(texts: pa.Table, sequence: np.ndarray, log: np.ndarray) -> pa.Table:
         known = frequent.value
-        order = np.argsort(known_sequences["gram"].to_numpy())
-        sequence, log = (known_sequences[name].to_numpy()[order] for name in ("gram", "log"))
         columns: tuple[list, ...] = ([], [], [], [], [])
         waiting: list[bytes] = []
         scores = [np.array([], float)]
@@ -338,12 +367,29 @@ def text_scores(docs: DataFrame) -> DataFrame:
         return pa.table([texts["doc_id"], texts["row"], *map(pa.array, columns, kinds), pa.array(np.concatenate(scores))], names=[
             "doc_id", "row", "n_words", "n_frequent", "log_frequent", "rare", "n_bytes", "score"])
 
-    texts = parts.where("row IS NOT NULL").select("chunk", "row", "doc_id", "text")
-    listed = sequences.join(logs, "gram").select(F.col("chunk").alias("of_chunk"), "gram", "log")
-    scored = materialize(
-        texts.groupBy("chunk").cogroup(listed.groupBy("of_chunk")).applyInArrow(
-            score, "doc_id bigint, row bigint, n_words bigint, n_frequent bigint, log_frequent double, rare array<binary>, "
-                   "n_bytes bigint, score double"), "text-scores")
+    columns = ("doc_id bigint, row bigint, n_words bigint, n_frequent bigint, log_frequent double, rare array<binary>, "
+               "n_bytes bigint, score double")
+    if logs.count() <= BROADCAST_SEQUENCES:
+        table = logs.orderBy("gram").toArrow()
+        model = spark.sparkContext.broadcast((table["gram"].to_numpy(), table["log"].to_numpy()))
+
+        def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from score(pa.Table.from_batches([batch]), *model.value).to_batches()
+
+        scored = numbered.select("doc_id", "row", "text").mapInArrow(score_batches, columns)
+    else:
+        def score_chunk(texts: pa.Table, listed: pa.Table) -> pa.Table:
+            sequence, log = (np.frombuffer(b"".join(listed[name].to_pylist()), kind)
+                             for name, kind in (("grams", np.int64), ("logs", float)))
+            order = np.argsort(sequence, kind="stable")
+            return score(texts, sequence[order], log[order])
+
+        chunks = materialize(chunked_texts(numbered).where("word IS NULL"), "text-chunks")
+        listed = chunk_scores(chunks.where("gram IS NOT NULL").select("chunk", "gram"), logs)
+        texts = chunks.where("row IS NOT NULL").select("chunk", "row", "doc_id", "text")
+        scored = texts.groupBy("chunk").cogroup(listed.groupBy("of_chunk")).applyInArrow(score_chunk, columns)
+    scored = materialize(scored, "text-scores")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + ADDED) - math.log10(ADDED)).alias("log_rare")))
     unseen = (F.col("n_words") - F.col("n_frequent")) * math.log10(ADDED)

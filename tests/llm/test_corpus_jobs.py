@@ -131,6 +131,7 @@ def test_byte_model_equals_weighing_all_contexts(spark, monkeypatch, chunk):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk)
     monkeypatch.setattr(language_model, "FLUSH_BYTES", 200)
     monkeypatch.setattr(language_model, "PART_SEQUENCES", 100)
+    monkeypatch.setattr(language_model, "BROADCAST_SEQUENCES", chunk)
     texts = [prose(k, 12) for k in range(25)] + ["", None, "Zebra QUIZ! é", "aaaaaaaaaaaaaaaaaaaa", prose(3, 12)]
     probability = weigh_all_contexts([t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10])
     rows = language_model.text_scores(documents(spark, texts)).collect()
