@@ -6,9 +6,9 @@ Windows of the benchmark and of the documents are joined on these hashes. Around
 every hit the two texts are laid side by side, and the stretch with the best
 balance of equal words against replaced ones decides: it counts as a leak if it
 holds at least ``LEAST_EQUAL`` equal words, so that substitutions are tolerated and
-phrases that merely begin alike are not. A shorter item must stand there whole. Windows
-that over ``MOST_SHARED`` different items contain, such as a common instruction, tell
-nothing about any of them and are left out.
+phrases that merely begin alike are not. A shorter item must stand there whole. Every
+window counts, however many items contain it: a document that holds an instruction
+common to many items is reported for each of them, with the number of equal words.
 
 Words are compared in lower case without ASCII punctuation. The benchmark is
 taken in blocks of bounded size, each sent to the tasks that read the documents;
@@ -34,9 +34,9 @@ MASKS = ["110110101011", "101101110101", "111010011011", "110101011101"]
 SPAN = 12
 LEAST_EQUAL = 13
 LEAST_ITEM = 6
-MOST_SHARED = 10
 REPLACED_COST = 3
 BLOCK_BYTES = 16_000_000
+FLUSH_LEAKS = 100_000
 SLOTS = 1 << 22
 
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
@@ -60,12 +60,15 @@ def seeds(codes: np.ndarray, mask: str) -> np.ndarray:
 
 
 class Passages:
-    """Benchmark items with their seeds, sorted per mask for lookups."""
+    """Benchmark items with their seeds, sorted per mask for lookups. Items with the
+    same words are compared once."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.ids = [item_id for item_id, _ in items]
-        self.codes = [word_codes(text) for _, text in items]
-        texts = np.unique([codes.tobytes().hex() for codes in self.codes], return_inverse=True)[1] if items else np.array([], int)
+        alike: dict[bytes, list[int]] = {}
+        for item_id, text in items:
+            alike.setdefault(word_codes(text).tobytes(), []).append(item_id)
+        self.ids = list(alike.values())
+        self.codes = [np.frombuffer(codes, np.uint64) for codes in alike]
         lengths = np.array([len(codes) for codes in self.codes], int)
         short = [(length, "1" * length) for length in range(LEAST_ITEM, SPAN) if (lengths == length).any()]
         self.index = []
@@ -75,13 +78,8 @@ class Passages:
             item = np.repeat(chosen, [len(h) for h in hashes])
             place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.array([], int)])
             hashes = np.concatenate(hashes or [np.array([], np.uint64)])
-            order = np.lexsort((texts[item], hashes))
+            order = np.argsort(hashes, kind="stable")
             hashes, item, place = hashes[order], item[order], place[order]
-            starts = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
-            other_text = starts | np.append(True, texts[item][1:] != texts[item][:-1])[:len(hashes)]
-            group = np.cumsum(starts) - 1
-            telling = np.bincount(group, other_text)[group] <= MOST_SHARED if len(hashes) else starts
-            hashes, item, place = hashes[telling], item[telling], place[telling]
             taken = np.zeros(SLOTS, bool)
             taken[hashes % np.uint64(SLOTS)] = True
             self.index.append((mask, taken, hashes, item, place))
@@ -115,7 +113,7 @@ class Passages:
             equal, first = self.overlap(codes, item, shift)
             if equal >= min(LEAST_EQUAL, len(self.codes[item])):
                 best[item] = max(best.get(item, (0, 0)), (equal, first))
-        return [(self.ids[item], equal, first) for item, (equal, first) in sorted(best.items())]
+        return [(item_id, equal, first) for item, (equal, first) in sorted(best.items()) for item_id in self.ids[item]]
 
 
 def _leaks_of(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
@@ -123,10 +121,23 @@ def _leaks_of(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages(items)
+        rows: list[tuple[int, list[dict[str, int]]]] = []
+        waiting = 0
+
+        def found_rows() -> pa.RecordBatch:
+            out = pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["doc_id", "items"])
+            rows.clear()
+            return out
+
         for batch in batches:
-            rows = [(doc_id.as_py(), passages.leaks(text.as_py())) for doc_id, text in zip(batch["doc_id"], batch["text"])]
-            rows = [(doc_id, [dict(zip(("item_id", "n_equal", "first_word"), x)) for x in found]) for doc_id, found in rows if found]
-            yield pa.record_batch([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names=["doc_id", "items"])
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if found := passages.leaks(text.as_py()):
+                    rows.append((doc_id.as_py(), [dict(zip(("item_id", "n_equal", "first_word"), x)) for x in found]))
+                    waiting += len(found)
+                if waiting > FLUSH_LEAKS:
+                    yield found_rows()
+                    waiting = 0
+        yield found_rows()
 
     kinds = [pa.int64(), pa.list_(pa.struct([("item_id", pa.int64()), ("n_equal", pa.int64()), ("first_word", pa.int64())]))]
     return docs.select("doc_id", "text").mapInArrow(

@@ -76,12 +76,25 @@ def test_short_items_and_shared_instructions():
     passages = decontamination.Passages(items)
     found = lambda text: [item for item, *_ in passages.leaks(text)]
     assert [found(f"x y {text} z") for text in short.values()] == [[], [6], [9], [12]]
-    assert found(" ".join(short[12].split()[:-1])) == [] and found(order) == []
-    assert found(dict(items)[107]) == [107]
+    everyone = list(range(100, 120))
+    assert found(" ".join(short[12].split()[:-1])) == [] and found(order) == everyone
+    assert found(dict(items)[107]) == everyone
+    assert max(passages.leaks(dict(items)[107]), key=lambda leak: leak[1])[:2] == (107, len(dict(items)[107].split()))
     same = decontamination.Passages([(k, dict(items)[107]) for k in range(30)])
     assert len(same.leaks(dict(items)[107])) == 30
 
 
+def test_items_made_of_shared_windows(spark):
+    passage = prose(11, 60).split()
+    items = [(k, " ".join(passage[:20 + k])) for k in range(40)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = documents(spark, [f"{prose(12)} {items[0][1]} {prose(13)}", prose(14)])
+    leaks = decontamination.contaminated_documents(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(0, k) for k in range(40)]
+    assert all(r.n_equal >= 20 for r in leaks)
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [1]
+
+
 def weigh_all_contexts(learned):
     """A function (text) -> log10 probability, by the recursive definition of context-tree weighting."""
     depth = language_model.DEPTH
