@@ -302,6 +302,30 @@ def chunk_scores(sequences: DataFrame, logs: DataFrame) -> DataFrame:
         pack, "of_chunk bigint, grams binary, logs binary")
 
 
+def slots(sequence: np.ndarray, bits: int) -> np.ndarray:
+    """A hash of ``bits`` bits of each sequence."""
+    return ((sequence.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def lookup_table(sequence: np.ndarray, log: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sequences, their log-probabilities, first place of each hash), in the order of their hashes."""
+    bits = max(1, len(sequence).bit_length())
+    slot = slots(sequence, bits)
+    order = np.argsort(slot, kind="stable")
+    first = np.searchsorted(slot[order], np.arange(1 << bits)).astype(np.int32)
+    return sequence[order], log[order], first
+
+
+def looked_up(wanted: np.ndarray, sequence: np.ndarray, log: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The log-probability of each wanted sequence, all of which the table holds."""
+    place = first[slots(wanted, len(first).bit_length() - 1)]
+    missed = np.flatnonzero(sequence[place] != wanted)
+    while len(missed):
+        place[missed] += 1
+        missed = missed[sequence[place[missed]] != wanted[missed]]
+    return log[place]
+
+
 def frequent_words(words: DataFrame) -> DataFrame:
     """The words (word, n) above the lowest power of two that at most ``FREQUENT`` reach."""
     power = F.floor(F.log2("n"))
@@ -335,7 +359,7 @@ def text_scores(docs: DataFrame) -> DataFrame:
     counts = materialize(parts.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")), "sequence-counts")
     logs = materialize(sequence_scores(counts), "sequence-scores")
 
-    def score(texts: pa.Table, sequence: np.ndarray, log: np.ndarray) -> pa.Table:
+    def score(texts: pa.Table, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.Table:
         known = frequent.value
         columns: tuple[list, ...] = ([], [], [], [], [])
         waiting: list[bytes] = []
@@ -344,18 +368,18 @@ def text_scores(docs: DataFrame) -> DataFrame:
         def score_waiting() -> None:
             if waiting:
                 starts = np.cumsum([0] + [len(text) - DEPTH for text in waiting[:-1]])
-                scores.append(np.add.reduceat(log[np.searchsorted(sequence, grams(waiting))], starts))
+                scores.append(np.add.reduceat(looked_up(grams(waiting), *table), starts))
                 waiting.clear()
 
         uncounted = 0
         for text in texts["text"]:
             text = text.as_py() or ""
             split = text.encode().lower().split()
-            found = [known.get(word) for word in split]
+            found = list(map(known.get, split))
             rare = [word for word, value in zip(split, found) if value is None]
             waiting.append(encoded(text))
             uncounted += len(waiting[-1])
-            values = (len(split), len(split) - len(rare), sum(value for value in found if value is not None), rare,
+            values = (len(split), len(split) - len(rare), sum(filter(None, found)), rare,
                       len(waiting[-1]) - DEPTH)
             for column, value in zip(columns, values):
                 column.append(value)
@@ -370,20 +394,19 @@ def text_scores(docs: DataFrame) -> DataFrame:
     columns = ("doc_id bigint, row bigint, n_words bigint, n_frequent bigint, log_frequent double, rare array<binary>, "
                "n_bytes bigint, score double")
     if logs.count() <= BROADCAST_SEQUENCES:
-        table = logs.orderBy("gram").toArrow()
-        model = spark.sparkContext.broadcast((table["gram"].to_numpy(), table["log"].to_numpy()))
+        table = logs.toArrow()
+        model = spark.sparkContext.broadcast(lookup_table(table["gram"].to_numpy(), table["log"].to_numpy()))
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from score(pa.Table.from_batches([batch]), *model.value).to_batches()
+                yield from score(pa.Table.from_batches([batch]), model.value).to_batches()
 
         scored = numbered.select("doc_id", "row", "text").mapInArrow(score_batches, columns)
     else:
         def score_chunk(texts: pa.Table, listed: pa.Table) -> pa.Table:
             sequence, log = (np.frombuffer(b"".join(listed[name].to_pylist()), kind)
                              for name, kind in (("grams", np.int64), ("logs", float)))
-            order = np.argsort(sequence, kind="stable")
-            return score(texts, sequence[order], log[order])
+            return score(texts, lookup_table(sequence, log))
 
         chunks = materialize(chunked_texts(numbered).where("word IS NULL"), "text-chunks")
         listed = chunk_scores(chunks.where("gram IS NOT NULL").select("chunk", "gram"), logs)

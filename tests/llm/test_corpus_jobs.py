@@ -95,6 +95,16 @@ def test_items_made_of_shared_windows(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [1]
 
 
+def test_sequences_that_share_a_hash_are_told_apart():
+    rng = np.random.default_rng(3)
+    for size in (1, 2, 5000):
+        sequence = np.unique(rng.integers(0, 1 << 48, size))
+        table = language_model.lookup_table(sequence, sequence / 7)
+        wanted = rng.choice(sequence, 3 * size)
+        assert (language_model.looked_up(wanted, *table) == wanted / 7).all()
+        assert size < 5000 or len(np.unique(language_model.slots(sequence, 13))) < len(sequence)
+
+
 def weigh_all_contexts(learned):
     """A function (text) -> log10 probability, by the recursive definition of context-tree weighting."""
     depth = language_model.DEPTH
