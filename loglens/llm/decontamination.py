@@ -6,15 +6,16 @@ Windows of the benchmark and of the documents are joined on these hashes. Around
 every hit the two texts are laid side by side, and the stretch with the best
 balance of equal words against replaced ones decides: it counts as a leak if it
 holds at least ``LEAST_EQUAL`` equal words, so that substitutions are tolerated and
-phrases that merely begin alike are not. A shorter item must stand there whole. Every
-window counts, however many items contain it: a document that holds an instruction
-common to many items is reported for each of them, with the number of equal words.
+phrases that merely begin alike are not. A shorter item must stand there whole, and one
+of fewer than ``LEAST_IN_TEXT`` words, which running text contains by chance, must make
+up a whole line. Every window counts, however many items contain it: a document that
+holds an instruction common to many items is reported for each of them, with the number
+of equal words.
 
 Words are compared in lower case without ASCII punctuation. The benchmark is
 taken in blocks of bounded size, each sent to the tasks that read the documents;
-documents never leave their partition. Benchmark items with fewer than ``LEAST_ITEM``
-words cannot be told from ordinary text and match nothing. NULL or empty
-texts match nothing; repeated documents are reported once per row.
+documents never leave their partition. NULL texts and texts without a word
+match nothing; repeated documents are reported once per row.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from loglens.session import materialize
 MASKS = ["110110101011", "101101110101", "111010011011", "110101011101"]
 SPAN = 12
 LEAST_EQUAL = 13
-LEAST_ITEM = 6
+LEAST_IN_TEXT = 6
 REPLACED_COST = 3
 BLOCK_BYTES = 16_000_000
 FLUSH_LEAKS = 100_000
@@ -69,8 +70,9 @@ class Passages:
             alike.setdefault(word_codes(text).tobytes(), []).append(item_id)
         self.ids = list(alike.values())
         self.codes = [np.frombuffer(codes, np.uint64) for codes in alike]
+        self.lines = {codes.tobytes(): item for item, codes in enumerate(self.codes) if 0 < len(codes) < LEAST_IN_TEXT}
         lengths = np.array([len(codes) for codes in self.codes], int)
-        short = [(length, "1" * length) for length in range(LEAST_ITEM, SPAN) if (lengths == length).any()]
+        short = [(length, "1" * length) for length in range(LEAST_IN_TEXT, SPAN) if (lengths == length).any()]
         self.index = []
         for length, mask in [(None, mask) for mask in MASKS] + short:
             chosen = np.flatnonzero(lengths >= SPAN if length is None else lengths == length)
@@ -105,6 +107,15 @@ class Passages:
         start = int(np.argmin(balance[:end + 1]))
         return int(equal[start:end].sum()), first + start
 
+    def whole_lines(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """(item, words, first word) of each line that is a very short item."""
+        first = 0
+        for line in text.split("\n"):
+            codes = word_codes(line)
+            if (item := self.lines.get(codes.tobytes())) is not None:
+                yield item, len(codes), first
+            first += len(codes)
+
     def leaks(self, text: str | None) -> list[tuple[int, int, int]]:
         """(item_id, equal words, first word) of each item found in the text."""
         codes = word_codes(text)
@@ -113,6 +124,8 @@ class Passages:
             equal, first = self.overlap(codes, item, shift)
             if equal >= min(LEAST_EQUAL, len(self.codes[item])):
                 best[item] = max(best.get(item, (0, 0)), (equal, first))
+        if self.lines:
+            best.update((item, (equal, first)) for item, equal, first in self.whole_lines(text or ""))
         return [(item_id, equal, first) for item, (equal, first) in sorted(best.items()) for item_id in self.ids[item]]
 
 

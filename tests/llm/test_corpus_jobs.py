@@ -84,6 +84,15 @@ def test_short_items_and_shared_instructions():
     assert len(same.leaks(dict(items)[107])) == 30
 
 
+def test_very_short_items_count_as_whole_lines(spark):
+    items = [(1, "Who was Ada?"), (2, "Yes."), (3, "who was ada"), (4, "?!"), (5, "")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = documents(spark, ["Some questions:\nWho was Ada?\nA countess.", "Tell me who was Ada? Yes.", "\n- yes\n", "?!", ""])
+    leaks = decontamination.contaminated_documents(docs, benchmark).collect()
+    assert sorted(map(tuple, leaks)) == [(0, 1, 3, 2), (0, 3, 3, 2), (2, 2, 1, 0)]
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()) == [1, 3, 4]
+
+
 def test_items_made_of_shared_windows(spark):
     passage = prose(11, 60).split()
     items = [(k, " ".join(passage[:20 + k])) for k in range(40)]
